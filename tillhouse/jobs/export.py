@@ -1,0 +1,34 @@
+"""Handing invoices on to other systems: as CSV deliveries, or in a relational database."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from tillhouse.functions.moments import moment, utc_now
+from tillhouse.plans.deliveries import delivery_text
+from tillhouse.plans.merging import REFRESHED_COLUMNS
+from tillhouse.sources.csv_files import write_csv
+from tillhouse.sources.database import Database
+
+
+def export_csv(fact: DataFrame, folder: str) -> None:
+    """Write invoices to a new folder that another warehouse can ingest as one delivery."""
+    write_csv(delivery_text(fact), folder)
+
+
+def copy_to_database(fact: DataFrame, database: Database, table: str) -> None:
+    """Replace a database table with the fact table, all or nothing."""
+    database.replace(table, fact, "invoice_id")
+
+
+def merge_into_database(
+    staging: DataFrame, database: Database, table: str, batch_time: datetime | None = None
+) -> None:
+    """Merge a staged batch into a fact table that lives in a database, all or nothing.
+
+    Only the batch is sent; the database changes the rows of its invoices and no others.
+    """
+    batch = staging.withColumn("loaded_at", moment(batch_time or utc_now()))
+    database.upsert(table, batch, "invoice_id", REFRESHED_COLUMNS)

@@ -1,0 +1,90 @@
+"""The fact table kept as one folder per sale month, so that a merge rewrites only some of it."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.amounts import count_sum, money_sum
+from tillhouse.functions.moments import month_start
+from tillhouse.operators.joins import prefilter
+from tillhouse.operators.merge import new, old, pair_up
+from tillhouse.plans.merging import merge_invoices
+from tillhouse.sources.parquet import read_paths
+from tillhouse.sources.warehouse import Draft, Release, Warehouse, split_value
+from tillhouse.tables import FACT, Table
+
+BY_MONTH_NOTE = "fact_by_month"
+
+MONTH_CHANGES = Table(
+    "etl", "month_changes", "sale_month date, inserted_cnt bigint, updated_cnt bigint"
+)
+
+
+def is_by_month(release: Release) -> bool:
+    """Whether the release keeps its fact table in monthly folders."""
+    return release.notes.get(BY_MONTH_NOTE, False)
+
+
+def store_by_month(warehouse: Warehouse) -> None:
+    """Move the fact table into monthly folders. All later merges keep that layout."""
+    with warehouse.draft() as draft:
+        draft.create(FACT)
+        draft.point(FACT, _write_months(warehouse, draft.read(FACT)))
+        draft.notes[BY_MONTH_NOTE] = True
+
+
+def merge_months(draft: Draft, batch: DataFrame, *, small_batch: bool) -> None:
+    """Merge a batch by rewriting the months that gain or update an invoice.
+
+    A known invoice keeps its stored date, so the batch's dates cannot tell where it lies. The ids
+    and dates of all months are searched for that; the other 16 columns are read only from the
+    months that change.
+    """
+    changes = draft.replace(MONTH_CHANGES, _month_changes(draft.read(FACT), batch))
+    touched = {row[0] for row in changes.select(_folder_name(F.col("sale_month"))).collect()}
+    stale = [folder for folder in draft.folders(FACT) if split_value(folder) in touched]
+    kept = [folder for folder in draft.folders(FACT) if split_value(folder) not in touched]
+    stored = read_paths(draft.spark, stale, FACT.schema)
+    merged = merge_invoices(stored, batch, small_batch=small_batch)
+    draft.point(FACT, [*kept, *_write_months(draft.warehouse, merged)])
+
+
+def describe_months(release: Release) -> DataFrame:
+    """Per stored month, its invoices and revenue, and what the last merge did to it."""
+    stored = (
+        release.read(FACT)
+        .groupBy(month_start("date").alias("sale_month"))
+        .agg(F.count("*").alias("invoice_cnt"), money_sum("total").alias("revenue"))
+    )
+    return (
+        stored.unionByName(release.read(MONTH_CHANGES), allowMissingColumns=True)
+        .groupBy("sale_month")
+        .agg(
+            count_sum("invoice_cnt").alias("invoice_cnt"),
+            money_sum("revenue").alias("revenue"),
+            count_sum("inserted_cnt").alias("inserted_cnt"),
+            count_sum("updated_cnt").alias("updated_cnt"),
+        )
+    )
+
+
+def _month_changes(fact: DataFrame, batch: DataFrame) -> DataFrame:
+    is_known = old("invoice_id").isNotNull()
+    date = F.when(is_known, old("date")).otherwise(new("date"))
+    return (
+        pair_up(prefilter(fact, batch, "invoice_id"), batch, "invoice_id", "right")
+        .groupBy(month_start(date).alias("sale_month"))
+        .agg(F.count_if(~is_known).alias("inserted_cnt"), F.count_if(is_known).alias("updated_cnt"))
+    )
+
+
+def _folder_name(date: Column) -> Column:
+    return F.coalesce(month_start(date).cast("string"), F.lit("undated"))
+
+
+def _write_months(warehouse: Warehouse, fact: DataFrame) -> list[str]:
+    # Unlike a repartition by month, rebalancing splits a large month over many tasks.
+    months = fact.withColumn("sale_month", _folder_name(F.col("date")))
+    balanced = months.hint("rebalance", "sale_month")
+    return [*warehouse.write_split(FACT, balanced, "sale_month").values()]
