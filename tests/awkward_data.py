@@ -13,7 +13,7 @@ from decimal import Decimal
 from pathlib import Path
 
 from tests import brute_force
-from tests.support import HEADER, INPUT_TABLES, numbered, sale, write_parquet
+from tests.support import HEADER, numbered, sale, write_parquet
 from tillhouse import invoice
 from tillhouse.tables import (
     BACKLOG_LOADS,
@@ -21,6 +21,7 @@ from tillhouse.tables import (
     CSV_FILES,
     CSV_LINES,
     FACT,
+    INPUT_TABLES,
     LOG,
     RAW,
     STAGING,

@@ -9,18 +9,19 @@ import pytest
 
 from tests import awkward_data
 from tests.support import session_setting
-from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING, HOT_KEY_SETTING
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with a half-hour offset and summer time, on which no result may depend.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -57,9 +58,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Take the paths meant for data that is too large to broadcast."""
+    """Take the paths meant for data that is too large to broadcast and has hot keys."""
     with (
         session_setting(spark, BROADCAST_LIMIT_SETTING, "-1"),
+        session_setting(spark, HOT_KEY_SETTING, "5"),
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
     ):
         yield

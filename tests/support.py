@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,19 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import invoice, tables
-from tillhouse.tables import Table
-
-INPUT_TABLES = (
-    tables.RAW,
-    tables.STAGING,
-    tables.FACT,
-    tables.LOG,
-    tables.CSV_FILES,
-    tables.CSV_LINES,
-    tables.BACKLOG_LOADS,
-    tables.BACKLOG_RAW,
-)
+from tillhouse import invoice
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import INPUT_TABLES, LOG, Table
 
 HEADER = ",".join(invoice.HEADERS)
 
@@ -44,6 +35,39 @@ def numbered(sales: Iterable[Mapping], **constants: object) -> list[dict]:
     return [{**constants, "raw_id": number, **row} for number, row in enumerate(sales, 1)]
 
 
+def write_delivery(path: Path, sales: Iterable[Mapping]) -> str:
+    """Write the sales as a CSV file, and return its path."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([invoice.HEADERS, *[row.values() for row in sales]])
+    return str(path)
+
+
+def put(warehouse: Warehouse, table: Table, rows: Sequence[Mapping]) -> None:
+    """Let a warehouse table consist of these rows."""
+    with warehouse.draft() as draft:
+        draft.replace(table, frame(warehouse.spark, table, rows))
+
+
+def adopt(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
+    """Start a warehouse with tables of a data folder."""
+    warehouse.adopt({table: [f"{data_dir}/{table.name}.parquet"] for table in tables})
+
+
+def logged(warehouse: Warehouse) -> Counter:
+    """The audit log's rows, counted by 'STEP/STATUS'."""
+    return Counter(f"{row['step_name']}/{row['status']}" for row in dicts(warehouse.read(LOG)))
+
+
+def stop(draft: object) -> None:
+    """A gate that stands for a job breaking down just before it publishes."""
+    raise InterruptedError("stopped by the test")
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that Spark would run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def arrow_table(table: Table, rows: Sequence[Mapping]) -> pa.Table:
     """The rows under the table's schema. Columns that a row lacks are null."""
     connection = duckdb.connect()

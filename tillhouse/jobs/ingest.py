@@ -17,7 +17,7 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.plans import deliveries
 from tillhouse.sources import csv_files
 from tillhouse.sources.parquet import local_rows
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, temporary_results
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_LINES, LOG, RAW, Load, Table
 
@@ -68,7 +68,7 @@ def ingest_files(
     its FAIL row to the log.
     """
     loads = sorted(loads, key=lambda load: load.arrival)
-    with audit.failure_logged(warehouse, audit.INGEST, loads):
+    with audit.failure_logged(warehouse, audit.INGEST, loads), temporary_results():
         lines, parts = _read(warehouse.spark, loads)
         outcomes = [_judge(load, parts.get(load)) for load in loads]
         passing = {outcome.load: parts[outcome.load] for outcome in outcomes if not outcome.error}
@@ -91,10 +91,18 @@ def ingest_files(
     return outcomes
 
 
-def read_files(spark: SparkSession, uris: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def check_files(spark: SparkSession, paths: Sequence[str]) -> list[IngestOutcome]:
+    """What ingest would make of each file. Nothing is stored or logged."""
+    loads = [Load(load_id, str(path), utc_now()) for load_id, path in enumerate(paths, 1)]
+    with temporary_results():
+        _, parts = _read(spark, loads)
+    return [_judge(load, parts.get(load)) for load in loads]
+
+
+def _files_and_lines(spark: SparkSession, uris: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """CSV files as the `files` and `lines` of `plans.deliveries`. `files` also has their `uri`."""
     if uris:
-        records = materialize(csv_files.read_records(spark, uris))
+        records = csv_files.read_records(spark, uris)
     else:
         records = local_rows(spark, [], CSV_LINES.schema)
     listed = local_rows(spark, [(uri,) for uri in set(uris)], "uri string")
@@ -107,7 +115,7 @@ def read_files(spark: SparkSession, uris: Sequence[str]) -> tuple[DataFrame, Dat
 def _read(spark: SparkSession, loads: Sequence[Load]) -> tuple[DataFrame, dict[Load, list[Row]]]:
     """The deliveries' lines and, for each delivery that exists, one row of findings per file."""
     listing = csv_files.list_files(spark, [load.file_name for load in loads])
-    files, lines = read_files(spark, [uri for uris in listing.values() for uri in uris])
+    files, lines = _files_and_lines(spark, [uri for uris in listing.values() for uri in uris])
     inspected = deliveries.inspect_files(files, lines, keep=["uri"])
     findings = {row.uri: row for row in inspected.collect()}
     return lines, {

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillhouse import invoice
 from tillhouse.functions.moments import moment, utc_now
-from tillhouse.jobs import monthly, summary
+from tillhouse.jobs import summary
+from tillhouse.jobs.layouts import layout_of, note_layout
 from tillhouse.operators.joins import fits_broadcast, join_lookup
 from tillhouse.plans.merging import collapse_batches, merge_invoices
 from tillhouse.sources.parquet import local_rows, read_paths
@@ -29,7 +30,7 @@ STAGED_LOADS = Table(
     "etl", "staged_loads", f"load_id bigint, raw_id bigint, {STAGING.schema}, fault string"
 )
 
-_MERGE_NOTE = "last_merge"
+_MERGE_NOTE = f"{FACT}.last_merge"
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def restore_fact(warehouse: Warehouse, as_of: datetime) -> None:
         if base is draft:
             return
         draft.point(FACT, base.folders(FACT))
-        draft.notes[monthly.BY_MONTH_NOTE] = monthly.is_by_month(base)
+        note_layout(draft, layout_of(base))
         if draft.has(summary.DAILY_REVENUE):
             summary.rebuild_summary(draft)
         if replayed:
@@ -106,10 +107,7 @@ def _apply(draft: Draft, batches: Sequence[StagedBatch]) -> None:
     batch = collapse_batches(rows) if len(batches) > 1 else rows
     if draft.has(summary.DAILY_REVENUE):
         summary.refresh_summary(draft, batch)
-    if monthly.is_by_month(draft):
-        monthly.merge_months(draft, batch, small_batch=small)
-    else:
-        draft.replace(FACT, merge_invoices(draft.read(FACT), batch, small_batch=small))
+    layout_of(draft).merge(draft, batch, small)
 
 
 def _note_merge(draft: Draft, base: Release, batches: Sequence[StagedBatch]) -> None:

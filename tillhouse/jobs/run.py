@@ -54,8 +54,9 @@ class RunReport:
 
 
 def stored_report(release: Release) -> DataFrame:
-    """One row of `Layers`, taken from the stored tables. Raises if one of them is missing."""
-    return layer_report(release.read(FACT), raw=release.read(RAW), staging=release.read(STAGING))
+    """One row of `Layers`, taken from the stored tables. Raises if raw or fact is missing."""
+    staging = release.read_or_empty(STAGING)
+    return layer_report(release.read(FACT), raw=release.read(RAW), staging=staging)
 
 
 def report(warehouse: Warehouse) -> Layers:

@@ -14,7 +14,7 @@ from tillhouse.tables import FACT, RAW, TEXT_FIELDS, Table
 REJECTED_ROWS = Table("etl", "rejected_rows", f"raw_id bigint, reason string, {TEXT_FIELDS}")
 KEY_FILTER = Table("dw", "invoice_key_filter", bloom.SCHEMA)
 
-_FILTER_NOTE = "key_filter"
+_FILTER_NOTE = f"{KEY_FILTER}.source"
 
 
 def quarantine_rejected_rows(warehouse: Warehouse) -> None:

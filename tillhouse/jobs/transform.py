@@ -18,12 +18,12 @@ from tillhouse import invoice
 from tillhouse.errors import Rejected
 from tillhouse.functions.moments import utc_now
 from tillhouse.jobs import audit
+from tillhouse.jobs.layouts import layout_of
 from tillhouse.jobs.merge import STAGED_LOADS, StagedBatch, merge_batches, read_batches
-from tillhouse.operators.joins import join_lookup, matching_rows
+from tillhouse.operators.joins import join_lookup
 from tillhouse.plans import backlog, checks, cleaning
-from tillhouse.sources.parquet import local_rows
 from tillhouse.sources.warehouse import Draft, Warehouse
-from tillhouse.tables import BACKLOG_LOADS, FACT, LOG, RAW, STAGING, TEXT_FIELDS, Load, Table
+from tillhouse.tables import FACT, LOG, RAW, STAGING, TEXT_FIELDS, Load, Table
 
 # Rows that a lenient backfill set aside.
 LOAD_QUARANTINE = Table(
@@ -113,7 +113,8 @@ def apply_loads(
     are left out, and their rows go to `LOAD_QUARANTINE`.
     """
     draft.create(STAGING, FACT)
-    candidates = _stage(draft, _rows_of(loads, raw), quarantine)
+    listed = raw.where(F.col("load_id").isin([load.load_id for load in loads]))
+    candidates = _stage(draft, listed, quarantine)
     judged = cleaning.judge_batches(candidates, ["load_id"])
     verdicts = {row.load_id: (row.verdict, row.staging_cnt) for row in judged.collect()}
     results = {load: verdicts.get(load.load_id, (cleaning.NO_VALID_ROWS, 0)) for load in loads}
@@ -136,12 +137,6 @@ def apply_loads(
     return outcomes
 
 
-def _rows_of(loads: Sequence[Load], raw: DataFrame) -> DataFrame:
-    if len(loads) == 1:
-        return raw.where(F.col("load_id") == loads[0].load_id)
-    return matching_rows(raw, local_rows(raw.sparkSession, loads, BACKLOG_LOADS.schema), "load_id")
-
-
 def _stage(draft: Draft, raw: DataFrame, quarantine: bool) -> DataFrame:
     if not quarantine:
         return draft.replace(STAGED_LOADS, cleaning.staging_candidates(raw, ["load_id"]))
@@ -157,7 +152,7 @@ def _merge_and_gate(draft: Draft, batches: Sequence[StagedBatch]) -> list[FactTo
     """Merge, check the written table's key, and give the table's totals after each batch."""
     before = draft.read(FACT)
     merge_batches(draft, batches)
-    written = checks.fact_gate(draft.read(FACT)).first()
+    written = checks.fact_gate(layout_of(draft).read(draft)).first()
     if written.repeated_key_cnt:
         raise Rejected(f"the merged fact table repeats {written.repeated_key_cnt} invoice ids")
 

@@ -11,18 +11,15 @@ from pyspark.sql import types as T
 from tillhouse.functions.amounts import count_sum
 from tillhouse.sources.scratch import materialize
 
+# Session settings: the most bytes to broadcast, and the rows from which a key counts as hot.
 BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+HOT_KEY_SETTING = "spark.tillhouse.hotKeyRows"
+_DEFAULTS = {BROADCAST_LIMIT_SETTING: 32 * 1024 * 1024, HOT_KEY_SETTING: 50_000}
 
-# Every key that holds more than one row in this many is found to be hot.
+# Keys beyond the hottest so many are shuffled; none of them holds over one row in this many.
 MAX_HOT_KEYS = 10_000
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that this library broadcasts."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 def row_bytes(schema: T.StructType) -> Column:
     """About the size of a flat row in memory, uncompressed."""
     size = F.lit(16 * len(schema)).cast("bigint")
@@ -37,13 +34,13 @@ def row_bytes(schema: T.StructType) -> Column:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows against the broadcast limit. This scans them, so pass stored rows."""
     size = rows.agg(count_sum(row_bytes(rows.schema))).first()[0]
-    return size <= broadcast_limit(rows.sparkSession)
+    return size <= _setting(rows.sparkSession, BROADCAST_LIMIT_SETTING)
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `wanted`. They are not shuffled if its keys prove small."""
     keys = wanted.select(key)
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi")
+    return _semi_join(rows, F.broadcast(keys) if fits_broadcast(keys) else keys)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -52,7 +49,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The keys of a batch often fit a broadcast when its rows do not.
     """
     keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    return _semi_join(rows, F.broadcast(keys)) if fits_broadcast(keys) else rows
 
 
 def join_lookup(
@@ -69,16 +66,33 @@ def join_lookup(
         return _join_null_safe(rows, F.broadcast(lookup), on, how)
 
     key_hash = F.xxhash64(*on)
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / MAX_HOT_KEYS)
-    hot = F.broadcast(materialize(frequent.select(F.explode("key_freqItems").alias("_hot"))))
-    is_hot = key_hash == F.col("_hot")
+    hot = materialize(
+        rows.groupBy(key_hash.alias("_hot"))
+        .count()
+        .where(F.col("count") >= _setting(rows.sparkSession, HOT_KEY_SETTING))
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .select("_hot")
+    )
+    if hot.isEmpty():
+        return _join_null_safe(rows, lookup, on, how)
+
+    hot, is_hot = F.broadcast(hot), key_hash == F.col("_hot")
     hot_lookup = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
     in_place = _join_null_safe(rows.join(hot, is_hot, "left_semi"), hot_lookup, on, how)
     shuffled = _join_null_safe(rows.join(hot, is_hot, "left_anti"), lookup, on, how)
     return in_place.unionByName(shuffled)
 
 
+def _semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def _join_null_safe(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in on}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.scratch import materialize
 
-_BUCKET_BITS = 14
+_BUCKET_BITS = 16
 
 
 def stratified_sample(
@@ -19,11 +19,13 @@ def stratified_sample(
     Adds `stratum_cnt`, which is n, and `weight`, the rows that each drawn row stands for.
 
     No stratum is sorted. Counting rows per range of hashes shows in which range the sample ends;
-    lower ranges are taken whole, and only that one narrow range is ranked.
+    lower ranges are taken whole, and only that one range is ranked. A large stratum's sample ends
+    close to `1 / one_in` of the way, so all hashes beyond twice that can share one range.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), key)).withColumn(
-        "_bucket", F.shiftright("_hash", 64 - _BUCKET_BITS)
-    )
+    bucket = F.shiftrightunsigned("_hash", 63 - _BUCKET_BITS)
+    hashed = rows.withColumn(
+        "_hash", F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
+    ).withColumn("_bucket", F.least(bucket, F.lit(2 * 2**_BUCKET_BITS // one_in + 1)))
     whole = Window.partitionBy(stratum)
     size, through = F.sum("count").over(whole), F.sum("count").over(whole.orderBy("_bucket"))
     drawn = F.ceil(F.col("stratum_cnt") / one_in)

@@ -17,6 +17,7 @@ from tillhouse.operators.constraints import check_key, count_violations
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.reshape import stack
 from tillhouse.plans import cleaning
+from tillhouse.plans.merging import merge_invoices
 
 
 def constraint_violations(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -48,6 +49,17 @@ def fact_gate(fact: DataFrame) -> DataFrame:
     )
 
 
+def dry_run(fact: DataFrame, staging: DataFrame) -> DataFrame:
+    """`fact_gate` of a merge that is not stored, with `staging_cnt` and `would_publish`.
+
+    A merge may publish if staging is not empty and the merged table repeats no invoice id.
+    """
+    merged = merge_invoices(fact.select("invoice_id", "total"), staging)
+    passes = (F.col("staging_cnt") > 0) & (F.col("repeated_key_cnt") == 0)
+    staging_cnt = staging.agg(F.count("*")).scalar().alias("staging_cnt")
+    return fact_gate(merged).select(staging_cnt, "*").withColumn("would_publish", passes)
+
+
 def repeated_ids(raw: DataFrame) -> DataFrame:
     """Ids on several raw rows. A `version_cnt` of 1 means plain copies, more means conflicts."""
     versions = (

@@ -165,7 +165,7 @@ def missing_days(fact: DataFrame) -> DataFrame:
 
 
 def total_quantiles(
-    fact: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005
+    fact: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Estimated percentiles of invoice totals per product line, from one mergeable sketch each."""
     estimates = F.percentile_approx("total", [pct / 100 for pct in percents], round(1 / rank_error))

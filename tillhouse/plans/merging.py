@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import invoice
+from tillhouse.functions.amounts import count_sum, money_sum
 from tillhouse.functions.logic import any_holds
+from tillhouse.functions.moments import month_start
 from tillhouse.operators.joins import prefilter
 from tillhouse.operators.merge import collapse_upserts, differs, new, old, pair_up, upsert
 from tillhouse.operators.reshape import stack
@@ -40,7 +42,7 @@ def change_feed(fact: DataFrame, staging: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     return (
-        pair_up(prefilter(fact, staging, "invoice_id"), staging, "invoice_id", "right")
+        _with_stored(fact, staging, "right")
         .withColumn("changed_columns", F.concat_ws(",", *changed))
         .select(
             new("invoice_id").alias("invoice_id"),
@@ -54,7 +56,7 @@ def change_feed(fact: DataFrame, staging: DataFrame) -> DataFrame:
 
 def ignored_corrections(fact: DataFrame, staging: DataFrame) -> DataFrame:
     """Each staged value that the merge discards because its column is insert-only, as text."""
-    pairs = pair_up(prefilter(fact, staging, "invoice_id"), staging, "invoice_id", "inner")
+    pairs = _with_stored(fact, staging, "inner")
     affected = pairs.where(any_holds(differs(name) for name in invoice.INSERT_ONLY_COLUMNS))
     entries = {
         name: {"stored_value": old(name).cast("string"), "staged_value": new(name).cast("string")}
@@ -64,8 +66,40 @@ def ignored_corrections(fact: DataFrame, staging: DataFrame) -> DataFrame:
     return values.where(~F.col("stored_value").eqNullSafe(F.col("staged_value")))
 
 
+def month_changes(fact: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per month in which the batch's invoices will stand, how many are inserted and updated."""
+    is_known = old("invoice_id").isNotNull()
+    date = F.when(is_known, old("date")).otherwise(new("date"))
+    return (
+        _with_stored(fact, batch, "right")
+        .groupBy(month_start(date).alias("sale_month"))
+        .agg(F.count_if(~is_known).alias("inserted_cnt"), F.count_if(is_known).alias("updated_cnt"))
+    )
+
+
+def describe_months(fact: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per month of the merged table, its invoices and revenue, and its `month_changes`."""
+    stored = fact.groupBy(month_start("date").alias("sale_month")).agg(
+        F.count("*").alias("invoice_cnt"), money_sum("total").alias("revenue")
+    )
+    return (
+        stored.unionByName(changes, allowMissingColumns=True)
+        .groupBy("sale_month")
+        .agg(
+            count_sum("invoice_cnt").alias("invoice_cnt"),
+            money_sum("revenue").alias("revenue"),
+            count_sum("inserted_cnt").alias("inserted_cnt"),
+            count_sum("updated_cnt").alias("updated_cnt"),
+        )
+    )
+
+
 def changed_invoices(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of `after`, with `is_changed` if new or different in more than `loaded_at`."""
     is_changed = any_holds(differs(name) for name in invoice.COLUMNS)
     pairs = pair_up(before, after, "invoice_id", "right")
     return pairs.select("new.*", is_changed.alias("is_changed"))
+
+
+def _with_stored(fact: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+    return pair_up(prefilter(fact, batch, "invoice_id"), batch, "invoice_id", how)

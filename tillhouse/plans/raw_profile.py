@@ -16,6 +16,9 @@ from tillhouse.sources.scratch import materialize
 
 CATEGORY_COLUMNS = ("city", "customer_type", "gender", "product_line", "payment")
 
+# Sketches are united in two steps, so that no task receives one from every input partition.
+_SKETCH_GROUPS = 256
+
 
 def field_shapes(raw: DataFrame) -> DataFrame:
     """Per load and number, date or time field: its empty, misshapen, impossible and good values."""
@@ -176,12 +179,16 @@ def flooding_ids(raw: DataFrame, one_in: int = 1000) -> DataFrame:
     No id below half that share is reported. The sketch tracks `16 * one_in` ids or more, which
     keeps its error under a quarter of the share, so the cut-off lies midway between the two.
     """
-    top = F.call_function(
-        "approx_top_k", F.col("invoice_id_text"), F.lit(2 * one_in), F.lit(16 * one_in)
-    )
+    tracked = F.lit(16 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("invoice_id_text"), tracked)
+    united = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return (
         raw.where(invoice.has_id())
-        .agg(top.alias("top"), F.count("*").alias("keyed_cnt"))
-        .select(F.inline("top").alias("invoice_id", "row_estimate"), "keyed_cnt")
+        .groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(united.alias("sketch"), F.sum("rows").alias("keyed_cnt"))
+        .select(F.inline(top).alias("invoice_id", "row_estimate"), "keyed_cnt")
         .where(F.col("row_estimate") > 0.75 * F.col("keyed_cnt") / one_in)
     )

@@ -17,6 +17,7 @@ from tillhouse.queries import (
     exchange,
     fact_quality,
     loading,
+    predictions,
     raw_quality,
     revenue,
     run_log,
@@ -35,6 +36,7 @@ MODULES = (
     run_log,
     exchange,
     streams,
+    predictions,
 )
 
 

@@ -10,7 +10,7 @@ from tillhouse.jobs.backfill import INVOICE_HISTORY, backfill, store_invoice_his
 from tillhouse.jobs.merge import restore_fact
 from tillhouse.plans import backlog
 from tillhouse.queries.workspace import scratch_warehouse
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.data_folder import read_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, FACT
 

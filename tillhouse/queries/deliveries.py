@@ -10,7 +10,8 @@ from tillhouse.jobs.run import run_deliveries
 from tillhouse.plans import deliveries
 from tillhouse.queries.workspace import scratch_warehouse
 from tillhouse.sources.csv_files import archived_file_path, write_archived_files
-from tillhouse.sources.parquet import local_rows, read_paths, read_table
+from tillhouse.sources.data_folder import read_table
+from tillhouse.sources.parquet import local_rows, read_paths
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.tables import BACKLOG_RAW, CSV_FILES, CSV_LINES, FACT, LOG, Load
 

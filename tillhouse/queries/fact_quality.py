@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.plans import fact_profile
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.data_folder import read_table
 from tillhouse.tables import FACT
 
 

@@ -15,14 +15,14 @@ from tillhouse import invoice
 from tillhouse.errors import Rejected
 from tillhouse.functions.amounts import money_sum
 from tillhouse.functions.moments import moment
-from tillhouse.jobs import monthly, summary
+from tillhouse.jobs import layouts, summary
 from tillhouse.jobs.merge import merge_staging
 from tillhouse.jobs.retry import RetryPolicy
 from tillhouse.jobs.run import stored_report
 from tillhouse.jobs.transform import rebuild_staging, set_up, transform_load
-from tillhouse.plans import cleaning, merging, revenue
+from tillhouse.plans import checks, cleaning, merging, revenue
 from tillhouse.queries.workspace import BATCH_TIME, scratch_warehouse
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.data_folder import read_table
 from tillhouse.sources.warehouse import Draft, Release
 from tillhouse.tables import FACT, RAW, STAGING
 
@@ -109,9 +109,26 @@ def restart_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_monthly_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table's monthly folders after a merge that rewrote only the months it touched."""
     warehouse = scratch_warehouse(spark, data_dir, STAGING, FACT)
-    monthly.store_by_month(warehouse)
+    layouts.change_layout(warehouse, layouts.Monthly())
     merge_staging(warehouse, BATCH_TIME)
-    return monthly.describe_months(warehouse.current())
+    return merging.describe_months(warehouse.read(FACT), warehouse.read(layouts.MONTH_CHANGES))
+
+
+def upsert_bucketed_fact(
+    spark: SparkSession, data_dir: str, buckets: int | None = None
+) -> DataFrame:
+    """The fact table, bucketed by invoice id, after a merge that shuffled only the batch."""
+    warehouse = scratch_warehouse(spark, data_dir, STAGING, FACT)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    layouts.change_layout(warehouse, layouts.Bucketed(buckets))
+    merge_staging(warehouse, BATCH_TIME)
+    return warehouse.read(FACT)
+
+
+def check_publish_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of merging the staged batch: the counts it would log, and whether it would pass."""
+    fact, staging = read_table(spark, data_dir, FACT), read_table(spark, data_dir, STAGING)
+    return checks.dry_run(fact, staging)
 
 
 def daily_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,17 @@ BUILD_STAGING = f"WITH {CLEANED_RAW} SELECT {TYPED_COLUMNS} FROM staged"
 
 UPSERT_FACT = f"WITH {_MERGED_STAGING} SELECT * FROM merged"
 
+UPSERT_BUCKETED_FACT = UPSERT_FACT
+
+CHECK_PUBLISH_GATES = f"""
+    WITH {_MERGED_STAGING},
+    repeated AS (SELECT invoice_id FROM merged GROUP BY invoice_id HAVING count(*) > 1)
+    SELECT (SELECT count(*) FROM sales_staging) AS staging_cnt, count(*) AS dw_cnt,
+        {money("sum(total)")} AS total_revenue, (SELECT count(*) FROM repeated) AS repeated_key_cnt,
+        EXISTS (FROM sales_staging) AND NOT EXISTS (FROM repeated) AS would_publish
+    FROM merged
+"""
+
 TRANSFORM_LOAD_FACT = f"WITH {CLEANED_RAW}, {merged()} SELECT * FROM merged"
 
 FIRST_LOAD_REPORT = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import screening
 from tillhouse.plans import checks, cleaning, linking, raw_profile
 from tillhouse.queries.workspace import scratch_warehouse
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.data_folder import read_table
 from tillhouse.tables import BACKLOG_RAW, FACT, RAW, STAGING
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import revenue
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.data_folder import read_table
 from tillhouse.tables import FACT
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.queries.workspace import scratch_warehouse
-from tillhouse.sources.parquet import read_table, table_path
+from tillhouse.sources.data_folder import read_table, table_path
 from tillhouse.streaming import invoices, loading, monitoring
 from tillhouse.streaming.runner import follow
 from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_FILES, CSV_LINES, FACT, LOG, RAW, Table

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tillhouse.sources.parquet import table_path
+from tillhouse.sources.data_folder import table_paths
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Table
@@ -18,5 +18,5 @@ BATCH_TIME = datetime(2025, 10, 1)
 def scratch_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse in shared scratch space that starts with these tables of the data folder."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.adopt({table: table_path(data_dir, table) for table in tables})
+    warehouse.adopt({table: table_paths(spark, data_dir, table) for table in tables})
     return warehouse

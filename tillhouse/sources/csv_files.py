@@ -19,13 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import is_blank, opens_quote, stays_in_quote
+from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.files import Files, literal_path
+from tillhouse.sources.scratch import materialize
 
 # A split of more bytes than this that lies wholly inside one field betrays an unclosed quote.
 RUNAWAY_QUOTE_BYTES = 1024 * 1024
 
 RECORDS_PER_FILE = 1_000_000
 
+# Archived deliveries are unpacked into about this many files, unless these would be too short.
+_TARGET_PARTS = 50_000
+_MIN_PART_LINES = 50_000
+
 _EMPTY_AUTHORITY = r"^(\w+:)///"
 
 
@@ -64,10 +70,12 @@ def read_records(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         "value",
     )
-    numbered = _number_lines(lines)
+    # Where Spark splits a file depends on the executors it has, so the files are scanned only once.
+    traced = materialize(_trace_lines(lines))
+    numbered = _number_lines(traced, materialize(_settle_splits(traced)))
     is_piece = F.col("begins_inside") | F.col("ends_inside")
     whole = numbered.where(~is_piece & ~F.col("blank")).select("file_id", "line_no", "value")
-    records = whole.unionByName(_join_pieces(numbered.where(is_piece)))
+    records = whole.unionByName(materialize(_join_pieces(numbered.where(is_piece))))
     return records.select("file_id", "line_no", F.try_validate_utf8("value").alias("line_text"))
 
 
@@ -77,8 +85,8 @@ def write_archived_files(files: DataFrame, lines: DataFrame, folder: str) -> Non
     A long delivery becomes several consecutive files that each repeat its header, so that no
     task has to write all of it.
     """
-    part = F.greatest(F.floor(F.col("line_no") / RECORDS_PER_FILE), F.lit(0))
-    body = lines.withColumn("part", part).join(files, "file_id", "left_semi")
+    part_length = max(_MIN_PART_LINES, lines.count() // _TARGET_PARTS)
+    body = lines.withColumn("part", F.greatest(F.floor(F.col("line_no") / part_length), F.lit(0)))
     parts = body.select("file_id", "part").union(files.select("file_id", F.lit(0))).distinct()
     headers = parts.join(files, "file_id").select(
         "file_id", "part", F.col("header_line").alias("line_text")
@@ -155,7 +163,8 @@ def _records_begun(split_inside: Column) -> Column:
     return F.when(split_inside, F.col("begun_if_inside")).otherwise(F.col("begun_if_outside"))
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
+def _trace_lines(lines: DataFrame) -> DataFrame:
+    """Trace each split, and count the records begun in it so far under both assumptions."""
     text = F.col("value")
     in_split = Window.partitionBy("file_id", "split").orderBy("line")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -167,14 +176,18 @@ def _number_lines(lines: DataFrame) -> DataFrame:
             "bytes": F.octet_length(text),
         }
     )
-    traced = _trace_quotes(marked, in_split).withColumns(
+    return _trace_quotes(marked, in_split).withColumns(
         {
             "begun_if_outside": F.count_if(~_begins_inside(False) & ~F.col("blank")).over(so_far),
             "begun_if_inside": F.count_if(~_begins_inside(True) & ~F.col("blank")).over(so_far),
         }
     )
+
+
+def _number_lines(traced: DataFrame, splits: DataFrame) -> DataFrame:
+    """Give each line the number of its record within the file."""
     split_inside = F.col("split_inside")
-    return traced.join(_settle_splits(traced), ["file_id", "split"]).withColumns(
+    return join_lookup(traced, splits, ["file_id", "split"]).withColumns(
         {
             "line_no": F.col("begun_before") + _records_begun(split_inside) - 1,
             "begins_inside": _begins_inside(split_inside),

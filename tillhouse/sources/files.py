@@ -20,9 +20,8 @@ class Files:
     """File operations on whatever storage the session can reach."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
 
     def _locate(self, path: str):
         location = self._path(path)
@@ -43,6 +42,16 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder that this run made."""
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
+    def remove_on_exit(self, folder: str) -> None:
+        """Like `remove`, once the application ends."""
+        system, location = self._locate(folder)
+        system.deleteOnExit(location)
+
     def _matches(self, folder: str, pattern: str):
         system, location = self._locate(f"{literal_path(folder)}/{pattern}")
         return system.globStatus(location) or []

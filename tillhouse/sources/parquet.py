@@ -10,17 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import literal_path
-from tillhouse.tables import Table
-
-
-def table_path(data_dir: str, table: Table) -> str:
-    """Where a data folder keeps a table: `<name>.parquet`, be it one file or a folder of them."""
-    return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of a data folder."""
-    return read_paths(spark, [table_path(data_dir, table)], table.schema)
 
 
 def read_paths(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:

@@ -1,37 +1,62 @@
-"""Working folders on shared storage, where results outlive the executors that computed them."""
+"""Working folders on shared storage, where results outlive the executors that computed them.
+
+Every folder gets a fresh random name, and only folders named here are ever removed.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import literal_path
+from tillhouse.sources.files import Files, literal_path
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder that `spark.checkpoint.dir` names."""
-    return f"{_shared_folder(spark)}/tillhouse/{label}-{uuid.uuid4().hex}"
+    """An unused path below `spark.checkpoint.dir`. It is removed when the application ends."""
+    folder = _new_path(spark, label)
+    files = Files(spark)
+    files.make_folder(folder)
+    files.remove_on_exit(folder)
+    return f"{folder}/{label}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage, and read them from there.
 
     This cuts lineage as `checkpoint()` does, but later reads can prune columns and skip data.
+    The rows stay until the enclosing `temporary_results` ends, or else the application.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    spark, cleanup = rows.sparkSession, _cleanup.get()
+    if cleanup is None:
+        folder = scratch_folder(spark, "step")
+    else:
+        folder = _new_path(spark, "step")
+        cleanup.callback(Files(spark).remove, folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove what `materialize` writes during the block, once the block has stored its outcome."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def _new_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tillhouse-{label}-{uuid.uuid4().hex}"

@@ -7,7 +7,7 @@ newest release, so they never see the output of a failed or stopped job::
     <root>/dw/sales_fact/<id>/part-....parquet
     <root>/_releases/0000000007.json
 
-A warehouse takes one writer at a time. Nothing is ever deleted; see `Warehouse.unused_folders`.
+A warehouse takes one writer at a time. No table is ever deleted; see `unused_folders`.
 """
 
 from __future__ import annotations
@@ -24,12 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import ConcurrentPublish, MissingTable
 from tillhouse.sources.files import Files
 from tillhouse.sources.parquet import read_paths
+from tillhouse.sources.scratch import temporary_results
 from tillhouse.tables import Table
 
 
 @dataclass
 class Release:
-    """The tables of a warehouse at one point, with the `notes` that jobs leave for each other."""
+    """The tables of a warehouse at one point, with the `notes` that jobs leave for each other.
+
+    A note named `<table>.<topic>` is about that table's data, and is dropped if other data is
+    adopted in its place.
+    """
 
     warehouse: Warehouse
     number: int = 0
@@ -128,7 +133,8 @@ class Warehouse:
         """Collect changes, and publish them together if the block ends without an error."""
         base = self.current()
         draft = Draft(base)
-        yield draft
+        with temporary_results():
+            yield draft
         if (draft.tables, draft.notes) != (base.tables, base.notes):
             self._publish(draft)
 
@@ -151,13 +157,15 @@ class Warehouse:
         with self.draft() as draft:
             draft.create(*tables)
 
-    def adopt(self, paths: Mapping[Table, str]) -> None:
-        """Let existing Parquet data serve as tables. It is neither copied nor ever changed."""
+    def adopt(self, sources: Mapping[Table, Sequence[str]]) -> None:
+        """Let existing Parquet files or folders serve as tables. They are never changed."""
         with self.draft() as draft:
-            for table, path in paths.items():
-                if not self.files.exists(path):
-                    raise FileNotFoundError(path)
-                draft.point(table, [self.files.qualify(path)])
+            for table, paths in sources.items():
+                if absent := [path for path in paths if not self.files.exists(path)]:
+                    raise FileNotFoundError(f"no data at {absent[0]}")
+                draft.point(table, [self.files.qualify(path) for path in paths])
+                for name in [name for name in draft.notes if name.startswith(f"{table}.")]:
+                    del draft.notes[name]
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that grew by many small appends into one folder of well-sized files."""

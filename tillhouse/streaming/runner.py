@@ -12,8 +12,14 @@ from tillhouse.sources.files import literal_path
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import Table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The streams forget nothing, so their state would outgrow the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def follow(
@@ -71,15 +77,12 @@ def publish_stream(
 
 @contextmanager
 def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Let streams started here keep state in RocksDB, unless the session has made its choice.
-
-    They forget nothing, so their state would outgrow the heap.
-    """
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Let streams started here keep state in RocksDB, unless the session chose otherwise."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

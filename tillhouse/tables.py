@@ -67,3 +67,5 @@ BACKLOG_LOADS = Table(
     "raw", "backlog_loads", "load_id bigint, file_name string, arrived_at timestamp_ntz"
 )
 BACKLOG_RAW = Table("raw", "backlog_raw", f"load_id bigint, {RAW.schema}")
+
+INPUT_TABLES = (RAW, STAGING, FACT, LOG, CSV_FILES, CSV_LINES, BACKLOG_LOADS, BACKLOG_RAW)
