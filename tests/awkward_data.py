@@ -114,7 +114,7 @@ def _fact(rng: random.Random) -> list[dict]:
         "total": [Decimal("-3.5"), Decimal("999999.9999"), Decimal("-1")],
         "unit_price": [Decimal("-99999999.99"), Decimal("99999999.99")],
         "quantity": [-2147483648],
-        "city": ["", "c" * 3000, "lone\rreturn", "NA"],
+        "city": ["", "c" * 3000, "lone\rreturn", "NA", '"\0"'],
         "date": [date(2025, 1, 12), date(2025, 1, 11)],
         "loaded_at": [None],
     }
@@ -177,10 +177,8 @@ def _deliveries(rng: random.Random) -> tuple[list[dict], list[dict]]:
     ]
     files, lines = [], [{"file_id": 999, "line_no": 1, "line_text": plain}]
     for file_id, (header, texts) in enumerate(deliveries, -1):
-        arrived_at = datetime(2025, 7, rng.randint(1, 6))
-        files.append(
-            {"file_id": file_id, "file_name": "../x", "arrived_at": arrived_at, "header_line": header}
-        )
+        arrival = {"file_name": "../x", "arrived_at": datetime(2025, 7, rng.randint(1, 6))}
+        files.append({"file_id": file_id, **arrival, "header_line": header})
         numbers = sorted(rng.sample(range(-100_000, 3_000_000), len(texts)))
         lines += [
             {"file_id": file_id, "line_no": line_no, "line_text": text}

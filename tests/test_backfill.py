@@ -40,7 +40,8 @@ def waiting(warehouse, awkward_dir):
 @pytest.fixture
 def one_by_one(awkward_dir):
     def fact_as_of(as_of: datetime = datetime.max) -> dict:
-        loads = [row for row in stored_rows(awkward_dir, BACKLOG_LOADS) if row["arrived_at"] <= as_of]
+        listed = stored_rows(awkward_dir, BACKLOG_LOADS)
+        loads = [row for row in listed if row["arrived_at"] <= as_of]
         fact, raw = stored_rows(awkward_dir, FACT), stored_rows(awkward_dir, BACKLOG_RAW)
         return brute_force.backfill(fact, loads, raw)
 
@@ -100,7 +101,9 @@ def test_quarantine_keeps_faulty_last_rows_and_loads_the_rest(warehouse):
     ]
 
 
-@pytest.mark.parametrize("layout", [layouts.Plain(), layouts.Monthly(), layouts.Bucketed(3)], ids=str)
+@pytest.mark.parametrize(
+    "layout", [layouts.Plain(), layouts.Monthly(), layouts.Bucketed(3)], ids=str
+)
 def test_merges_and_restores_keep_table_and_summary_right(waiting, one_by_one, layout):
     def check(as_of: datetime) -> None:
         fact = waiting.read(FACT)

@@ -9,7 +9,16 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
-from tests.support import HEADER, by_key, dicts, logged, numbered, sale, session_setting, write_delivery
+from tests.support import (
+    HEADER,
+    by_key,
+    dicts,
+    logged,
+    numbered,
+    sale,
+    session_setting,
+    write_delivery,
+)
 from tillhouse import invoice
 from tillhouse.errors import Rejected
 from tillhouse.functions.text import MISSING_MARKERS
@@ -21,6 +30,7 @@ from tillhouse.sources.data_folder import read_table
 from tillhouse.tables import LOG, RAW, STAGING
 
 RECORD = ",".join(sale().values())
+UNQUOTED_FIELDS = ["", "007", " a ", '24" tv', 'a""b', "\\", "#", "é", *MISSING_MARKERS]
 
 
 def raw_rows(warehouse) -> list[dict]:
@@ -32,7 +42,7 @@ def tangled_file(rng: random.Random) -> str:
 
     def field() -> str:
         if rng.random() < 0.6:
-            return rng.choice(["", "007", " a ", '24" tv', 'a""b', "\\", "#", "é", *MISSING_MARKERS])
+            return rng.choice(UNQUOTED_FIELDS)
         pieces = rng.choices(['""', ",", "\n", "\r\n", "\n\n", "x", " ", "NA"], k=rng.randrange(5))
         return '"' + "".join(pieces) + '"'
 

@@ -91,7 +91,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     rows = predictions.revenue_forecast(spark, sample_dir).toPandas()
     keys = list(zip(rows.city, rows.date, strict=True))
     cities = {city for city, day in daily if day < FORECAST_FROM}
-    assert sorted(keys) == sorted((c, FORECAST_FROM + timedelta(n)) for c in cities for n in range(28))
+    days = [FORECAST_FROM + timedelta(n) for n in range(28)]
+    assert sorted(keys) == sorted((city, day) for city in cities for day in days)
     assert [*rows.actual_revenue] == [daily.get(key, 0) for key in keys]
 
     last_week = [
@@ -165,7 +166,9 @@ def test_rows_whose_ids_are_hidden_are_matched_to_their_own_invoices(spark, fact
     raw = stored_rows(sample_dir, RAW)
     stored = {row["invoice_id"] for row in stored_rows(sample_dir, FACT)} - {PLACEHOLDER, " "}
     hidden = set(sorted(stored)[::3])
-    truth = {row["raw_id"]: row["invoice_id_text"] for row in raw if row["invoice_id_text"] in hidden}
+    truth = {
+        row["raw_id"]: row["invoice_id_text"] for row in raw if row["invoice_id_text"] in hidden
+    }
     for row in raw:
         if row["raw_id"] in truth:
             # A made-up id of each doubtful kind, and now and then a made-up typo.
@@ -174,8 +177,9 @@ def test_rows_whose_ids_are_hidden_are_matched_to_their_own_invoices(spark, fact
                 row["city_text"] = row["city_text"][1:]
 
     matches = by_key(match_invoices(frame(spark, RAW, raw), fact), "raw_id")
-    right = [key for key in truth.keys() & matches if matches[key]["matched_invoice_id"] == truth[key]]
-    assert len(right) > 0.95 * len(truth.keys() & matches)
+    matched = truth.keys() & matches
+    right = [key for key in matched if matches[key]["matched_invoice_id"] == truth[key]]
+    assert len(right) > 0.95 * len(matched)
     assert len(right) > 0.85 * len(truth)
     assert {matches[key]["id_problem"] for key in right} == {"missing", "placeholder", "unknown"}
 
@@ -194,7 +198,7 @@ def test_nothing_is_matched_where_rows_of_one_id_agree_only_by_chance(spark, awk
 
 def test_a_larger_warehouse_needs_longer_signatures():
     evidence = {name: FieldEvidence(1, 0.9, 0.01) for name in "abcdefgh"}
-    lengths = [{len(names) for names in choose_signatures(evidence, size)} for size in (100, 10**10)]
+    lengths = [{*map(len, choose_signatures(evidence, size))} for size in (100, 10**10)]
     assert lengths == [{2}, {6}]
 
 

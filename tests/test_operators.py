@@ -34,7 +34,7 @@ def test_a_lookup_keeps_every_row_of_hot_cold_null_and_unknown_keys(spark, how):
     rows = local_rows(spark, [(key,) for key in keys], "key string")
     lookup = local_rows(spark, values.items(), "key string, value int")
     expected = [(key, values.get(key)) for key in keys if how == "left" or key in values]
-    assert Counter(map(tuple, join_lookup(rows, lookup, ["key"], how).collect())) == Counter(expected)
+    assert Counter(join_lookup(rows, lookup, ["key"], how).collect()) == Counter(expected)
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -64,10 +64,10 @@ def test_rows_are_numbered_across_blocks_and_gaps(spark, rng):
 
 
 def test_the_median_is_the_lower_middle_value(spark, rng):
-    groups = {
-        str(size): [Decimal(rng.choice([5, rng.randrange(-(10**9), 10**9)])) / 100 for _ in range(size)]
-        for size in (1, 2, 3, 10, 201)
-    }
+    def price() -> Decimal:
+        return Decimal(rng.choice([5, rng.randrange(-(10**9), 10**9)])) / 100
+
+    groups = {str(size): [price() for _ in range(size)] for size in (1, 2, 3, 10, 201)}
     rows = [(group, value) for group, values in groups.items() for value in values]
     histogram = local_rows(spark, rows, "g string, v decimal(10,2)").groupBy("g", "v").count()
     expected = {group: sorted(values)[(len(values) - 1) // 2] for group, values in groups.items()}

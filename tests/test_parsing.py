@@ -27,7 +27,8 @@ CASES = {
         "0.004" + "9" * 60: Decimal("0"),
         "100000000": IMPOSSIBLE,
         "9" * 60: IMPOSSIBLE,
-        **dict.fromkeys(["", "5.", "-1", "+5", "1e2", " 5", "1,000", "5\n", "٣", "1" * 10**5 + "x"]),
+        **dict.fromkeys(["", "5.", "-1", "+5", "1e2", " 5", "1,000", "5\n", "٣"]),
+        "1" * 10**5 + "x": None,
     },
     "total": {"999999.9999": Decimal("999999.9999"), "999999.99995": IMPOSSIBLE, "abc": None},
     "gross_margin_percentage": {"4.761904762": Decimal("4.761905"), "10000": IMPOSSIBLE},

@@ -47,7 +47,8 @@ def test_a_small_batch_shuffles_nothing_but_its_own_matched_ids(read):
 
 def test_the_report_reads_one_column_of_fact_and_none_of_raw(read):
     plan = final_plan(revenue.layer_report(read(FACT), raw=read(RAW)))
-    assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {"struct<>", "struct<total:decimal(10,4)>"}
+    schemas = set(re.findall(r"ReadSchema: (\S+)", plan))
+    assert schemas == {"struct<>", "struct<total:decimal(10,4)>"}
 
 
 @pytest.mark.parametrize("report", [revenue.daily_trend, revenue.top_product_lines, revenue.rollup])

@@ -13,11 +13,14 @@ from tillhouse.queries import Query, catalog
 
 def statement_of(query: Query) -> str | None:
     module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
 
 
 each_query = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in catalog().items() if statement_of(query)]
+    "query",
+    [pytest.param(query, id=name) for name, query in catalog().items() if statement_of(query)],
 )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from datetime import datetime
+from functools import partial
+from itertools import count
 
 import pytest
 
@@ -33,7 +35,7 @@ def loads(tmp_path) -> list[Load]:
     return [Load(10 - day, path, datetime(2025, 1, day)) for day, path in enumerate(paths, 1)]
 
 
-def test_one_run_over_many_files_equals_running_each_step_by_hand(spark, warehouse, loads, tmp_path):
+def test_a_run_of_many_files_equals_running_each_step_by_hand(spark, warehouse, loads, tmp_path):
     by_hand = Warehouse(spark, tmp_path / "by hand")
     set_up(by_hand)
     reports = run_deliveries(warehouse, loads[::-1])
@@ -44,7 +46,8 @@ def test_one_run_over_many_files_equals_running_each_step_by_hand(spark, warehou
         except Rejected as error:
             assert run.error in str(error)
         assert run.layers == report(by_hand)
-    assert [run.outcome for run in reports] == ["loaded", "ingest_failed", "loaded", "transform_failed"]
+    outcomes = [run.outcome for run in reports]
+    assert outcomes == ["loaded", "ingest_failed", "loaded", "transform_failed"]
     for table, key in ((RAW, "raw_id"), (STAGING, "invoice_id"), (FACT, "invoice_id")):
         assert by_key(warehouse.read(table), key) == by_key(by_hand.read(table), key)
     assert logged(warehouse) == logged(by_hand)
@@ -59,6 +62,21 @@ def test_a_stopped_run_resumes_at_the_step_that_failed(warehouse, loads):
     assert logged(warehouse)["INGEST/SUCCESS"] == 2
 
 
+def test_an_ingest_that_breaks_down_between_two_files_queues_neither_twice(
+    warehouse, loads, monkeypatch
+):
+    publish, calls = Warehouse._publish, count()
+
+    def fail_on_the_second_file(self, draft):
+        (stop if next(calls) == 1 else partial(publish, self))(draft)
+
+    set_up(warehouse)
+    monkeypatch.setattr(Warehouse, "_publish", fail_on_the_second_file)
+    reports = run_deliveries(warehouse, loads[::2], retry=RetryPolicy(delay_seconds=0))
+    assert [run.layers for run in reports] == [(3, 2, 2, 22), (2, 2, 3, 27)]
+    assert logged(warehouse)["INGEST/SUCCESS"] == logged(warehouse)["PIPELINE/SUCCESS"] == 2
+
+
 def test_deliveries_may_not_share_an_id(warehouse, loads):
     with pytest.raises(Rejected, match="share a load id"):
         run_deliveries(warehouse, [loads[0], loads[2]._replace(load_id=loads[0].load_id)])
@@ -145,6 +163,15 @@ def test_the_command_line_maintains_and_exports(spark, command, awkward_dir, tmp
         assert by_key(database.read("sales")).keys() == fact.keys()
 
 
+def test_the_command_line_resumes_a_stream_without_repeating_loads(command, awkward_dir, warehouse):
+    landing, listing = f"{awkward_dir}/backlog_raw.parquet", f"{awkward_dir}/backlog_loads.parquet"
+    for _ in range(2):
+        command("stream", warehouse.root, "loads", landing, "--listing", listing)
+        assert logged(warehouse)["PIPELINE/SUCCESS"] == 10
+    with pytest.raises(SystemExit, match="--listing"):
+        command("stream", warehouse.root, "loads", landing)
+
+
 def test_every_query_is_listed_with_its_purpose(command):
     lines = command("queries").splitlines()
     assert [line.split()[0] for line in lines] == [*catalog()]

@@ -13,7 +13,6 @@ from pyspark.errors import StreamingQueryException
 from tests.support import (
     adopt,
     assert_same_table,
-    by_key,
     dicts,
     logged,
     run_sql,
@@ -22,12 +21,22 @@ from tests.support import (
     write_parquet,
 )
 from tillhouse.queries import streams_sql
-from tillhouse.sources.data_folder import read_table
+from tillhouse.sources.data_folder import table_path
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import invoices, keyed, loading, monitoring
 from tillhouse.streaming.keyed import KeyedTable
 from tillhouse.streaming.runner import follow
-from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_FILES, CSV_LINES, FACT, LOG, RAW, Table
+from tillhouse.tables import (
+    BACKLOG_LOADS,
+    BACKLOG_RAW,
+    CSV_FILES,
+    CSV_LINES,
+    FACT,
+    LOG,
+    RAW,
+    Load,
+    Table,
+)
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -101,7 +110,7 @@ def test_rows_may_arrive_in_any_order(feed, awkward_dir, statement, table, start
 
 
 def test_every_csv_record_is_stored_or_set_aside_once(spark, feed, awkward_dir):
-    files, lines = read_table(spark, awkward_dir, CSV_FILES), stored_rows(awkward_dir, CSV_LINES)
+    files, lines = table_path(awkward_dir, CSV_FILES), stored_rows(awkward_dir, CSV_LINES)
     stream = feed(CSV_LINES, lambda rows, warehouse: loading.ingest_lines(rows, files, warehouse))
     stream.deliver_with_stops([lines[0::3], lines[1::3], lines[2::3]])
     accepted, refused = stream.read(loading.RAW_LINES), dicts(stream.read(loading.LINE_QUARANTINE))
@@ -113,8 +122,9 @@ def test_every_csv_record_is_stored_or_set_aside_once(spark, feed, awkward_dir):
 
 def test_every_arriving_load_is_merged_and_logged_once(spark, warehouse, feed, awkward_dir):
     adopt(warehouse, awkward_dir, FACT)
-    loads, raw = read_table(spark, awkward_dir, BACKLOG_LOADS), stored_rows(awkward_dir, BACKLOG_RAW)
-    order = [row["load_id"] for row in dicts(loads.orderBy("arrived_at", "load_id"))]
+    loads, raw = table_path(awkward_dir, BACKLOG_LOADS), stored_rows(awkward_dir, BACKLOG_RAW)
+    arrivals = [Load(**row).arrival for row in stored_rows(awkward_dir, BACKLOG_LOADS)]
+    order = [load_id for _, load_id in sorted(arrivals)]
     groups = [order[:1], [*order[1:12], 999], order[12:]]
     stream = feed(BACKLOG_RAW, lambda rows, warehouse: loading.merge_loads(rows, loads, warehouse))
     stream.deliver_with_stops([[row for row in raw if row["load_id"] in ids] for ids in groups])
@@ -176,5 +186,5 @@ def test_a_keyed_table_sheds_outdated_rows(spark, warehouse, monkeypatch):
         with warehouse.draft() as draft:
             table.update(draft, spark.sql("SELECT ? AS key, ? AS n", args=[key, n]))
     release = warehouse.current()
-    assert {key: row["n"] for key, row in by_key(table.read(release), "key").items()} == {"a": 2, "b": 3}
+    assert sorted(table.read(release).collect()) == [("a", 2), ("b", 3)]
     assert release.read(table.stored).count() == 3

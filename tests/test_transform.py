@@ -56,7 +56,7 @@ def test_a_correction_replaces_nine_columns_and_keeps_seven_even_with_nulls(ware
     replaced = {"branch": "C", "city": "East", "customer_type": "Normal", "product_line": "Home"}
     amounts = {"unit_price": "20", "quantity": "3", "total": "63", "payment": "Ewallet"}
     kept = {"tax_5_percent": "3", "date": "6/1/2019", "time": "", "cogs": "60", "gross_income": "3"}
-    correction = sale("known", rating="", gross_margin_percentage="5", **replaced, **amounts, **kept)
+    correction = sale("known", rating="", gross_margin_percentage="5", **replaced | amounts | kept)
     load(warehouse, [correction, sale("new")], SECOND)
 
     changes = {"unit_price": 20, "quantity": 3, "total": 63, "payment": "Ewallet", "rating": None}
@@ -83,7 +83,8 @@ def test_a_passing_run_logs_eight_rows_that_the_log_reports_can_read(warehouse):
     load(warehouse, [sale("a")])
     outcome = load(warehouse, [sale("b")], SECOND)
     steps = ("PIPELINE", "TRANSFORM", "LOAD", "VALIDATE")
-    assert logged(warehouse) == {f"{step}/{end}": 2 for step in steps for end in ("START", "SUCCESS")}
+    events = [f"{step}/{status}" for step in steps for status in ("START", "SUCCESS")]
+    assert logged(warehouse) == dict.fromkeys(events, 2)
     run = by_key(run_outcomes(warehouse.read(LOG)), "run_id")[outcome.run_id]
     assert [*run.values()][1:] == ["transform", "succeeded", SECOND, None, 1, 2]
 

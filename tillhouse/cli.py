@@ -15,18 +15,33 @@ from pyspark.sql import SparkSession
 
 from tillhouse import queries, tables
 from tillhouse.errors import MissingTable, Rejected
-from tillhouse.jobs import export, ingest, layouts, merge, run, summary, transform
+from tillhouse.jobs import export, ingest, layouts, merge, run, screening, summary, transform
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.retry import DEFAULT_RETRY, RetryPolicy
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import invoices, loading, monitoring
+from tillhouse.streaming.runner import follow
 
 Options = argparse.Namespace
 Command = Callable[[Options], int | None]
 
 _TABLES = {table.name: table for table in tables.INPUT_TABLES}
 
+# Each stream's input table and job. Those of the second kind also need a table that lists arrivals.
+_STREAMS = {
+    "latest-invoices": (tables.RAW, invoices.track_latest_invoices),
+    "daily-revenue": (tables.RAW, invoices.track_daily_revenue),
+    "load-quality": (tables.BACKLOG_RAW, invoices.track_load_quality),
+    "failures": (tables.LOG, monitoring.watch_failures),
+    "stalled-ingests": (tables.LOG, monitoring.watch_ingests),
+}
+_LISTED_STREAMS = {
+    "csv-lines": (tables.CSV_LINES, loading.ingest_lines),
+    "loads": (tables.BACKLOG_RAW, loading.merge_loads),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -55,6 +70,11 @@ def _ingest(options: Options) -> None:
     print(f"ingested run_id={done.run_id} raw_cnt={done.raw_cnt}")
 
 
+def _repair(options: Options) -> None:
+    """Mend misspelt fields of the raw table, and give placeholder sales ids of their own."""
+    screening.repair_raw(_warehouse(options))
+
+
 def _transform(options: Options) -> None:
     """Clean the raw table and merge it into the fact table."""
     warehouse = _warehouse(options)
@@ -81,6 +101,16 @@ def _restore(options: Options) -> None:
     merge.restore_fact(_warehouse(options), options.as_of)
 
 
+def _stream(options: Options) -> None:
+    """Follow a landing folder of Parquet files, resuming where the last call stopped."""
+    if (options.name in _LISTED_STREAMS) != bool(options.listing):
+        sys.exit(f"--listing is needed by {' and '.join(_LISTED_STREAMS)}, and only by them")
+    table, start = (_STREAMS | _LISTED_STREAMS)[options.name]
+    warehouse, listing = _warehouse(options), [options.listing] if options.listing else []
+    rows = follow(warehouse.spark, table, options.landing)
+    start(rows, *listing, warehouse, interval=options.interval).awaitTermination()
+
+
 def _preflight(options: Options) -> int:
     """Say whether ingest would accept the files, without loading anything."""
     outcomes = ingest.check_files(_spark(options), options.files)
@@ -170,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run, timed=True).add_argument("files", nargs="+")
     add("ingest", _ingest, timed=True).add_argument("file")
+    add("repair", _repair)
     add("transform", _transform, timed=True)
     add("report", _report)
     add("backfill", _backfill).add_argument(
@@ -178,6 +209,12 @@ def _parser() -> argparse.ArgumentParser:
     add("restore", _restore).add_argument("as_of", type=_moment)
     add("preflight", _preflight, warehouse=False).add_argument("files", nargs="+")
 
+    sub = add("stream", _stream)
+    sub.add_argument("name", choices=_STREAMS | _LISTED_STREAMS)
+    sub.add_argument("landing")
+    sub.add_argument("--listing", help="Parquet table of the files or loads that will arrive")
+    sub.add_argument("--interval", help="keep running, at an interval such as '1 minute'")
+
     sub = add("adopt", _adopt)
     sub.add_argument("table", choices=_TABLES)
     sub.add_argument("paths", nargs="+")

@@ -77,6 +77,7 @@ FIELDS = (
 # The accepted ways to pay. Case counts.
 PAYMENTS = ("Cash", "Credit card", "Ewallet")
 
+FIELD = {field.name: field for field in FIELDS}
 HEADERS = tuple(field.header for field in FIELDS)
 RAW_COLUMNS = tuple(field.raw_name for field in FIELDS)
 COLUMNS = tuple(field.name for field in FIELDS)

@@ -17,10 +17,12 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.plans import deliveries
 from tillhouse.sources import csv_files
 from tillhouse.sources.parquet import local_rows
-from tillhouse.sources.scratch import materialize, temporary_results
+from tillhouse.sources.scratch import temporary_results
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_LINES, LOG, RAW, Load, Table
 
+_HIGHEST_ID_NOTE = "highest_load_id"
+
 
 @dataclass(frozen=True)
 class IngestOutcome:
@@ -42,7 +44,7 @@ class IngestOutcome:
 
 def new_loads(warehouse: Warehouse, paths: Sequence[str], at: datetime | None = None) -> list[Load]:
     """Loads for files that arrive together, in the given order, under ids not used before."""
-    first_id = warehouse.current().notes.get("highest_load_id", 0) + 1
+    first_id = warehouse.current().notes.get(_HIGHEST_ID_NOTE, 0) + 1
     arrived_at = at or utc_now()
     return [Load(load_id, str(path), arrived_at) for load_id, path in enumerate(paths, first_id)]
 
@@ -82,7 +84,7 @@ def ingest_files(
         rows = [raw[key]] if key in raw else []
         with warehouse.draft() as draft:
             draft.extend(LOG, [log[key]])
-            draft.notes["highest_load_id"] = max(load.load_id, draft.notes.get("highest_load_id", 0))
+            draft.notes[_HIGHEST_ID_NOTE] = max(load.load_id, draft.notes.get(_HIGHEST_ID_NOTE, 0))
             if load in passing:
                 draft.point(RAW, rows)
             if load in queued:

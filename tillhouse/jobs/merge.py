@@ -20,7 +20,7 @@ from tillhouse.functions.moments import moment, utc_now
 from tillhouse.jobs import summary
 from tillhouse.jobs.layouts import layout_of, note_layout
 from tillhouse.operators.joins import fits_broadcast, join_lookup
-from tillhouse.plans.merging import collapse_batches, merge_invoices
+from tillhouse.plans.merging import collapse_batches
 from tillhouse.sources.parquet import local_rows, read_paths
 from tillhouse.sources.warehouse import Draft, Release, Warehouse
 from tillhouse.tables import FACT, STAGING, Table
@@ -31,6 +31,7 @@ STAGED_LOADS = Table(
 )
 
 _MERGE_NOTE = f"{FACT}.last_merge"
+_STAMP_SCHEMA = "load_id bigint, load_order int, loaded_at timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def read_batches(spark: SparkSession, batches: Sequence[StagedBatch]) -> DataFra
         else:
             shared[tuple(batch.folders)].append((batch.load_id, order, batch.batch_time))
     for folders, entries in shared.items():
-        stamps = local_rows(spark, entries, "load_id bigint, load_order int, loaded_at timestamp_ntz")
+        stamps = local_rows(spark, entries, _STAMP_SCHEMA)
         frames.append(join_lookup(_sound_rows(spark, folders), stamps, ["load_id"]))
     columns = ["load_order", *invoice.COLUMNS, "loaded_at"]
     return reduce(DataFrame.unionByName, [frame.select(columns) for frame in frames])

@@ -80,12 +80,7 @@ def run_deliveries(
     """
     set_up(warehouse)
     layers = report(warehouse)
-    queued = _queued_sizes(warehouse.current())
-    fresh = [load for load in loads if load not in queued]
-    if len({load.load_id for load in (*queued, *fresh)}) < len(queued) + len(fresh):
-        raise Rejected("different deliveries share a load id")
-
-    ingests = retry.run(lambda: ingest_files(warehouse, fresh, queue=True)) if fresh else []
+    queued, ingests = retry.run(lambda: _ingest_unless_queued(warehouse, loads))
     transforms = retry.run(lambda: backfill(warehouse, gates=gates))
 
     ingested = {outcome.load: outcome for outcome in ingests}
@@ -100,8 +95,18 @@ def run_deliveries(
     return reports
 
 
+def _ingest_unless_queued(
+    warehouse: Warehouse, loads: Sequence[Load]
+) -> tuple[dict[Load, int], list[IngestOutcome]]:
+    queued = _queued_sizes(warehouse.current())
+    fresh = [load for load in loads if load not in queued]
+    if len({load.load_id for load in (*queued, *fresh)}) < len(queued) + len(fresh):
+        raise Rejected("different deliveries share a load id")
+    return queued, ingest_files(warehouse, fresh, queue=True) if fresh else []
+
+
 def _queued_sizes(release: Release) -> dict[Load, int]:
-    """The loads that an earlier run left in the backlog, with their numbers of raw rows."""
+    """The loads that an earlier attempt left in the backlog, with their numbers of raw rows."""
     if not release.folders(BACKLOG_LOADS):
         return {}
     loads = release.read(BACKLOG_LOADS)

@@ -1,4 +1,4 @@
-"""Looking at a raw batch before it is transformed: what will be dropped, and what is new."""
+"""Optional steps between ingest and transform: what will be dropped, mended, or is new."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import invoice
 from tillhouse.operators import bloom
 from tillhouse.plans.raw_profile import rejected_rows
+from tillhouse.plans.repair import mend_rows, rekey_placeholders
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import FACT, RAW, TEXT_FIELDS, Table
 
@@ -23,6 +24,16 @@ def quarantine_rejected_rows(warehouse: Warehouse) -> None:
         draft.replace(REJECTED_ROWS, rejected_rows(draft.read(RAW)))
 
 
+def repair_raw(warehouse: Warehouse) -> None:
+    """Mend the raw table's misspelt fields and give placeholder sales ids of their own.
+
+    The rows as delivered remain readable in the release before.
+    """
+    with warehouse.draft() as draft:
+        mended = mend_rows(draft.read(RAW)).drop("mended_columns")
+        draft.replace(RAW, rekey_placeholders(mended))
+
+
 def refresh_key_filter(warehouse: Warehouse) -> None:
     """Store a Bloom filter of the fact table's ids, unless the stored one is still current."""
     with warehouse.draft() as draft:

@@ -68,7 +68,9 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
             F.col("invoice_id_text").alias("invoice_id"), content_digest(invoice.RAW_COLUMNS[1:])
         )
         .agg(
-            F.count("*").alias("copies"), F.min("raw_id").alias("low"), F.max("raw_id").alias("high")
+            F.count("*").alias("copies"),
+            F.min("raw_id").alias("low"),
+            F.max("raw_id").alias("high"),
         )
     )
     return (

@@ -10,6 +10,7 @@ one pass, each on its own.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ FAILURES = {
     NO_VALID_ROWS: "cleaning left no rows",
 }
 
-_ID_WIDTH = invoice.FIELDS[0].width
+_ID_WIDTH = invoice.FIELD["invoice_id"].width
 
 
 def with_typed_columns(raw: DataFrame) -> DataFrame:
@@ -39,11 +40,8 @@ def with_typed_columns(raw: DataFrame) -> DataFrame:
 
     Spark computes only the columns that the caller goes on to use.
     """
-    typed = raw.withColumns(
-        {field.name: field.conversion.parse(F.col(field.raw_name)) for field in invoice.FIELDS}
-    )
-    has_impossible = any_holds(is_impossible(field) for field in invoice.SHAPED_FIELDS)
-    return typed.withColumns({"is_valid": invoice.is_valid(), "has_impossible": has_impossible})
+    typed, judgements = _typing_columns()
+    return raw.withColumns(typed).withColumns(judgements)
 
 
 def is_impossible(field: invoice.Field) -> Column:
@@ -51,9 +49,9 @@ def is_impossible(field: invoice.Field) -> Column:
     return field.conversion.is_impossible(F.col(field.raw_name), F.col(field.name))
 
 
-def is_too_wide(field: invoice.Field) -> Column:
-    """Whether storing the typed field would cut more than trailing spaces."""
-    return significant_length(F.col(field.name)) > field.width
+def is_unfit() -> Column:
+    """Whether a typed row has over-wide text, or an id that might collide with another once cut."""
+    return any_holds([_is_too_wide(), F.length("invoice_id") > _ID_WIDTH])
 
 
 def type_rows(raw: DataFrame) -> DataFrame:
@@ -100,12 +98,10 @@ def staging_candidates(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def lenient_candidates(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Like `staging_candidates`, for a load that sets faulty invoices aside instead of failing.
 
-    Only the last row of an invoice is judged. An id that would be cut counts as too wide even if
-    it only lost spaces, so the sound rows can never collide.
+    Only the last row of an invoice is judged, valid or not.
     """
     last = keep_last(_typed_with_id(raw, by), ["invoice_id", *by], ["raw_id"])
-    faults = _faults()
-    faults["too_wide"] |= F.length("invoice_id") > _ID_WIDTH
+    faults = _faults() | {"too_wide": is_unfit()}
     judged = last.where(F.col("is_valid") | faults["impossible_value"] | faults["too_wide"])
     return _fit(judged, by, faults)
 
@@ -130,6 +126,21 @@ def judge_batches(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return judged.withColumn("staging_cnt", F.when(passes, F.col("staging_cnt")).otherwise(0))
 
 
+@cache
+def _typing_columns() -> tuple[dict[str, Column], dict[str, Column]]:
+    """Built once, as these expressions take hundreds of calls into the JVM."""
+    typed = {field.name: field.conversion.parse(F.col(field.raw_name)) for field in invoice.FIELDS}
+    has_impossible = any_holds(is_impossible(field) for field in invoice.SHAPED_FIELDS)
+    return typed, {"is_valid": invoice.is_valid(), "has_impossible": has_impossible}
+
+
+def _is_too_wide() -> Column:
+    """Whether storing a typed row would cut more than trailing spaces."""
+    return any_holds(
+        significant_length(F.col(field.name)) > field.width for field in invoice.SIZED_FIELDS
+    )
+
+
 def _typed_with_id(raw: DataFrame, by: Sequence[str]) -> DataFrame:
     typed = with_typed_columns(raw.where(invoice.has_id()))
     return typed.select(*by, "raw_id", *invoice.COLUMNS, "is_valid", "has_impossible")
@@ -138,7 +149,7 @@ def _typed_with_id(raw: DataFrame, by: Sequence[str]) -> DataFrame:
 def _faults() -> dict[str, Column]:
     return {
         "impossible_value": F.col("has_impossible"),
-        "too_wide": any_holds(is_too_wide(field) for field in invoice.SIZED_FIELDS),
+        "too_wide": _is_too_wide(),
         "broken_constraint": any_holds(~rule for rule in invoice.constraints().values()),
     }
 

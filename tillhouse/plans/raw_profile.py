@@ -16,6 +16,10 @@ from tillhouse.sources.scratch import materialize
 
 CATEGORY_COLUMNS = ("city", "customer_type", "gender", "product_line", "payment")
 
+# An id is a placeholder if it stands on about one row in a hundred, and on twenty or more.
+PLACEHOLDER_ONE_IN = 100
+MIN_PLACEHOLDER_ROWS = 20
+
 # Sketches are united in two steps, so that no task receives one from every input partition.
 _SKETCH_GROUPS = 256
 
@@ -156,20 +160,25 @@ def category_drift(raw: DataFrame, fact: DataFrame) -> DataFrame:
         # A struct that holds null is not null itself, so null joins like any other value.
         return values.groupBy(*keys, "column_name", F.struct("value").alias("value")).count()
 
+    def excess(load_cnt: Column, fact_cnt: Column) -> Column:
+        return load_cnt / F.col("load_rows") - F.try_divide(fact_cnt, "fact_rows")
+
     in_load = value_counts(cleaning.type_rows(raw), "load_id")
     in_fact = value_counts(fact).withColumnRenamed("count", "fact_count")
     load_sizes = raw.groupBy("load_id").agg(F.count("*").alias("load_rows"))
-    fact_share = F.try_divide(F.zeroifnull("fact_count"), "fact_rows")
-    excess = F.col("count") / F.col("load_rows") - fact_share
+    in_load_cnt, in_fact_cnt = F.col("count"), F.zeroifnull("fact_count")
+    is_above = excess(in_load_cnt, in_fact_cnt) > 0
+    above = [count_sum(F.when(is_above, count)) for count in (in_load_cnt, in_fact_cnt)]
     return (
         in_load.join(in_fact, ["column_name", "value"], "left")
         .join(load_sizes, "load_id")
         .withColumn("fact_rows", fact.agg(F.count("*")).scalar())
-        .groupBy("load_id", "column_name")
+        .groupBy("load_id", "column_name", "load_rows", "fact_rows")
         .agg(
-            F.sum(F.when(excess < 0, 0.0).otherwise(excess)).alias("distance"),
-            count_sum(F.when(F.col("fact_count").isNull(), F.col("count"))).alias("unseen_cnt"),
+            excess(*above).alias("distance"),
+            count_sum(F.when(in_fact_cnt == 0, in_load_cnt)).alias("unseen_cnt"),
         )
+        .drop("load_rows", "fact_rows")
     )
 
 
@@ -192,3 +201,10 @@ def flooding_ids(raw: DataFrame, one_in: int = 1000) -> DataFrame:
         .select(F.inline(top).alias("invoice_id", "row_estimate"), "keyed_cnt")
         .where(F.col("row_estimate") > 0.75 * F.col("keyed_cnt") / one_in)
     )
+
+
+def placeholder_ids(raw: DataFrame) -> DataFrame:
+    """The `invoice_id`s that are too frequent to name one sale, each with `is_placeholder`."""
+    frequent = flooding_ids(raw, PLACEHOLDER_ONE_IN)
+    placeholders = frequent.where(F.col("row_estimate") >= MIN_PLACEHOLDER_ROWS)
+    return materialize(placeholders.select("invoice_id", F.lit(True).alias("is_placeholder")))

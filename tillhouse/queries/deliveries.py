@@ -36,7 +36,7 @@ def csv_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = run_deliveries(warehouse, _unpack_archive(spark, data_dir))
     return local_rows(
         spark,
-        [(run.load.load_id, order, run.outcome, *run.layers) for order, run in enumerate(reports, 1)],
+        [(run.load.load_id, n, run.outcome, *run.layers) for n, run in enumerate(reports, 1)],
         "file_id bigint, run_order int, outcome string, raw_cnt bigint, staging_cnt bigint, "
         "dw_cnt bigint, total_revenue decimal(38,4)",
     )

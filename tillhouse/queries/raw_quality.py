@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import screening
-from tillhouse.plans import checks, cleaning, linking, raw_profile
+from tillhouse.plans import checks, cleaning, linking, raw_profile, repair
 from tillhouse.queries.workspace import scratch_warehouse
 from tillhouse.sources.data_folder import read_table
 from tillhouse.tables import BACKLOG_RAW, FACT, RAW, STAGING
@@ -56,6 +56,18 @@ def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(screening.REJECTED_ROWS)
 
 
+def recoverable_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that cleaning drops only for a spelling that can be mended, and their totals."""
+    return repair.recoverable_invoices(read_table(spark, data_dir, RAW))
+
+
+def repair_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored raw table with misspelt fields mended and placeholder sales given own ids."""
+    warehouse = scratch_warehouse(spark, data_dir, RAW)
+    screening.repair_raw(warehouse)
+    return warehouse.read(RAW)
+
+
 def lost_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that drop out of the batch because an invalid last row hides a valid one."""
     raw, fact = read_table(spark, data_dir, RAW), read_table(spark, data_dir, FACT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.queries.workspace import scratch_warehouse
-from tillhouse.sources.data_folder import read_table, table_path
+from tillhouse.sources.data_folder import table_path
 from tillhouse.streaming import invoices, loading, monitoring
 from tillhouse.streaming.runner import follow
 from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_FILES, CSV_LINES, FACT, LOG, RAW, Table
@@ -17,7 +17,7 @@ FILES_PER_INCREMENT = 1000
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only raw table that continuous ingest builds from CSV lines."""
     warehouse = scratch_warehouse(spark, data_dir)
-    files = read_table(spark, data_dir, CSV_FILES)
+    files = table_path(data_dir, CSV_FILES)
     loading.ingest_lines(_follow(spark, data_dir, CSV_LINES), files, warehouse).awaitTermination()
     return warehouse.read(loading.RAW_LINES)
 
@@ -26,7 +26,7 @@ def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after each arriving load was cleaned, checked and merged once."""
     warehouse = scratch_warehouse(spark, data_dir, FACT)
     whole_loads = follow(spark, BACKLOG_RAW, table_path(data_dir, BACKLOG_RAW))
-    loads = read_table(spark, data_dir, BACKLOG_LOADS)
+    loads = table_path(data_dir, BACKLOG_LOADS)
     loading.merge_loads(whole_loads, loads, warehouse).awaitTermination()
     return warehouse.read(FACT)
 

@@ -124,8 +124,8 @@ def read_written_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame
 
     These files are short and well formed, so Spark's own reader will do.
     """
-    reader = spark.read.schema(schema).options(header=True, escape='"', multiLine=True)
-    return reader.csv(literal_path(folder), lineSep="\n").fillna("")
+    reader = spark.read.schema(schema).options(escape='"', charToEscapeQuoteEscaping='"')
+    return reader.csv(literal_path(folder), header=True, multiLine=True, lineSep="\n").fillna("")
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

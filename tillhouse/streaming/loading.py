@@ -11,23 +11,24 @@ from tillhouse.jobs.backfill import load_groups
 from tillhouse.jobs.transform import apply_loads
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans import deliveries
+from tillhouse.sources.parquet import read_paths
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.streaming.runner import publish_stream
-from tillhouse.tables import CSV_LINES, FACT, TEXT_FIELDS, Table
+from tillhouse.tables import BACKLOG_LOADS, CSV_FILES, CSV_LINES, FACT, TEXT_FIELDS, Table
 
 RAW_LINES = Table("raw", "raw_lines", f"file_id bigint, line_no bigint, {TEXT_FIELDS}")
 LINE_QUARANTINE = Table("raw", "line_quarantine", f"{CSV_LINES.schema}, reason string")
 
 
 def ingest_lines(
-    lines: DataFrame, files: DataFrame, warehouse: Warehouse, *, interval: str | None = None
+    lines: DataFrame, files_path: str, warehouse: Warehouse, *, interval: str | None = None
 ) -> StreamingQuery:
     """Append a stream of CSV records to `RAW_LINES`, each read under its file's header.
 
-    A record that cannot be placed goes to `LINE_QUARANTINE` instead of failing its file.
+    A record that cannot be placed goes to `LINE_QUARANTINE` instead of failing its file. The
+    table of files at `files_path` is read anew for each increment; list a file before its lines.
     """
     warehouse.create(RAW_LINES, LINE_QUARANTINE)
-    layouts = deliveries.layouts(files)
     reason = first_that_holds(
         {
             "unlisted_file": F.col("header_cnt").isNull(),
@@ -38,6 +39,7 @@ def ingest_lines(
     )
 
     def append(draft: Draft, increment: DataFrame) -> None:
+        layouts = deliveries.layouts(read_paths(draft.spark, [files_path], CSV_FILES.schema))
         records = join_lookup(deliveries.records(increment), layouts, ["file_id"], "left")
         accepted, refused = records.where(reason.isNull()), records.where(reason.isNotNull())
         draft.append(RAW_LINES, deliveries.raw_rows(accepted, ["file_id", "line_no"]))
@@ -47,17 +49,18 @@ def ingest_lines(
 
 
 def merge_loads(
-    raw: DataFrame, loads: DataFrame, warehouse: Warehouse, *, interval: str | None = None
+    raw: DataFrame, loads_path: str, warehouse: Warehouse, *, interval: str | None = None
 ) -> StreamingQuery:
     """Clean, check, merge and log loads as they arrive. A failing load does not stop the stream.
 
     Every increment of `raw` must bring whole loads, in order of arrival: move a load's files into
-    the followed folder in one step, and do not limit the size of increments. Rows of loads that
-    `loads` does not list are ignored.
+    the followed folder in one step, and do not limit the size of increments. The table of loads
+    at `loads_path` is read anew for each increment, and rows of loads it lacks are ignored.
     """
     warehouse.create(FACT)
 
     def merge(draft: Draft, increment: DataFrame) -> None:
+        loads = read_paths(draft.spark, [loads_path], BACKLOG_LOADS.schema)
         arrived = loads.join(increment.select("load_id").distinct(), "load_id", "left_semi")
         for group, _ in load_groups(arrived):
             apply_loads(draft, group, increment)
