@@ -160,7 +160,7 @@ def _deliveries(rng: random.Random) -> tuple[list[dict], list[dict]]:
         return [line + rng.choice(["", "\r"]) for line in rng.sample(lines, len(lines))]
 
     reordered = record(["Till\nnote", *invoice.HEADERS[::-1], "Total", ""])
-    plain = record([*sale().values()])
+    plain = ",".join(sale().values())
     deliveries = [
         (HEADER, body(80)),
         (f"\ufeff{HEADER}\r", body(40)),

@@ -13,6 +13,7 @@ from tests.support import (
     by_key,
     dicts,
     final_plan,
+    frame,
     logged,
     numbered,
     put,
@@ -23,12 +24,12 @@ from tests.support import (
 from tillhouse.jobs import layouts, summary
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.merge import restore_fact
-from tillhouse.jobs.transform import LOAD_QUARANTINE, transform_load
+from tillhouse.jobs.transform import LOAD_QUARANTINE, apply_loads, transform_load
 from tillhouse.plans.checks import fact_gate
 from tillhouse.plans.merging import merge_invoices
 from tillhouse.plans.revenue import daily_summary
 from tillhouse.sources.warehouse import split_value
-from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, FACT, RAW
+from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, FACT, RAW, Load
 
 
 @pytest.fixture
@@ -129,6 +130,15 @@ def test_restoring_keeps_an_old_load_that_was_applied_after_a_newer_one(warehous
     assert (fact.keys(), fact["a"]["city"], fact["b"]["gender"]) == ({"a", "b"}, "first", "late")
 
 
+def test_merges_that_share_a_release_can_be_undone_one_by_one(spark, warehouse):
+    with warehouse.draft() as draft:
+        for day in (1, 2, 3):
+            raw = frame(spark, BACKLOG_RAW, numbered([sale(f"day {day}")], load_id=day))
+            apply_loads(draft, [Load(day, "made up", datetime(2025, 1, day))], raw)
+    restore_fact(warehouse, datetime(2025, 1, 2))
+    assert by_key(warehouse.read(FACT)).keys() == {"day 1", "day 2"}
+
+
 def test_restoring_to_a_moment_between_merges_writes_no_data(warehouse):
     load(warehouse, 1, sale("a"))
     first = warehouse.current().folders(FACT)

@@ -7,8 +7,10 @@ from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests import awkward_data
+from tests.support import assert_same_table, run_sql, sale
 from tillhouse.queries import Query, catalog
+from tillhouse.tables import RAW
 
 
 def statement_of(query: Query) -> str | None:
@@ -39,6 +41,16 @@ def test_on_awkward_tables_without_broadcasts(spark, query, awkward_dir):
     check(spark, query, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["build_staging", "transform_load_fact", "first_load_report", "restart_stopped_load"]
+)
+def test_on_a_batch_that_fails(spark, name, tmp_path):
+    content = awkward_data.tables(seed=2)
+    # A made-up impossible time, on a row that later ones supersede.
+    content[RAW].append({"raw_id": 0, **sale("HOT", time="25:00")})
+    check(spark, catalog()[name], awkward_data.write(tmp_path, content))
+
+
 @each_query
 def test_on_empty_tables(spark, query, empty_dir):
     check(spark, query, empty_dir)

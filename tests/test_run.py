@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import datetime
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -175,4 +176,5 @@ def test_the_command_line_resumes_a_stream_without_repeating_loads(command, awkw
 def test_every_query_is_listed_with_its_purpose(command):
     lines = command("queries").splitlines()
     assert [line.split()[0] for line in lines] == [*catalog()]
-    assert all(line.endswith(".") for line in lines)
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert all("| `{}` | {} |".format(*line.split(maxsplit=1)) in guide for line in lines)

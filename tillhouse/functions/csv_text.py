@@ -53,5 +53,7 @@ def split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"|"("?)', "$1")
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    enclosed = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    closed_early = F.regexp_replace(field, r'\A"|"("?)', "$1")
+    unquoted = F.when(field.endswith('"'), enclosed).otherwise(closed_early)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

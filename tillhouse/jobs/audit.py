@@ -79,7 +79,7 @@ def failure_logged(warehouse: Warehouse, step: str, loads: Sequence[Load]) -> It
     """If the block raises, publish a FAIL row for each load and let the error pass on."""
     try:
         yield
-    except Exception as error:
+    except (Exception, KeyboardInterrupt) as error:
         message = f"{type(error).__name__}: {error}"
         events = [failure_event(new_run_id(), step, load.arrived_at, message) for load in loads]
         try:

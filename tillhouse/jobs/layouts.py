@@ -24,6 +24,9 @@ MONTH_CHANGES = Table(
     "etl", "month_changes", "sale_month date, inserted_cnt bigint, updated_cnt bigint"
 )
 
+# Every month is spread over this many partitions, and rebalancing splits large ones further.
+_SALTS_PER_MONTH = 4
+
 _LAYOUT_NOTE = f"{FACT}.layout"
 
 
@@ -65,9 +68,9 @@ class Monthly(Plain):
         draft.point(FACT, [*kept, *self._write(draft, merged)])
 
     def _write(self, draft: Draft, fact: DataFrame) -> list[str]:
-        months = fact.withColumn("sale_month", self._folder_name("date"))
-        # Unlike a repartition by month, rebalancing splits a large month over many tasks.
-        balanced = months.hint("rebalance", "sale_month")
+        salt = F.pmod(F.xxhash64("invoice_id"), F.lit(_SALTS_PER_MONTH))
+        months = fact.withColumns({"sale_month": self._folder_name("date"), "salt": salt})
+        balanced = months.hint("rebalance", "sale_month", "salt").drop("salt")
         return [*draft.warehouse.write_split(FACT, balanced, "sale_month").values()]
 
     @staticmethod

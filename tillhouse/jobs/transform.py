@@ -5,13 +5,13 @@ Staging, the fact table and the step's log rows are published together, or not a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse import invoice
@@ -110,20 +110,19 @@ def apply_loads(
 
     However many loads there are, `raw` is cleaned in one pass and the fact table is merged once.
     A load that fails a check is logged and skipped. With `quarantine`, only its faulty invoices
-    are left out, and their rows go to `LOAD_QUARANTINE`.
+    are left out, and their rows go to `LOAD_QUARANTINE`. Only a few figures per load leave Spark.
     """
     draft.create(STAGING, FACT)
     listed = raw.where(F.col("load_id").isin([load.load_id for load in loads]))
     candidates = _stage(draft, listed, quarantine)
-    judged = cleaning.judge_batches(candidates, ["load_id"])
-    verdicts = {row.load_id: (row.verdict, row.staging_cnt) for row in judged.collect()}
-    results = {load: verdicts.get(load.load_id, (cleaning.NO_VALID_ROWS, 0)) for load in loads}
-    passing = [load for load in loads if results[load][0] == cleaning.PASS]
+    judged = {row.load_id: row for row in cleaning.judge_batches(candidates, ["load_id"]).collect()}
+    passing = [load for load in loads if _outcome(load, judged).verdict == cleaning.PASS]
 
     totals: dict[Load, FactTotals] = {}
     if passing:
         folders = draft.folders(STAGED_LOADS)
         if len(loads) == 1 and not quarantine:
+            # The candidates of a single passing load are its staging table; no copy is needed.
             draft.point(STAGING, folders)
             batches = [StagedBatch(folders, loads[0].arrived_at)]
         else:
@@ -132,11 +131,17 @@ def apply_loads(
             batches = [StagedBatch(folders, load.arrived_at, load.load_id) for load in passing]
         totals = dict(zip(passing, _merge_and_gate(draft, batches), strict=True))
 
-    outcomes = [LoadOutcome(load, *results[load], totals.get(load)) for load in loads]
+    outcomes = [_outcome(load, judged, totals.get(load)) for load in loads]
     audit.record(draft, [event for outcome in outcomes for event in outcome.events()])
     return outcomes
 
 
+def _outcome(load: Load, judged: Mapping[int, Row], after: FactTotals | None = None) -> LoadOutcome:
+    if (row := judged.get(load.load_id)) is None:
+        return LoadOutcome(load, cleaning.NO_VALID_ROWS, 0, after)
+    return LoadOutcome(load, row.verdict, row.staging_cnt, after)
+
+
 def _stage(draft: Draft, raw: DataFrame, quarantine: bool) -> DataFrame:
     if not quarantine:
         return draft.replace(STAGED_LOADS, cleaning.staging_candidates(raw, ["load_id"]))
@@ -149,7 +154,10 @@ def _stage(draft: Draft, raw: DataFrame, quarantine: bool) -> DataFrame:
 
 
 def _merge_and_gate(draft: Draft, batches: Sequence[StagedBatch]) -> list[FactTotals]:
-    """Merge, check the written table's key, and give the table's totals after each batch."""
+    """Merge, check the written table's key, and give the table's totals after each batch.
+
+    The last totals are measured. The earlier ones follow from what each later batch added.
+    """
     before = draft.read(FACT)
     merge_batches(draft, batches)
     written = checks.fact_gate(layout_of(draft).read(draft)).first()

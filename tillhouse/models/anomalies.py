@@ -54,13 +54,14 @@ def _traits() -> dict[str, tuple[Column, Column]]:
     """Each trait's context and value."""
     anywhere, line = F.lit(""), F.col("product_line")
     gaps = {**amount_gaps(), "income_gap": F.col("gross_income") - F.col("tax_5_percent")}
-    labels = ("city", "product_line", "customer_type", "gender", "gross_margin_percentage")
+    labels = ("city", "product_line", "customer_type", "gender")
     return {
         "price_for_line": (line, log_band("unit_price", 0.25)),
         "quantity_for_line": (line, log_band("quantity", 0.5)),
         "rating_for_line": (line, F.floor("rating")),
         "payment_for_total": (log_band("total", 1), F.col("payment")),
         "branch_for_city": (F.col("city"), F.col("branch")),
+        "margin": (anywhere, F.floor(F.col("gross_margin_percentage") * 1000)),
         "weekday": (anywhere, F.weekday("date")),
         "hour": (anywhere, sale_hour()),
         **{name: (anywhere, F.col(name)) for name in labels},

@@ -35,7 +35,7 @@ def accumulate_before(
     by: Sequence[str],
     position: Column,
     name: str,
-    block_bits: Sequence[int] = (20,),
+    block_bits: Sequence[int] = (16,),
 ) -> DataFrame:
     """Add the column `name`: `value` accumulated over the group's rows at lower positions.
 

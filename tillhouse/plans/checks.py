@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tillhouse.functions.parsing import empty_to_null
 from tillhouse.functions.text import content_digest, significant_length
 from tillhouse.operators.constraints import check_key, count_violations
 from tillhouse.operators.dedup import keep_last
-from tillhouse.operators.reshape import stack
+from tillhouse.operators.reshape import labelled_union, melt, stack
 from tillhouse.plans import cleaning
 from tillhouse.plans.merging import merge_invoices
 
@@ -23,7 +22,7 @@ from tillhouse.plans.merging import merge_invoices
 def constraint_violations(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Per layer of typed rows and staging constraint, the rows checked and those that break it."""
     counts = {name: count_violations(rows, invoice.constraints()) for name, rows in layers.items()}
-    return _labelled_union("layer", counts)
+    return labelled_union("layer", counts)
 
 
 def key_checks(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def key_checks(raw: DataFrame, staging: DataFrame, fact: DataFrame) -> DataFrame
         "sales_fact.invoice_id": check_key(fact, F.col("invoice_id")),
         "sales_raw.invoice_id_text": check_key(raw, empty_to_null(F.col("invoice_id_text"))),
     }
-    return _labelled_union("key_name", checked)
+    return labelled_union("key_name", checked)
 
 
 def fact_gate(fact: DataFrame) -> DataFrame:
@@ -88,14 +87,16 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
 def cast_errors(raw: DataFrame) -> DataFrame:
     """Every impossible value on a backlog row with an id. Each one fails its load."""
     rows = cleaning.with_typed_columns(raw.where(invoice.has_id()))
-    entries = {
-        field.name: {
-            "value_text": F.when(cleaning.is_impossible(field), F.col(field.raw_name)),
-            "problem": F.lit(field.conversion.problem),
-        }
+    values = {
+        field.name: F.when(cleaning.is_impossible(field), F.col(field.raw_name))
         for field in invoice.SHAPED_FIELDS
     }
-    return stack(rows, ["load_id", "raw_id"], "column_name", entries).dropna(subset="value_text")
+    problems = [
+        F.when(F.col("column_name") == field.name, field.conversion.problem)
+        for field in invoice.SHAPED_FIELDS
+    ]
+    errors = melt(rows, ["load_id", "raw_id"], "column_name", "value_text", values)
+    return errors.withColumn("problem", F.coalesce(*problems))
 
 
 def over_wide_text(raw: DataFrame) -> DataFrame:
@@ -112,8 +113,3 @@ def over_wide_text(raw: DataFrame) -> DataFrame:
     kept = last.where(F.col("is_valid") & is_wide)
     lengths = stack(kept, ["load_id", "raw_id"], "column_name", entries)
     return lengths.where(F.col("text_length") > F.col("max_length"))
-
-
-def _labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()]
-    return reduce(DataFrame.unionByName, labelled)

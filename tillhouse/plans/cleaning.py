@@ -91,8 +91,9 @@ def staging_candidates(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     value fails its batch even on a superseded row, so such a row outranks the invoice's last
     one. That carries the evidence through the same scan and shuffle as the data.
     """
-    last = keep_last(_typed_with_id(raw, by), ["invoice_id", *by], ["has_impossible", "raw_id"])
-    return _fit(last.where(F.col("is_valid") | F.col("has_impossible")), by, _faults())
+    judged = _judged_rows(raw, by, _faults())
+    last = keep_last(judged, ["invoice_id", *by], ["has_impossible", "raw_id"])
+    return _fit(last.where(F.col("is_valid") | F.col("has_impossible")), by)
 
 
 def lenient_candidates(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -100,10 +101,9 @@ def lenient_candidates(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Only the last row of an invoice is judged, valid or not.
     """
-    last = keep_last(_typed_with_id(raw, by), ["invoice_id", *by], ["raw_id"])
-    faults = _faults() | {"too_wide": is_unfit()}
-    judged = last.where(F.col("is_valid") | faults["impossible_value"] | faults["too_wide"])
-    return _fit(judged, by, faults)
+    judged = _judged_rows(raw, by, _faults() | {"too_wide": is_unfit()})
+    last = keep_last(judged, ["invoice_id", *by], ["raw_id"])
+    return _fit(last.where(F.col("is_valid") | F.col("fault").isNotNull()), by)
 
 
 def judge_batches(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -141,24 +141,25 @@ def _is_too_wide() -> Column:
     )
 
 
-def _typed_with_id(raw: DataFrame, by: Sequence[str]) -> DataFrame:
-    typed = with_typed_columns(raw.where(invoice.has_id()))
-    return typed.select(*by, "raw_id", *invoice.COLUMNS, "is_valid", "has_impossible")
-
-
 def _faults() -> dict[str, Column]:
+    breaks_constraint = any_holds(~rule for rule in invoice.constraints().values())
     return {
         "impossible_value": F.col("has_impossible"),
         "too_wide": _is_too_wide(),
-        "broken_constraint": any_holds(~rule for rule in invoice.constraints().values()),
+        "broken_constraint": F.col("is_valid") & breaks_constraint,
     }
 
 
-def _fit(rows: DataFrame, by: Sequence[str], faults: dict[str, Column]) -> DataFrame:
-    stored = [
-        fit_width(F.col(field.name), field.width, field.padded).alias(field.name)
-        if field.width
-        else field.name
-        for field in invoice.FIELDS
-    ]
-    return rows.select(*by, "raw_id", *stored, first_that_holds(faults).alias("fault"))
+def _judged_rows(raw: DataFrame, by: Sequence[str], faults: dict[str, Column]) -> DataFrame:
+    """Rows are judged before the shuffle, so columns that only serve the verdict stay out of it."""
+    fault = first_that_holds(faults).alias("fault")
+    typed = with_typed_columns(raw.where(invoice.has_id()))
+    return typed.select(*by, "raw_id", *invoice.COLUMNS, "is_valid", "has_impossible", fault)
+
+
+def _fit(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    fitted = {
+        field.name: fit_width(F.col(field.name), field.width, field.padded)
+        for field in invoice.SIZED_FIELDS
+    }
+    return rows.withColumns(fitted).select(*by, "raw_id", *invoice.COLUMNS, "fault")

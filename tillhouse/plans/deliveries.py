@@ -68,7 +68,7 @@ def raw_rows(positioned: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     return positioned.withColumn("fields", split_fields(F.col("line_text"))).select(
         *keep,
         *[
-            missing_to_empty(F.try_element_at("fields", position)).alias(name)
+            missing_to_empty(F.get("fields", F.col(position) - 1)).alias(name)
             for name, position in zip(invoice.RAW_COLUMNS, POSITION_COLUMNS, strict=True)
         ],
     )

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.amounts import money
+from tillhouse.functions.amounts import count_sum, money
 from tillhouse.functions.logic import any_holds
 from tillhouse.functions.moments import epoch_micros
 from tillhouse.functions.text import fold_id, fold_label
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.quantiles import histogram_median
-from tillhouse.operators.reshape import melt, stack
+from tillhouse.operators.reshape import labelled_union, melt
 from tillhouse.sources.scratch import materialize
 
 TAX_RATE = Decimal("0.05")
@@ -28,36 +28,26 @@ SALE_COLUMNS = ("city", "branch", "date", "time", "product_line", "quantity", "t
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: nulls, exact distinct values, the range of numbers and the longest text."""
-    number = T.DecimalType(18, 6)
-    aggregates, entries = [F.count("*").alias("row_cnt")], {}
-    for column in rows.schema:
-        value = F.col(column.name)
-        numeric = value if isinstance(column.dataType, T.NumericType) else F.lit(None).cast(number)
-        text = value if isinstance(column.dataType, T.StringType) else F.lit(None).cast("string")
-        figures = {
-            "null_cnt": F.count_if(value.isNull()),
-            "min_number": F.min(numeric).cast(number),
-            "max_number": F.max(numeric).cast(number),
-            "max_length": F.max(F.length(text)),
-        }
-        aggregates += [figure.alias(f"{column.name}_{name}") for name, figure in figures.items()]
-        entries[column.name] = {name: F.col(f"{column.name}_{name}") for name in figures}
-
-    as_text = {name: F.col(name).cast("string") for name in rows.columns}
-    distinct = melt(rows, [], "column_name", "value", as_text).distinct().groupBy("column_name")
-    return (
-        stack(rows.agg(*aggregates), ["row_cnt"], "column_name", entries)
-        .join(distinct.count(), "column_name", "left")
-        .select(
-            "column_name",
-            "row_cnt",
-            "null_cnt",
-            F.zeroifnull("count").alias("distinct_cnt"),
-            "min_number",
-            "max_number",
-            "max_length",
-        )
+    """Per column: nulls, exact distinct values, the range of numbers and the longest text.
+
+    Each column is read and counted on its own, which on columnar files adds up to one scan.
+    """
+    profiles = {column.name: _profile(rows, column) for column in rows.schema}
+    return labelled_union("column_name", profiles)
+
+
+def _profile(rows: DataFrame, column: T.StructField) -> DataFrame:
+    value = F.col("value")
+    number = value if isinstance(column.dataType, T.NumericType) else F.lit(None).cast("int")
+    text = value if isinstance(column.dataType, T.StringType) else F.lit(None).cast("string")
+    counts = rows.groupBy(F.col(column.name).alias("value")).count()
+    return counts.agg(
+        count_sum("count").alias("row_cnt"),
+        count_sum(F.when(value.isNull(), F.col("count"))).alias("null_cnt"),
+        F.count(value).alias("distinct_cnt"),
+        F.min(number).cast("decimal(18,6)").alias("min_number"),
+        F.max(number).cast("decimal(18,6)").alias("max_number"),
+        F.max(F.length(text)).alias("max_length"),
     )
 
 

@@ -196,6 +196,7 @@ def flooding_ids(raw: DataFrame, one_in: int = 1000) -> DataFrame:
         raw.where(invoice.has_id())
         .groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Unlike a global aggregate, this gives no row to estimate from if there are no ids.
         .groupBy(F.lit("all"))
         .agg(united.alias("sketch"), F.sum("rows").alias("keyed_cnt"))
         .select(F.inline(top).alias("invoice_id", "row_estimate"), "keyed_cnt")

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +25,7 @@ class Files:
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
 
-    def _locate(self, path: str):
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
@@ -42,17 +44,23 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
 
-    def remove(self, folder: str) -> None:
-        """Delete a folder that this run made."""
-        system, location = self._locate(folder)
-        system.delete(location, True)
+    def make_temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """Create a folder under a fresh name. Returns its path and a function that removes it.
 
-    def remove_on_exit(self, folder: str) -> None:
-        """Like `remove`, once the application ends."""
-        system, location = self._locate(folder)
+        If that function is never called, the folder is removed when the application ends.
+        """
+        path = f"{parent.rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
+        system, location = self._locate(path)
+        system.mkdirs(location)
         system.deleteOnExit(location)
 
-    def _matches(self, folder: str, pattern: str):
+        def remove() -> None:
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+        return path, remove
+
+    def _matches(self, folder: str, pattern: str) -> Sequence[JavaObject]:
         system, location = self._locate(f"{literal_path(folder)}/{pattern}")
         return system.globStatus(location) or []
 

@@ -1,12 +1,8 @@
-"""Working folders on shared storage, where results outlive the executors that computed them.
-
-Every folder gets a fresh random name, and only folders named here are ever removed.
-"""
+"""Working folders on shared storage, where results outlive the executors that computed them."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -19,44 +15,41 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below `spark.checkpoint.dir`. It is removed when the application ends."""
-    folder = _new_path(spark, label)
-    files = Files(spark)
-    files.make_folder(folder)
-    files.remove_on_exit(folder)
+    """An unused path below `spark.checkpoint.dir`.
+
+    What is written there stays until the enclosing `temporary_results` block ends or, outside of
+    one, until the application does.
+    """
+    folder, remove = Files(spark).make_temporary_folder(_shared_folder(spark))
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(remove)
     return f"{folder}/{label}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into shared storage, and read them from there.
+    """Compute the rows once, into a scratch folder, and read them from there.
 
     This cuts lineage as `checkpoint()` does, but later reads can prune columns and skip data.
-    The rows stay until the enclosing `temporary_results` ends, or else the application.
     """
-    spark, cleanup = rows.sparkSession, _cleanup.get()
-    if cleanup is None:
-        folder = scratch_folder(spark, "step")
-    else:
-        folder = _new_path(spark, "step")
-        cleanup.callback(Files(spark).remove, folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 @contextmanager
 def temporary_results() -> Iterator[None]:
-    """Remove what `materialize` writes during the block, once the block has stored its outcome."""
+    """Remove the scratch folders made during the block. The block must store its own outcome."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
 
 
-def _new_path(spark: SparkSession, label: str) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tillhouse-{label}-{uuid.uuid4().hex}"
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()

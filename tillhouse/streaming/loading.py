@@ -41,9 +41,16 @@ def ingest_lines(
     def append(draft: Draft, increment: DataFrame) -> None:
         layouts = deliveries.layouts(read_paths(draft.spark, [files_path], CSV_FILES.schema))
         records = join_lookup(deliveries.records(increment), layouts, ["file_id"], "left")
-        accepted, refused = records.where(reason.isNull()), records.where(reason.isNotNull())
-        draft.append(RAW_LINES, deliveries.raw_rows(accepted, ["file_id", "line_no"]))
-        draft.append(LINE_QUARANTINE, refused.select(*increment.columns, reason.alias("reason")))
+        # One scan and one write serve both tables; each reads its own columns of its own folder.
+        accepted = F.col("reason").isNull()
+        target = F.when(accepted, RAW_LINES.name).otherwise(LINE_QUARANTINE.name).alias("table")
+        refused_text = F.when(~accepted, F.col("line_text")).alias("line_text")
+        kept = [target, "file_id", "line_no", refused_text, "reason"]
+        rows = deliveries.raw_rows(records.withColumn("reason", reason), kept)
+        folders = warehouse.write_split(RAW_LINES, rows, "table")
+        for table in (RAW_LINES, LINE_QUARANTINE):
+            if table.name in folders:
+                draft.extend(table, [folders[table.name]])
 
     return publish_stream(lines, warehouse, "ingest_lines", append, interval=interval)
 
