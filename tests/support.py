@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -68,6 +69,11 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_no_cross_join(rows: DataFrame) -> None:
+    """Every join of the plan matches on keys."""
+    assert not re.search("NestedLoop|Cartesian", final_plan(rows))
+
+
 def arrow_table(table: Table, rows: Sequence[Mapping]) -> pa.Table:
     """The rows under the table's schema. Columns that a row lacks are null."""
     connection = duckdb.connect()

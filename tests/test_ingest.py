@@ -22,7 +22,7 @@ from tests.support import (
 from tillhouse import invoice
 from tillhouse.errors import Rejected
 from tillhouse.functions.text import MISSING_MARKERS
-from tillhouse.jobs.export import export_csv
+from tillhouse.jobs.exchange import export_csv
 from tillhouse.jobs.ingest import check_files, ingest_file, ingest_files, new_loads
 from tillhouse.jobs.transform import rebuild_staging
 from tillhouse.sources import csv_files

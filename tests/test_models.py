@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, dicts, frame, stored_rows
+from tests.support import assert_no_cross_join, by_key, dicts, frame, stored_rows
 from tillhouse.models.anomalies import score_invoices
 from tillhouse.models.forecast import forecast_revenue
 from tillhouse.models.imputation import impute_product_lines, impute_ratings
@@ -214,7 +214,9 @@ MODEL_QUERIES = [
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("query", MODEL_QUERIES)
 def test_awkward_tables_give_finite_answers(spark, awkward_dir, query):
-    rows = query(spark, awkward_dir).toPandas()
+    result = query(spark, awkward_dir)
+    assert_no_cross_join(result)
+    rows = result.toPandas()
     assert len(rows) and rows.iloc[:, -1].notna().all()
     assert np.isfinite(rows.select_dtypes("float")).all(axis=None)
 

@@ -8,7 +8,7 @@ from importlib.util import find_spec
 import pytest
 
 from tests import awkward_data
-from tests.support import assert_same_table, run_sql, sale
+from tests.support import assert_no_cross_join, assert_same_table, run_sql, sale
 from tillhouse.queries import Query, catalog
 from tillhouse.tables import RAW
 
@@ -27,7 +27,9 @@ each_query = pytest.mark.parametrize(
 
 
 def check(spark, query: Query, data_dir: str) -> None:
-    assert_same_table(query(spark, data_dir), run_sql(data_dir, statement_of(query)))
+    result = query(spark, data_dir)
+    assert_no_cross_join(result)
+    assert_same_table(result, run_sql(data_dir, statement_of(query)))
 
 
 @each_query

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse import queries, tables
 from tillhouse.errors import MissingTable, Rejected
-from tillhouse.jobs import export, ingest, layouts, merge, run, screening, summary, transform
+from tillhouse.jobs import exchange, ingest, layouts, merge, run, screening, summary, transform
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.retry import DEFAULT_RETRY, RetryPolicy
 from tillhouse.session import build_session
@@ -141,19 +141,23 @@ def _summarize(options: Options) -> None:
 
 def _export_csv(options: Options) -> None:
     """Write the fact table to a new folder, in the delivery format."""
-    export.export_csv(_warehouse(options).read(tables.FACT), options.folder)
+    exchange.export_csv(_warehouse(options).read(tables.FACT), options.folder)
 
 
 def _export_database(options: Options) -> None:
     """Copy the fact table to a database, or merge the staging table into the one there."""
-    warehouse = _warehouse(options)
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
-    database = Database(warehouse.spark, options.url, properties, options.connections)
+    warehouse, database = _warehouse(options), _database(options)
     if options.merge:
         staging = warehouse.read(tables.STAGING)
-        export.merge_into_database(staging, database, options.table, options.at)
+        exchange.merge_into_database(staging, database, options.table, options.at)
     else:
-        export.copy_to_database(warehouse.read(tables.FACT), database, options.table)
+        exchange.copy_to_database(warehouse.read(tables.FACT), database, options.table)
+
+
+def _import_database(options: Options) -> None:
+    """Start a new warehouse from a fact table in a database."""
+    warehouse, database = _warehouse(options), _database(options)
+    exchange.import_from_database(warehouse, database, options.table, options.split_column)
 
 
 def _tidy(options: Options) -> None:
@@ -227,11 +231,12 @@ def _parser() -> argparse.ArgumentParser:
     add("export-csv", _export_csv).add_argument("folder")
 
     sub = add("export-database", _export_database, timed=True)
-    sub.add_argument("url", help="JDBC URL")
-    sub.add_argument("table")
+    _add_database_arguments(sub)
     sub.add_argument("--merge", action="store_true", help="send only the staged batch")
-    sub.add_argument("--properties", type=Path, help="JSON file with the user and password")
-    sub.add_argument("--connections", type=int, default=8)
+
+    sub = add("import-database", _import_database)
+    _add_database_arguments(sub)
+    sub.add_argument("--split-column", default="date", help="column whose ranges are read apart")
 
     add("tidy", _tidy).add_argument("--keep", type=int, default=100, metavar="RELEASES")
 
@@ -245,6 +250,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_database_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("url", help="JDBC URL")
+    parser.add_argument("table")
+    parser.add_argument("--properties", type=Path, help="JSON file with the user and password")
+    parser.add_argument("--connections", type=int, default=Database.connections)
+
+
 def _moment(text: str) -> datetime:
     value = datetime.fromisoformat(text)
     return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
@@ -258,5 +270,10 @@ def _warehouse(options: Options) -> Warehouse:
     return Warehouse(_spark(options), options.warehouse)
 
 
+def _database(options: Options) -> Database:
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    return Database(_spark(options), options.url, properties, options.connections)
+
+
 def _retry(options: Options) -> RetryPolicy:
     return RetryPolicy(options.retries, options.retry_delay)

@@ -76,11 +76,11 @@ def impute_product_lines(fact: DataFrame, train_before: date) -> DataFrame:
     bands = {
         "narrow": F.concat(log_band(price, 0.15), F.lit("/"), quantity_band),
         "wide": log_band(price, 0.3).cast("string"),
-        "any": F.lit("any"),
     }
+    everywhere = F.lit("everywhere")
     training, others = split_for_training(fact.withColumns(bands), "product_line", train_before)
     commonest = materialize(
-        training.select(F.explode(F.array(*bands)).alias("band"), "product_line")
+        training.select(F.explode(F.array(*bands, everywhere)).alias("band"), "product_line")
         .dropna()
         .groupBy("band", "product_line")
         .count()
@@ -89,10 +89,11 @@ def impute_product_lines(fact: DataFrame, train_before: date) -> DataFrame:
             F.min_by("product_line", F.struct(-F.col("count"), "product_line")).alias("line"),
             F.sum("count").alias("size"),
         )
-        .where((F.col("size") >= MIN_BAND_INVOICES) | (F.col("band") == bands["any"]))
+        .where((F.col("size") >= MIN_BAND_INVOICES) | (F.col("band") == everywhere))
         .drop("size")
     )
     for name in bands:
         others = join_lookup(others, commonest.toDF(name, f"{name}_line"), [name], "left")
-    predicted = F.coalesce(*[f"{name}_line" for name in bands])
+    overall = commonest.where(F.col("band") == everywhere).select("line").scalar()
+    predicted = F.coalesce(*[f"{name}_line" for name in bands], overall)
     return others.select("invoice_id", "product_line", predicted.alias("predicted_line"))
