@@ -63,19 +63,18 @@ def test_a_stopped_run_resumes_at_the_step_that_failed(warehouse, loads):
     assert logged(warehouse)["INGEST/SUCCESS"] == 2
 
 
-def test_an_ingest_that_breaks_down_between_two_files_queues_neither_twice(
-    warehouse, loads, monkeypatch
-):
+def test_an_ingest_that_breaks_down_is_retried_and_queues_files_once(warehouse, loads, monkeypatch):
     publish, calls = Warehouse._publish, count()
 
-    def fail_on_the_second_file(self, draft):
-        (stop if next(calls) == 1 else partial(publish, self))(draft)
+    def fail_at_first(self, draft):
+        (stop if next(calls) == 0 else partial(publish, self))(draft)
 
     set_up(warehouse)
-    monkeypatch.setattr(Warehouse, "_publish", fail_on_the_second_file)
+    monkeypatch.setattr(Warehouse, "_publish", fail_at_first)
     reports = run_deliveries(warehouse, loads[::2], retry=RetryPolicy(delay_seconds=0))
     assert [run.layers for run in reports] == [(3, 2, 2, 22), (2, 2, 3, 27)]
     assert logged(warehouse)["INGEST/SUCCESS"] == logged(warehouse)["PIPELINE/SUCCESS"] == 2
+    assert logged(warehouse)["INGEST/FAIL"] == 2
 
 
 def test_deliveries_may_not_share_an_id(warehouse, loads):

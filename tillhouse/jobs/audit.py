@@ -88,3 +88,10 @@ def failure_logged(warehouse: Warehouse, step: str, loads: Sequence[Load]) -> It
         except Exception:
             logger.exception("The failure of %s could not be written to the audit log.", step)
         raise
+
+
+@contextmanager
+def audited_draft(warehouse: Warehouse, step: str, loads: Sequence[Load]) -> Iterator[Draft]:
+    """A draft that is either published or leaves the step's FAIL rows."""
+    with failure_logged(warehouse, step, loads), warehouse.draft() as draft:
+        yield draft

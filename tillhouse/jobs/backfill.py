@@ -44,7 +44,7 @@ def backfill(
     waiting, raw = start.read(BACKLOG_LOADS), start.read(BACKLOG_RAW)
     outcomes = []
     for loads, is_last in load_groups(waiting, loads_per_merge):
-        with audit.failure_logged(warehouse, audit.PIPELINE, loads), warehouse.draft() as draft:
+        with audit.audited_draft(warehouse, audit.PIPELINE, loads) as draft:
             outcomes += apply_loads(draft, loads, raw, quarantine=quarantine)
             if is_last:
                 draft.point(BACKLOG_LOADS, [])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import accumulate
 
@@ -18,19 +18,20 @@ from tillhouse.plans import deliveries
 from tillhouse.sources import csv_files
 from tillhouse.sources.parquet import local_rows
 from tillhouse.sources.scratch import temporary_results
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_LINES, LOG, RAW, Load, Table
+from tillhouse.sources.warehouse import Draft, Warehouse
+from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_LINES, RAW, Load
 
 _HIGHEST_ID_NOTE = "highest_load_id"
 
 
 @dataclass(frozen=True)
 class IngestOutcome:
-    """What ingest made of one delivery. `error` is None if it passed."""
+    """What ingest made of one delivery. If it passed, `error` is None and `folders` hold it."""
 
     load: Load
     error: str | None
     raw_cnt: int
+    folders: tuple[str, ...] = ()
     run_id: str = field(default_factory=audit.new_run_id)
 
     def events(self) -> list[audit.Event]:
@@ -60,36 +61,32 @@ def ingest_file(warehouse: Warehouse, path: str, at: datetime | None = None) ->
     return outcome
 
 
-def ingest_files(
-    warehouse: Warehouse, loads: Sequence[Load], *, queue: bool = False
-) -> list[IngestOutcome]:
+def ingest_files(warehouse: Warehouse, loads: Sequence[Load]) -> list[IngestOutcome]:
     """Ingest deliveries, whose `file_name` is their path, in order of arrival.
 
-    All files are read in the same Spark jobs, and then each gets a release of its own. A passing
-    one replaces the raw table and, with `queue`, also joins the backlog. A failing one only adds
-    its FAIL row to the log.
+    All files are read in the same Spark jobs, and then each is published on its own. A passing
+    one replaces the raw table; a failing one only adds its FAIL row to the log.
     """
-    loads = sorted(loads, key=lambda load: load.arrival)
-    with audit.failure_logged(warehouse, audit.INGEST, loads), temporary_results():
-        lines, parts = _read(warehouse.spark, loads)
-        outcomes = [_judge(load, parts.get(load)) for load in loads]
-        passing = {outcome.load: parts[outcome.load] for outcome in outcomes if not outcome.error}
-        raw = warehouse.write_split(RAW, _raw_rows(lines, passing), "load")
-        log = _write_per_load(warehouse, LOG, {each.load: each.events() for each in outcomes})
-        queued = {load: [load] for load in passing if queue}
-        entries = _write_per_load(warehouse, BACKLOG_LOADS, queued)
-
-    for load in loads:
-        key = str(load.load_id)
-        rows = [raw[key]] if key in raw else []
-        with warehouse.draft() as draft:
-            draft.extend(LOG, [log[key]])
-            draft.notes[_HIGHEST_ID_NOTE] = max(load.load_id, draft.notes.get(_HIGHEST_ID_NOTE, 0))
-            if load in passing:
-                draft.point(RAW, rows)
-            if load in queued:
-                draft.extend(BACKLOG_LOADS, [entries[key]])
-                draft.extend(BACKLOG_RAW, rows)
+    with audit.failure_logged(warehouse, audit.INGEST, loads):
+        outcomes = _write_raw(warehouse, loads)
+    for outcome in outcomes:
+        with audit.audited_draft(warehouse, audit.INGEST, [outcome.load]) as draft:
+            _enter(draft, [outcome])
+    return outcomes
+
+
+def queue_files(warehouse: Warehouse, loads: Sequence[Load]) -> list[IngestOutcome]:
+    """Ingest any number of deliveries in one release, and add the passing ones to the backlog.
+
+    The raw table and the log end up as `ingest_files` would leave them.
+    """
+    with audit.audited_draft(warehouse, audit.INGEST, loads) as draft:
+        outcomes = _write_raw(warehouse, loads)
+        _enter(draft, outcomes)
+        if passing := [outcome.load for outcome in outcomes if not outcome.error]:
+            entries = local_rows(warehouse.spark, passing, BACKLOG_LOADS.schema)
+            draft.append(BACKLOG_LOADS, entries.coalesce(1))
+            draft.extend(BACKLOG_RAW, [folder for each in outcomes for folder in each.folders])
     return outcomes
 
 
@@ -101,6 +98,29 @@ def check_files(spark: SparkSession, paths: Sequence[str]) -> list[IngestOutcome
     return [_judge(load, parts.get(load)) for load in loads]
 
 
+def _write_raw(warehouse: Warehouse, loads: Sequence[Load]) -> list[IngestOutcome]:
+    """Judge the deliveries, and write each passing one's raw rows to a folder of its own."""
+    with temporary_results():
+        lines, parts = _read(warehouse.spark, loads)
+        in_order = sorted(loads, key=lambda load: load.arrival)
+        outcomes = [_judge(load, parts.get(load)) for load in in_order]
+        filled = {outcome.load: parts[outcome.load] for outcome in outcomes if outcome.raw_cnt}
+        written = warehouse.write_split(RAW, _raw_rows(lines, filled), "load") if filled else {}
+    return [
+        replace(each, folders=(written[str(each.load.load_id)],)) if each.raw_cnt else each
+        for each in outcomes
+    ]
+
+
+def _enter(draft: Draft, outcomes: Sequence[IngestOutcome]) -> None:
+    """Log the outcomes, and let the last passing delivery be the raw table."""
+    audit.record(draft, [event for outcome in outcomes for event in outcome.events()])
+    ids = [outcome.load.load_id for outcome in outcomes]
+    draft.notes[_HIGHEST_ID_NOTE] = max([draft.notes.get(_HIGHEST_ID_NOTE, 0), *ids])
+    if passing := [outcome for outcome in outcomes if not outcome.error]:
+        draft.point(RAW, passing[-1].folders)
+
+
 def _files_and_lines(spark: SparkSession, uris: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """CSV files as the `files` and `lines` of `plans.deliveries`. `files` also has their `uri`."""
     if uris:
@@ -156,13 +176,3 @@ def _raw_rows(lines: DataFrame, passing: Mapping[Load, Sequence[Row]]) -> DataFr
     positioned = join_lookup(lines, local_rows(lines.sparkSession, placed, schema), ["file_id"])
     raw_id = (F.col("rows_before") + F.col("line_no")).alias("raw_id")
     return deliveries.raw_rows(positioned, [F.col("load_id").alias("load"), "load_id", raw_id])
-
-
-def _write_per_load(
-    warehouse: Warehouse, table: Table, rows: Mapping[Load, Sequence[tuple]]
-) -> dict[str, str]:
-    keyed = [(load.load_id, *row) for load, own_rows in rows.items() for row in own_rows]
-    if not keyed:
-        return {}
-    frame = local_rows(warehouse.spark, keyed, f"load bigint, {table.schema}")
-    return warehouse.write_split(table, frame.coalesce(1), "load")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import Rejected
 from tillhouse.jobs.backfill import backfill, load_groups
-from tillhouse.jobs.ingest import IngestOutcome, ingest_files
+from tillhouse.jobs.ingest import IngestOutcome, queue_files
 from tillhouse.jobs.retry import DEFAULT_RETRY, RetryPolicy
 from tillhouse.jobs.transform import Gate, LoadOutcome, set_up
 from tillhouse.plans.revenue import layer_report
@@ -73,40 +73,28 @@ def run_deliveries(
 ) -> list[RunReport]:
     """Take delivered files into the fact table, with the result of running them one by one.
 
-    Ingest publishes each file and queues it; the transform step then merges the queue in one
+    The ingest step queues the files, and the transform step then merges the queue in a single
     rewrite of the fact table. A file that fails a check skips its later steps and does not hold
     up the others. A step that breaks down is retried. If the run stops all the same, calling it
     again resumes at that step: queued files are not read a second time.
     """
     set_up(warehouse)
-    layers = report(warehouse)
-    queued, ingests = retry.run(lambda: _ingest_unless_queued(warehouse, loads))
-    transforms = retry.run(lambda: backfill(warehouse, gates=gates))
-
-    ingested = {outcome.load: outcome for outcome in ingests}
-    transformed = {outcome.load: outcome for outcome in transforms}
-    raw_counts = queued | {each.load: each.raw_cnt for each in ingests if not each.error}
-    reports = []
-    for load in sorted({*ingested, *transformed}, key=lambda load: load.arrival):
-        layers = layers._replace(raw_cnt=raw_counts.get(load, layers.raw_cnt))
-        reports.append(_report_run(load, layers, ingested.get(load), transformed.get(load)))
-        layers = reports[-1].layers
-        logger.info("%s", reports[-1])
-    return reports
-
-
-def _ingest_unless_queued(
-    warehouse: Warehouse, loads: Sequence[Load]
-) -> tuple[dict[Load, int], list[IngestOutcome]]:
+    opening = report(warehouse)
     queued = _queued_sizes(warehouse.current())
     fresh = [load for load in loads if load not in queued]
     if len({load.load_id for load in (*queued, *fresh)}) < len(queued) + len(fresh):
         raise Rejected("different deliveries share a load id")
-    return queued, ingest_files(warehouse, fresh, queue=True) if fresh else []
+
+    ingests = retry.run(lambda: queue_files(warehouse, fresh)) if fresh else []
+    transforms = retry.run(lambda: backfill(warehouse, gates=gates))
+    reports = list(_report_runs(opening, queued, ingests, transforms))
+    for run in reports:
+        logger.info("%s", run)
+    return reports
 
 
 def _queued_sizes(release: Release) -> dict[Load, int]:
-    """The loads that an earlier attempt left in the backlog, with their numbers of raw rows."""
+    """The loads that an earlier run left in the backlog, with their numbers of raw rows."""
     if not release.folders(BACKLOG_LOADS):
         return {}
     loads = release.read(BACKLOG_LOADS)
@@ -115,13 +103,24 @@ def _queued_sizes(release: Release) -> dict[Load, int]:
     return {load: sizes.get(load.load_id, 0) for group, _ in load_groups(loads) for load in group}
 
 
-def _report_run(
-    load: Load, layers: Layers, ingest: IngestOutcome | None, transform: LoadOutcome | None
-) -> RunReport:
-    run_ids = tuple(step.run_id for step in (ingest, transform) if step)
-    if transform is None:
-        return RunReport(load, "ingest_failed", ingest.error, layers, run_ids)
-    if transform.error:
-        return RunReport(load, "transform_failed", transform.error, layers, run_ids)
-    after = Layers(layers.raw_cnt, transform.staging_cnt, *transform.totals)
-    return RunReport(load, "loaded", None, after, run_ids)
+def _report_runs(
+    layers: Layers,
+    queued: Mapping[Load, int],
+    ingests: Sequence[IngestOutcome],
+    transforms: Sequence[LoadOutcome],
+) -> Iterator[RunReport]:
+    """Follow the layers through the runs. A step that failed left them as they were."""
+    ingested = {outcome.load: outcome for outcome in ingests}
+    transformed = {outcome.load: outcome for outcome in transforms}
+    for load in sorted({*ingested, *transformed}, key=lambda load: load.arrival):
+        ingest, transform = ingested.get(load), transformed.get(load)
+        run_ids = tuple(step.run_id for step in (ingest, transform) if step)
+        raw_cnt = ingest.raw_cnt if ingest else queued[load]
+        if transform is None:
+            yield RunReport(load, "ingest_failed", ingest.error, layers, run_ids)
+        elif transform.error:
+            layers = layers._replace(raw_cnt=raw_cnt)
+            yield RunReport(load, "transform_failed", transform.error, layers, run_ids)
+        else:
+            layers = Layers(raw_cnt, transform.staging_cnt, *transform.totals)
+            yield RunReport(load, "loaded", None, layers, run_ids)

@@ -93,7 +93,7 @@ def transform_load(
     `Rejected` if the data is at fault.
     """
     load = Load(0, str(RAW), batch_time or utc_now())
-    with audit.failure_logged(warehouse, audit.PIPELINE, [load]), warehouse.draft() as draft:
+    with audit.audited_draft(warehouse, audit.PIPELINE, [load]) as draft:
         raw = draft.read(RAW).withColumn("load_id", F.lit(load.load_id).cast("bigint"))
         (outcome,) = apply_loads(draft, [load], raw)
         if outcome.error:

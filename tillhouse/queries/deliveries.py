@@ -19,8 +19,9 @@ from tillhouse.tables import BACKLOG_RAW, CSV_FILES, CSV_LINES, FACT, LOG, Load
 def ingest_csv_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that each acceptable file leaves when the deliveries are ingested in turn."""
     warehouse = scratch_warehouse(spark, data_dir)
-    ingest_files(warehouse, _unpack_archive(spark, data_dir), queue=True)
-    return warehouse.current().read_or_empty(BACKLOG_RAW).withColumnRenamed("load_id", "file_id")
+    outcomes = ingest_files(warehouse, _unpack_archive(spark, data_dir))
+    versions = [folder for outcome in outcomes for folder in outcome.folders]
+    return read_paths(spark, versions, BACKLOG_RAW.schema).withColumnRenamed("load_id", "file_id")
 
 
 def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ class Files:
     """File operations on whatever storage the session can reach."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark.sparkContext._jvm
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
@@ -78,7 +79,7 @@ class Files:
         system, location = self._locate(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

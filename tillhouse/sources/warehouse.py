@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,11 +115,16 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.qualify(str(root))
+        newest = self.files.find_last(self.root, "_releases/[0-9]*.json")
+        self._newest_seen = int(PurePosixPath(newest).stem) if newest else 0
 
     def current(self) -> Release:
         """The newest release; release 0, without tables, if nothing was published yet."""
-        path = self.files.find_last(self.root, "_releases/[0-9]*.json")
-        return self._load(path) if path else Release(self)
+        number = self._newest_seen
+        while self.files.exists(self._release_path(number + 1)):
+            number += 1
+        self._newest_seen = number
+        return self.release(number)
 
     def release(self, number: int) -> Release:
         """An earlier release."""
