@@ -151,7 +151,7 @@ def test_the_command_line_maintains_and_exports(spark, command, awkward_dir, tmp
     command("layout", root, "bucketed", "--buckets", 2)
     command("summarize", root)
     assert "no_valid_rows" in command("backfill", root, "--quarantine", status=1)
-    assert "dw/sales_fact" in command("tidy", root, "--keep", 1)
+    assert "dw/sales_fact" in command("unused", root, "--keep", 1)
 
     fact = by_key(Warehouse(spark, root).read(FACT))
     command("export-csv", root, tmp_path / "export")

@@ -52,14 +52,22 @@ def test_a_copy_of_a_warehouse_stands_alone(spark, tmp_path):
     assert files and all("/duplicate/" in file for file in files)
 
 
-def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
-    for invoice_id in "abc":
+def test_a_table_that_keeps_growing_keeps_its_rows_in_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.FOLDERS_PER_COMPACTION", 3)
+    folder_counts = []
+    for invoice_id in "abcdefghij":
         with warehouse.draft() as draft:
-            draft.append(FACT, frame(spark, FACT, invoices(invoice_id)))
-    appended = warehouse.current().folders(FACT)
-    warehouse.compact(FACT)
-    assert by_key(warehouse.read(FACT)).keys() == {*"abc"}
-    assert warehouse.unused_folders(kept_releases=1) == sorted(appended)
+            draft.accrue(FACT, warehouse.write(FACT, frame(spark, FACT, invoices(invoice_id))))
+        folder_counts.append(len(warehouse.current().folders(FACT)))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert by_key(warehouse.read(FACT)).keys() == {*"abcdefghij"}
+
+
+def test_only_folders_that_no_kept_release_needs_are_unused(warehouse):
+    put(warehouse, FACT, invoices("a"))
+    replaced = warehouse.current().folders(FACT)
+    layouts.change_layout(warehouse, layouts.Monthly())
+    assert warehouse.unused_folders(kept_releases=1) == replaced
     assert warehouse.unused_folders(kept_releases=2) == []
 
 

@@ -160,11 +160,9 @@ def _import_database(options: Options) -> None:
     exchange.import_from_database(warehouse, database, options.table, options.split_column)
 
 
-def _tidy(options: Options) -> None:
-    """Compact the audit log, and list the folders that recent releases no longer need."""
-    warehouse = _warehouse(options)
-    warehouse.compact(tables.LOG)
-    print(*warehouse.unused_folders(options.keep), sep="\n")
+def _unused(options: Options) -> None:
+    """List the folders that the newest releases no longer need. Nothing is deleted."""
+    print(*_warehouse(options).unused_folders(options.keep), sep="\n")
 
 
 def _query(options: Options) -> None:
@@ -238,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_database_arguments(sub)
     sub.add_argument("--split-column", default="date", help="column whose ranges are read apart")
 
-    add("tidy", _tidy).add_argument("--keep", type=int, default=100, metavar="RELEASES")
+    add("unused", _unused).add_argument("--keep", type=int, default=100, metavar="RELEASES")
 
     sub = add("query", _query, warehouse=False)
     sub.add_argument("name", choices=queries.catalog(), metavar="name")

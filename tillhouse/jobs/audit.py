@@ -71,7 +71,8 @@ def failure_event(run_id: str, step: str, at: datetime, message: str) -> Event:
 
 def record(draft: Draft, events: Iterable[Event]) -> None:
     """Append events to the log, creating it if absent."""
-    draft.append(LOG, local_rows(draft.spark, events, LOG.schema).coalesce(1))
+    rows = local_rows(draft.spark, events, LOG.schema).coalesce(1)
+    draft.accrue(LOG, draft.warehouse.write(LOG, rows))
 
 
 @contextmanager

@@ -22,10 +22,10 @@ _PADDING = " \t\r\n\u00a0"
 # Per shape, other spellings of it: a pattern and its replacement, applied in this order.
 RESPELLINGS = {
     parsing.DECIMAL_SHAPE: (
-        (r"\A[+$]", ""),
-        (r"\A(\d{1,3}),(\d{3}\.\d+)\z", "$1$2"),
+        # A plus or dollar sign, a thousands separator before a decimal point, or a final point.
+        (r"\A[+$]|(?<=\d),(?=\d{3}\.\d+\z)|(?<=\d)\.\z", ""),
+        # A decimal comma, unless three digits follow it.
         (r"\A(\d+),(\d{1,2}|\d{4,})\z", "$1.$2"),
-        (r"\A(\d+)\.\z", "$1"),
     ),
     parsing.INTEGER_SHAPE: ((r"\A\+?(\d+)(?:\.0*)?\z", "$1"),),
     parsing.DATE_SHAPE: (
@@ -43,17 +43,28 @@ def mend_rows(raw: DataFrame) -> DataFrame:
     `mended_columns` names what changed. A field changes only if it then gives a value, and rows
     with text that does not fit its column are left alone, so mending never makes a batch fail.
     """
-    mended = {field: _respelled(field) for field in invoice.SHAPED_FIELDS}
-    mended[invoice.FIELD["payment"]] = _respelled_payment()
-    checked = cleaning.with_typed_columns(raw).withColumn("_fits", ~cleaning.is_unfit())
-    proposed = checked.withColumns(
-        {f"_{field.name}": F.when(F.col("_fits"), text) for field, text in mended.items()}
+    # Fields of one shape are respelled as one array. An expression for each would generate a
+    # method too long for the JVM to compile, and run three times as slowly.
+    arrays, respelled = {}, {"payment": _respelled_payment()}
+    for index, shape in enumerate(RESPELLINGS):
+        fields = [field for field in invoice.SHAPED_FIELDS if field.conversion.shape == shape]
+        texts = F.array([field.raw_name for field in fields])
+        arrays[f"_shape_{index}"] = _respelled(texts, fields[0].conversion)
+        respelled |= {field.name: F.col(f"_shape_{index}")[n] for n, field in enumerate(fields)}
+
+    mended = {
+        field: F.when(F.col("_fits") & field.conversion.parse(text).isNotNull(), text)
+        for field in invoice.FIELDS
+        if (text := respelled.get(field.name)) is not None
+    }
+    names = [F.when(text.isNotNull(), field.name) for field, text in mended.items()]
+    changes = {field.raw_name: F.coalesce(text, field.raw_name) for field, text in mended.items()}
+    return (
+        cleaning.with_typed_columns(raw)
+        .withColumns({**arrays, "_fits": ~cleaning.is_unfit()})
+        .withColumns({**changes, "mended_columns": F.concat_ws(",", *names)})
+        .select(*raw.columns, "mended_columns")
     )
-    proposals = {field: F.col(f"_{field.name}") for field in invoice.FIELDS if field in mended}
-    names = [F.when(text.isNotNull(), field.name) for field, text in proposals.items()]
-    return proposed.withColumns(
-        {field.raw_name: F.coalesce(text, field.raw_name) for field, text in proposals.items()}
-    ).select(*raw.columns, F.concat_ws(",", *names).alias("mended_columns"))
 
 
 def recoverable_invoices(raw: DataFrame) -> DataFrame:
@@ -81,14 +92,16 @@ def rekey_placeholders(raw: DataFrame) -> DataFrame:
     )
 
 
-def _respelled(field: invoice.Field) -> Column:
-    """The field's text in its accepted shape, or null if it needs no mending or allows none."""
-    original = F.col(field.raw_name)
-    text = F.btrim(original, F.lit(_PADDING))
-    for pattern, replacement in RESPELLINGS[field.conversion.shape]:
-        text = F.regexp_replace(text, pattern, replacement)
-    helps = field.conversion.is_misshapen(original) & field.conversion.parse(text).isNotNull()
-    return F.when(helps, text)
+def _respelled(texts: Column, conversion: parsing.Conversion) -> Column:
+    """Each text of an array after all respellings, or null where it needs no mending."""
+
+    def respell(original: Column) -> Column:
+        text = F.btrim(original, F.lit(_PADDING))
+        for pattern, replacement in RESPELLINGS[conversion.shape]:
+            text = F.regexp_replace(text, pattern, replacement)
+        return F.when(conversion.is_misshapen(original), text)
+
+    return F.transform(texts, respell)
 
 
 def _respelled_payment() -> Column:

@@ -28,6 +28,8 @@ from tillhouse.sources.parquet import read_paths
 from tillhouse.sources.scratch import temporary_results
 from tillhouse.tables import Table
 
+FOLDERS_PER_COMPACTION = 100
+
 
 @dataclass
 class Release:
@@ -91,6 +93,21 @@ class Draft(Release):
         """Add folders that are already written to the table, creating it if absent."""
         self.point(table, [*self.folders(table), *folders])
 
+    def accrue(self, table: Table, folder: str) -> None:
+        """Like `extend`, for a table that gains small folders without end, such as a log.
+
+        Every `FOLDERS_PER_COMPACTION` folders are rewritten as one, and likewise those in turn.
+        So releases stay short, and no row is rewritten more than a few times.
+        """
+        self.extend(table, [folder])
+        count = self.notes[f"{table}.accrued"] = self.notes.get(f"{table}.accrued", 0) + 1
+        while count % FOLDERS_PER_COMPACTION == 0:
+            folders = self.folders(table)
+            newest = read_paths(self.spark, folders[-FOLDERS_PER_COMPACTION:], table.schema)
+            self.point(table, folders[:-FOLDERS_PER_COMPACTION])
+            self.append(table, newest.hint("rebalance"))
+            count //= FOLDERS_PER_COMPACTION
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let the table consist of these rows, and return them as stored."""
         self.point(table, [self.warehouse.write(table, rows)])
@@ -173,13 +190,11 @@ class Warehouse:
                 for name in [name for name in draft.notes if name.startswith(f"{table}.")]:
                     del draft.notes[name]
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that grew by many small appends into one folder of well-sized files."""
-        with self.draft() as draft:
-            draft.replace(table, draft.read(table).hint("rebalance"))
-
     def unused_folders(self, kept_releases: int = 1) -> list[str]:
-        """Folders that none of the newest releases needs, for an operator to retire."""
+        """Folders that none of the newest releases needs, for an operator to retire.
+
+        Ask while no job is running, or its unpublished folders are listed too.
+        """
         newest = self.current().number
         used = {
             "/".join(self.relative(folder).split("/")[:3])

@@ -50,7 +50,7 @@ def ingest_lines(
         folders = warehouse.write_split(RAW_LINES, rows, "table")
         for table in (RAW_LINES, LINE_QUARANTINE):
             if table.name in folders:
-                draft.extend(table, [folders[table.name]])
+                draft.accrue(table, folders[table.name])
 
     return publish_stream(lines, warehouse, "ingest_lines", append, interval=interval)
 
