@@ -75,6 +75,13 @@ def test_placeholder_sales_are_loaded_once_however_often_they_are_sent(warehouse
         assert report(warehouse)[2:] == (30, 465)
 
 
+def test_named_placeholders_are_the_only_ones(warehouse):
+    corrections = [sale("often corrected", total=str(n)) for n in range(30)]
+    put(warehouse, RAW, numbered([*corrections, sale("OFFLINE"), sale("OFFLINE", total="1")]))
+    repair_raw(warehouse, placeholders=["OFFLINE"])
+    assert transform_load(warehouse).totals == (3, 29 + 21 + 1)
+
+
 def test_mending_does_not_revive_a_row_that_would_fail_the_batch(warehouse):
     put(warehouse, RAW, numbered([sale(), sale("wide", branch="AB", payment="cash")]))
     repair_raw(warehouse)

@@ -11,17 +11,28 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import by_key, dicts, logged, run_sql, sale, stop, stored_rows, write_delivery
+from tests.support import (
+    by_key,
+    dicts,
+    logged,
+    numbered,
+    put,
+    run_sql,
+    sale,
+    stop,
+    stored_rows,
+    write_delivery,
+)
 from tillhouse import cli
 from tillhouse.errors import Rejected
-from tillhouse.jobs.ingest import ingest_file
+from tillhouse.jobs.ingest import ingest_file, new_loads
 from tillhouse.jobs.retry import RetryPolicy
 from tillhouse.jobs.run import report, run_deliveries
 from tillhouse.jobs.transform import set_up, transform_load
 from tillhouse.queries import catalog, deliveries, deliveries_sql
 from tillhouse.sources.database import embedded_database
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CSV_FILES, FACT, RAW, STAGING, Load
+from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_FILES, FACT, RAW, STAGING, Load
 
 
 @pytest.fixture
@@ -77,6 +88,14 @@ def test_an_ingest_that_breaks_down_is_retried_and_queues_files_once(warehouse,
     assert logged(warehouse)["INGEST/FAIL"] == 2
 
 
+def test_a_run_first_applies_the_loads_that_were_already_waiting(warehouse, loads):
+    put(warehouse, BACKLOG_LOADS, [Load(1, "waiting", datetime(2024, 1, 1))._asdict()])
+    put(warehouse, BACKLOG_RAW, numbered([sale("a", gender="first")], load_id=1))
+    reports = run_deliveries(warehouse, new_loads(warehouse, [loads[0].file_name]))
+    assert [run.layers for run in reports] == [(1, 1, 1, 21), (3, 2, 2, 22)]
+    assert by_key(warehouse.read(FACT))["a"]["gender"] == "first"
+
+
 def test_deliveries_may_not_share_an_id(warehouse, loads):
     with pytest.raises(Rejected, match="share a load id"):
         run_deliveries(warehouse, [loads[0], loads[2]._replace(load_id=loads[0].load_id)])
@@ -136,6 +155,7 @@ def test_the_command_line_loads_reports_and_restores(command, loads, tmp_path):
     assert "holds no table" in command("report", root, status=1)
     assert "3 sound records" in command("preflight", first, absent, status=1)
     assert "raw_cnt=3" in command("ingest", root, first)
+    command("repair", root, "--placeholders", "OFFLINE")
     assert "dw_cnt=2" in command("transform", root, "--at", "2025-01-01T02:00+02:00")
     assert "loaded raw_cnt=2 staging_cnt=2 dw_cnt=3" in command("run", root, second)
     assert "ingest_failed" in command("run", root, absent, status=1)

@@ -72,7 +72,7 @@ def _ingest(options: Options) -> None:
 
 def _repair(options: Options) -> None:
     """Mend misspelt fields of the raw table, and give placeholder sales ids of their own."""
-    screening.repair_raw(_warehouse(options))
+    screening.repair_raw(_warehouse(options), options.placeholders)
 
 
 def _transform(options: Options) -> None:
@@ -202,7 +202,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run, timed=True).add_argument("files", nargs="+")
     add("ingest", _ingest, timed=True).add_argument("file")
-    add("repair", _repair)
+    add("repair", _repair).add_argument(
+        "--placeholders", nargs="*", metavar="ID", help="by default, the ids that flood the batch"
+    )
     add("transform", _transform, timed=True)
     add("report", _report)
     add("backfill", _backfill).add_argument(

@@ -21,8 +21,6 @@ from tillhouse.sources.scratch import temporary_results
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_LINES, RAW, Load
 
-_HIGHEST_ID_NOTE = "highest_load_id"
-
 
 @dataclass(frozen=True)
 class IngestOutcome:
@@ -44,8 +42,9 @@ class IngestOutcome:
 
 
 def new_loads(warehouse: Warehouse, paths: Sequence[str], at: datetime | None = None) -> list[Load]:
-    """Loads for files that arrive together, in the given order, under ids not used before."""
-    first_id = warehouse.current().notes.get(_HIGHEST_ID_NOTE, 0) + 1
+    """Loads for files that arrive together, in order, under ids that no waiting load has."""
+    waiting = warehouse.current().read_or_empty(BACKLOG_LOADS)
+    first_id = waiting.agg(F.zeroifnull(F.max("load_id"))).first()[0] + 1
     arrived_at = at or utc_now()
     return [Load(load_id, str(path), arrived_at) for load_id, path in enumerate(paths, first_id)]
 
@@ -115,8 +114,6 @@ def _write_raw(warehouse: Warehouse, loads: Sequence[Load]) -> list[IngestOutcom
 def _enter(draft: Draft, outcomes: Sequence[IngestOutcome]) -> None:
     """Log the outcomes, and let the last passing delivery be the raw table."""
     audit.record(draft, [event for outcome in outcomes for event in outcome.events()])
-    ids = [outcome.load.load_id for outcome in outcomes]
-    draft.notes[_HIGHEST_ID_NOTE] = max([draft.notes.get(_HIGHEST_ID_NOTE, 0), *ids])
     if passing := [outcome for outcome in outcomes if not outcome.error]:
         draft.point(RAW, passing[-1].folders)
 

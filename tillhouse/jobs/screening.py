@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,14 @@ def quarantine_rejected_rows(warehouse: Warehouse) -> None:
         draft.replace(REJECTED_ROWS, rejected_rows(draft.read(RAW)))
 
 
-def repair_raw(warehouse: Warehouse) -> None:
+def repair_raw(warehouse: Warehouse, placeholders: Sequence[str] | None = None) -> None:
     """Mend the raw table's misspelt fields and give placeholder sales ids of their own.
 
     The rows as delivered remain readable in the release before.
     """
     with warehouse.draft() as draft:
         mended = mend_rows(draft.read(RAW)).drop("mended_columns")
-        draft.replace(RAW, rekey_placeholders(mended))
+        draft.replace(RAW, rekey_placeholders(mended, placeholders))
 
 
 def refresh_key_filter(warehouse: Warehouse) -> None:

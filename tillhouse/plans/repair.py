@@ -1,11 +1,13 @@
 """Saving sales that cleaning would lose only because of how they were written down.
 
-Nothing here runs unless asked for, and nothing is guessed: `1,000` and `8/9/25` can each be read
+Nothing here runs unless asked for, and no value is guessed: `1,000` and `8/9/25` can each be read
 in two ways, so they stay as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillhouse.functions.logic import first_that_holds
 from tillhouse.functions.text import content_digest
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans import cleaning, raw_profile
+from tillhouse.sources.parquet import local_rows
 from tillhouse.sources.scratch import materialize
 
 _PADDING = " \t\r\n\u00a0"
@@ -76,13 +79,20 @@ def recoverable_invoices(raw: DataFrame) -> DataFrame:
     return recovered.select("invoice_id", "raw_id", "mended_columns", "date", "total")
 
 
-def rekey_placeholders(raw: DataFrame) -> DataFrame:
+def rekey_placeholders(raw: DataFrame, ids: Sequence[str] | None = None) -> DataFrame:
     """The raw rows, with an id of its own for each sale that bears a placeholder.
 
     All such sales would otherwise collapse into one invoice. The new id derives from the row's
     content, so copies of a sale still collapse, within this batch and across batches.
+
+    Name the placeholder `ids` if you know them. Otherwise those that flood the batch are taken,
+    which in a small batch may include an invoice that was corrected very often.
     """
-    placeholders = raw_profile.placeholder_ids(raw).toDF("invoice_id_text", "is_placeholder")
+    if ids is None:
+        placeholders = raw_profile.placeholder_ids(raw).toDF("invoice_id_text", "is_placeholder")
+    else:
+        schema = "invoice_id_text string, is_placeholder boolean"
+        placeholders = local_rows(raw.sparkSession, dict.fromkeys(ids, True).items(), schema)
     digest = F.hex(F.substring(content_digest(invoice.RAW_COLUMNS), 1, 16))
     own_id = F.when(F.col("is_placeholder"), F.concat(F.lit("SALE-"), digest))
     return (
