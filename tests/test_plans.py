@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import assert_same_table, final_plan, session_setting
 from tillhouse.functions.moments import moment, utc_now
+from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING, measure
 from tillhouse.plans import cleaning, merging, revenue
 from tillhouse.sources.data_folder import read_table
 from tillhouse.tables import FACT, RAW, STAGING
@@ -38,13 +39,23 @@ def test_a_large_batch_is_merged_with_one_shuffle_per_side(read):
     assert shuffles(plan) == 2 and "Broadcast" not in plan
 
 
-def test_a_small_batch_shuffles_nothing_but_its_own_matched_ids(read):
+def test_a_small_batch_shuffles_nothing_but_its_own_matched_ids(spark, read):
     batch = read(STAGING).withColumn("loaded_at", moment(utc_now()))
-    plan = final_plan(merging.merge_invoices(read(FACT), batch, small_batch=True))
+    with session_setting(spark, BROADCAST_LIMIT_SETTING, "1000000"):
+        plan = final_plan(merging.merge_invoices(read(FACT), batch, measure(batch)))
     assert shuffles(plan) == 1
     assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*\n.*Broadcast.*LeftSemi", plan)
 
 
+def test_a_middling_batch_shuffles_only_the_stored_rows_that_its_filter_lets_through(spark, read):
+    batch = read(STAGING).where("branch = 'B'").withColumn("loaded_at", moment(utc_now()))
+    with session_setting(spark, BROADCAST_LIMIT_SETTING, "10000"):
+        merged = merging.merge_invoices(read(FACT), batch, measure(batch))
+    plan = final_plan(merged)
+    assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*Filter.*word_0", plan)
+    assert_same_table(merged, merging.merge_invoices(read(FACT), batch).toArrow())
+
+
 def test_the_report_reads_one_column_of_fact_and_none_of_raw(read):
     plan = final_plan(revenue.layer_report(read(FACT), raw=read(RAW)))
     schemas = set(re.findall(r"ReadSchema: (\S+)", plan))

@@ -1,6 +1,6 @@
 """How the fact table lies in its folders, which decides what a merge costs.
 
-- `Plain` needs no set-up. A merge rewrites the table, and shuffles it unless the batch is small.
+- `Plain` needs no set-up. A merge rewrites the table, and shuffles it if the batch is large.
 - `Monthly` rewrites only the months that change. It suits corrections of recent sales.
 - `Bucketed` never shuffles the table, to merge or to check its key. It suits large batches.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.moments import month_start
+from tillhouse.operators.joins import Size
 from tillhouse.plans.merging import merge_invoices, month_changes
 from tillhouse.sources.bucketed import read_bucketed, write_bucketed
 from tillhouse.sources.parquet import read_paths
@@ -42,9 +43,9 @@ class Plain:
         """Let the fact table consist of these rows."""
         draft.replace(FACT, fact)
 
-    def merge(self, draft: Draft, batch: DataFrame, small_batch: bool) -> None:
-        """Merge a batch into the fact table."""
-        self.store(draft, merge_invoices(self.read(draft), batch, small_batch=small_batch))
+    def merge(self, draft: Draft, batch: DataFrame, size: Size) -> None:
+        """Merge a batch of at most that size into the fact table."""
+        self.store(draft, merge_invoices(self.read(draft), batch, size))
 
 
 @dataclass(frozen=True)
@@ -58,13 +59,13 @@ class Monthly(Plain):
     def store(self, draft: Draft, fact: DataFrame) -> None:
         draft.point(FACT, self._write(draft, fact))
 
-    def merge(self, draft: Draft, batch: DataFrame, small_batch: bool) -> None:
+    def merge(self, draft: Draft, batch: DataFrame, size: Size) -> None:
         changes = draft.replace(MONTH_CHANGES, month_changes(self.read(draft), batch))
         touched = {name for (name,) in changes.select(self._folder_name("sale_month")).collect()}
         stale = [folder for folder in draft.folders(FACT) if split_value(folder) in touched]
         kept = [folder for folder in draft.folders(FACT) if split_value(folder) not in touched]
         stored = read_paths(draft.spark, stale, FACT.schema)
-        merged = merge_invoices(stored, batch, small_batch=small_batch)
+        merged = merge_invoices(stored, batch, size)
         draft.point(FACT, [*kept, *self._write(draft, merged)])
 
     def _write(self, draft: Draft, fact: DataFrame) -> list[str]:
@@ -91,7 +92,7 @@ class Bucketed(Plain):
     def store(self, draft: Draft, fact: DataFrame) -> None:
         self._write(draft, fact.repartition(self.buckets, "invoice_id"))
 
-    def merge(self, draft: Draft, batch: DataFrame, small_batch: bool) -> None:
+    def merge(self, draft: Draft, batch: DataFrame, size: Size) -> None:
         # The batch is shuffled to the buckets, so each task merges and writes exactly one.
         self._write(draft, merge_invoices(self.read(draft), batch))
 

@@ -19,7 +19,7 @@ from tillhouse import invoice
 from tillhouse.functions.moments import moment, utc_now
 from tillhouse.jobs import summary
 from tillhouse.jobs.layouts import layout_of, note_layout
-from tillhouse.operators.joins import fits_broadcast, join_lookup
+from tillhouse.operators.joins import join_lookup, measure
 from tillhouse.plans.merging import collapse_batches
 from tillhouse.sources.parquet import local_rows, read_paths
 from tillhouse.sources.warehouse import Draft, Release, Warehouse
@@ -104,11 +104,10 @@ def _sound_rows(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 def _apply(draft: Draft, batches: Sequence[StagedBatch]) -> None:
     rows = read_batches(draft.spark, batches)
-    small = fits_broadcast(rows)
     batch = collapse_batches(rows) if len(batches) > 1 else rows
     if draft.has(summary.DAILY_REVENUE):
         summary.refresh_summary(draft, batch)
-    layout_of(draft).merge(draft, batch, small)
+    layout_of(draft).merge(draft, batch, measure(rows))
 
 
 def _note_merge(draft: Draft, base: Release, batches: Sequence[StagedBatch]) -> None:

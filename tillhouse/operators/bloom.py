@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import all_hold
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import BYTES_PER_VALUE, join_lookup
 
 # With this many bits per key, about 0.4% of unknown keys are taken for known.
 BITS_PER_KEY = 12
@@ -21,6 +21,7 @@ BITS_PER_KEY = 12
 _WORDS = tuple(f"word_{index}" for index in range(8))
 
 SCHEMA = ", ".join(f"{name} bigint" for name in ("block", *_WORDS))
+BYTES_PER_BLOCK = BYTES_PER_VALUE * (1 + len(_WORDS))
 
 
 def blocks_for(key_cnt: int) -> int:

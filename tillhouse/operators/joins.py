@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,22 +20,36 @@ _DEFAULTS = {BROADCAST_LIMIT_SETTING: 32 * 1024 * 1024, HOT_KEY_SETTING: 50_000}
 # Keys beyond the hottest so many are shuffled; none of them holds over one row in this many.
 MAX_HOT_KEYS = 10_000
 
+# What a value takes in a broadcast table, on top of its text.
+BYTES_PER_VALUE = 16
 
-def row_bytes(schema: T.StructType) -> Column:
-    """About the size of a flat row in memory, uncompressed."""
-    size = F.lit(16 * len(schema)).cast("bigint")
-    for column in schema:
+
+class Size(NamedTuple):
+    """A table's rows, and about the bytes that they take in memory, uncompressed."""
+
+    rows: int
+    bytes: int
+
+
+def measure(rows: DataFrame) -> Size:
+    """The size of a flat table. This scans it, so pass stored rows."""
+    row_bytes = F.lit(BYTES_PER_VALUE * len(rows.schema)).cast("bigint")
+    for column in rows.schema:
         if isinstance(column.dataType, T.StringType | T.BinaryType):
-            size = size + F.coalesce(F.octet_length(column.name), F.lit(0))
+            row_bytes = row_bytes + F.coalesce(F.octet_length(column.name), F.lit(0))
         elif isinstance(column.dataType, T.ArrayType | T.MapType | T.StructType):
             raise TypeError(f"cannot measure the nested column {column.name}")
-    return size
+    return Size(*rows.agg(F.count("*"), count_sum(row_bytes)).first())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast."""
+    return _setting(spark, BROADCAST_LIMIT_SETTING)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows against the broadcast limit. This scans them, so pass stored rows."""
-    size = rows.agg(count_sum(row_bytes(rows.schema))).first()[0]
-    return size <= _setting(rows.sparkSession, BROADCAST_LIMIT_SETTING)
+    """Whether the rows `measure` within the broadcast limit."""
+    return measure(rows).bytes <= broadcast_limit(rows.sparkSession)
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

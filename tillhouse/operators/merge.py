@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators import bloom
+from tillhouse.operators.joins import Size, broadcast_limit
+from tillhouse.sources.scratch import materialize
+
+# Sifting scans the target twice, which pays once it has this many times the source's rows.
+SIFTING_RATIO = 8
+
 
 def old(name: str) -> Column:
     """A column of the stored side of `pair_up`."""
@@ -33,16 +40,16 @@ def upsert(
     source: DataFrame,
     key: str,
     update_columns: Sequence[str],
-    *,
-    small_source: bool = False,
+    source_size: Size | None = None,
 ) -> DataFrame:
     """`target` after inserting the new keys of `source` and updating its known ones.
 
     A known key takes `update_columns` from the source and keeps its other columns, even where
     the value that wins is null. The key is never null, and unique in the source.
 
-    Pass `small_source` only for a source measured to fit a broadcast; the target then streams
-    past it without a shuffle. Otherwise both sides are shuffled once, evenly, by the key.
+    Both sides are shuffled once, evenly, by the key. A measured `source_size` can spare the target
+    that: a small source is broadcast, and of a middling one a Bloom filter is, which sifts out the
+    few target rows that need to be shuffled.
     """
     is_stored, is_incoming = old(key).isNotNull(), new(key).isNotNull()
 
@@ -50,14 +57,28 @@ def upsert(
         takes_source = is_incoming if name in update_columns else ~is_stored
         return F.when(takes_source, new(name)).otherwise(old(name)).alias(name)
 
-    columns = [merged(name) for name in target.columns]
-    if not small_source:
-        return pair_up(target, source, key, "full_outer").select(columns)
+    def join(stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
+        return pair_up(stored, incoming, key, how).select([*map(merged, target.columns)])
+
+    if source_size is None:
+        return join(target, source, "full_outer")
+
+    limit = broadcast_limit(target.sparkSession)
+    if source_size.bytes <= limit:
+        known = target.select(key).join(F.broadcast(source.select(key)), key, "left_semi")
+        inserted = source.join(F.broadcast(known.distinct()), key, "left_anti")
+        updated = join(target, F.broadcast(source), "left")
+        return updated.unionByName(inserted.select(target.columns))
+
+    block_cnt = bloom.blocks_for(source_size.rows)
+    filter_fits = block_cnt * bloom.BYTES_PER_BLOCK <= limit
+    if not filter_fits or target.count() < SIFTING_RATIO * source_size.rows:
+        return join(target, source, "full_outer")
 
-    updated = pair_up(target, F.broadcast(source), key, "left").select(columns)
-    known = target.select(key).join(F.broadcast(source.select(key)), key, "left_semi").distinct()
-    inserted = source.join(F.broadcast(known), key, "left_anti")
-    return updated.unionByName(inserted.select(target.columns))
+    blocks = materialize(bloom.build(source, key, block_cnt))
+    sifted = bloom.probe(target, key, blocks, block_cnt, "_may_match")
+    untouched = sifted.where(~F.col("_may_match")).select(target.columns)
+    return untouched.unionByName(join(sifted.where("_may_match"), source, "full_outer"))
 
 
 def collapse_upserts(

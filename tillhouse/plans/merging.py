@@ -9,7 +9,7 @@ from tillhouse import invoice
 from tillhouse.functions.amounts import count_sum, money_sum
 from tillhouse.functions.logic import any_holds
 from tillhouse.functions.moments import month_start
-from tillhouse.operators.joins import prefilter
+from tillhouse.operators.joins import Size, prefilter
 from tillhouse.operators.merge import collapse_upserts, differs, new, old, pair_up, upsert
 from tillhouse.operators.reshape import stack
 
@@ -17,13 +17,13 @@ from tillhouse.operators.reshape import stack
 REFRESHED_COLUMNS = (*invoice.UPDATABLE_COLUMNS, "loaded_at")
 
 
-def merge_invoices(fact: DataFrame, batch: DataFrame, *, small_batch: bool = False) -> DataFrame:
+def merge_invoices(fact: DataFrame, batch: DataFrame, size: Size | None = None) -> DataFrame:
     """The fact table after a batch, whose rows carry the batch time as `loaded_at`.
 
     New invoices are inserted. Known ones take the updatable columns and `loaded_at`, even if
-    nothing else changed. Nothing is deleted or recomputed.
+    nothing else changed. Nothing is deleted or recomputed. For the batch's `size`, see `upsert`.
     """
-    return upsert(fact, batch, "invoice_id", REFRESHED_COLUMNS, small_source=small_batch)
+    return upsert(fact, batch, "invoice_id", REFRESHED_COLUMNS, size)
 
 
 def collapse_batches(batches: DataFrame) -> DataFrame:
