@@ -21,7 +21,7 @@ from tillhouse.sources.scratch import materialize
 # Hashing keeps the model this size however many labels there are, and copes with unseen ones.
 RATING_FEATURE_SLOTS = 1024
 
-# A band of prices or quantities decides the product line only if it has this many invoices.
+# A narrow band of price and quantity decides the product line only if it has this many invoices.
 MIN_BAND_INVOICES = 10
 
 
@@ -77,7 +77,7 @@ def impute_product_lines(fact: DataFrame, train_before: date) -> DataFrame:
         "narrow": F.concat(log_band(price, 0.15), F.lit("/"), quantity_band),
         "wide": log_band(price, 0.3).cast("string"),
     }
-    everywhere = F.lit("everywhere")
+    everywhere, is_narrow = F.lit("everywhere"), F.col("band").contains("/")
     training, others = split_for_training(fact.withColumns(bands), "product_line", train_before)
     commonest = materialize(
         training.select(F.explode(F.array(*bands, everywhere)).alias("band"), "product_line")
@@ -89,7 +89,7 @@ def impute_product_lines(fact: DataFrame, train_before: date) -> DataFrame:
             F.min_by("product_line", F.struct(-F.col("count"), "product_line")).alias("line"),
             F.sum("count").alias("size"),
         )
-        .where((F.col("size") >= MIN_BAND_INVOICES) | (F.col("band") == everywhere))
+        .where((F.col("size") >= MIN_BAND_INVOICES) | ~is_narrow)
         .drop("size")
     )
     for name in bands:
