@@ -29,7 +29,8 @@ from tillhouse.tables import (
 )
 
 IDS = [f"I-{n}" for n in range(120)] + ["i-1", "I-1 ", "\tI-1", " ", "é", "e\u0301", "😀", "\uffff"]
-CITIES = ["North", "north", "North ", " NORTH", 'So,"uth"', "Öst\r\nby", "ÖST\r\nBY", "a\\", "#c"]
+CITIES = ["North", "north", "North\u00a0", " NORTH"]
+CITIES += ['So,"uth"', "Öst\r\nby", "ÖST\r\nBY", "a\\", "#c"]
 LINES = ["Food", "food ", "Toys", '24" screens', "😀" * 100, "\uffff", "Food" + " " * 120]
 NUMBERS = ["1", "2.5", ".5", "007", "1.005", "0", "0.00004", "9." + "9" * 50, "0" * 45 + "3", "70"]
 DATES = ["1/5/2025", "01/05/2025", "2025-03-09", "2025-03-31", "4/1/2025", "2024-02-29", "8/9/2025"]

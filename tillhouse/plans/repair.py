@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import invoice
 from tillhouse.functions import parsing
-from tillhouse.functions.logic import first_that_holds
+from tillhouse.functions.logic import any_holds, first_that_holds
 from tillhouse.functions.text import content_digest
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans import cleaning, raw_profile
@@ -51,12 +51,11 @@ def mend_rows(raw: DataFrame) -> DataFrame:
     arrays, respelled = {}, {"payment": _respelled_payment()}
     for index, shape in enumerate(RESPELLINGS):
         fields = [field for field in invoice.SHAPED_FIELDS if field.conversion.shape == shape]
-        texts = F.array([field.raw_name for field in fields])
-        arrays[f"_shape_{index}"] = _respelled(texts, fields[0].conversion)
+        arrays[f"_shape_{index}"] = _respelled(fields)
         respelled |= {field.name: F.col(f"_shape_{index}")[n] for n, field in enumerate(fields)}
 
     mended = {
-        field: F.when(F.col("_fits") & field.conversion.parse(text).isNotNull(), text)
+        field: F.when(F.col("_fits"), text)
         for field in invoice.FIELDS
         if (text := respelled.get(field.name)) is not None
     }
@@ -102,8 +101,9 @@ def rekey_placeholders(raw: DataFrame, ids: Sequence[str] | None = None) -> Data
     )
 
 
-def _respelled(texts: Column, conversion: parsing.Conversion) -> Column:
-    """Each text of an array after all respellings, or null where it needs no mending."""
+def _respelled(fields: Sequence[invoice.Field]) -> Column:
+    """For fields of one shape, an array of mended texts; null where none is needed or found."""
+    conversion = fields[0].conversion
 
     def respell(original: Column) -> Column:
         text = F.btrim(original, F.lit(_PADDING))
@@ -111,7 +111,15 @@ def _respelled(texts: Column, conversion: parsing.Conversion) -> Column:
             text = F.regexp_replace(text, pattern, replacement)
         return F.when(conversion.is_misshapen(original), text)
 
-    return F.transform(texts, respell)
+    def if_readable(text: Column, index: Column) -> Column:
+        readable = any_holds(
+            (index == n) & field.conversion.parse(text).isNotNull()
+            for n, field in enumerate(fields)
+        )
+        return F.when(text.isNotNull() & readable, text)
+
+    texts = F.array([field.raw_name for field in fields])
+    return F.transform(F.transform(texts, respell), if_readable)
 
 
 def _respelled_payment() -> Column:
