@@ -84,12 +84,16 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Like `create`, for UTF-8 text."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Raises if the name is taken."""
         system, location = self._locate(path)
         partial = self._path(location.getParent(), f".{uuid.uuid4().hex}.partial")
         stream = system.create(partial, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(location) or not system.rename(partial, location):

@@ -26,6 +26,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}"
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """A new folder below `spark.checkpoint.dir` that stays until the application ends."""
+    return Files(spark).make_temporary_folder(_shared_folder(spark))[0]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch folder, and read them from there.
 
