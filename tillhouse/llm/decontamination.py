@@ -110,6 +110,7 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return (
         _with_minima(items)
         .select("*", F.posexplode_outer("minima").alias("first", "fingerprint"))
+        .where(F.col("first") + length <= F.size("words"))
         .withColumn("window", F.array_join(F.slice("words", F.col("first") + 1, length), " "))
         .select("item_id", "span", "fingerprint", "length", "window")
         .distinct()
