@@ -12,7 +12,7 @@ from tests.support import by_key, dicts, final_plan
 from tillhouse.llm import chat
 from tillhouse.sources.parquet import local_rows
 
-EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq int, kind string, role string, text string"
+EVENTS = "conv_id int, turn int, message_id int, seq int, kind string, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
@@ -25,7 +25,7 @@ def test_events_fold_in_sequence_whatever_their_order_of_arrival(spark):
     histories = {
         "Hello!": [(0, "message", "He"), (1, "delta", "llo"), (2, "delta", "!")],
         "fixed.": [(0, "message", "tpyo"), (1, "edit", "fixed"), (2, "delta", ".")],
-        "new": [(0, "message", ""), (1, "delta", "old"), (2, "regenerate", None), (3, "delta", "new")],
+        "2": [(0, "message", ""), (1, "delta", "1"), (2, "regenerate", None), (3, "delta", "2")],
         None: [(0, "message", "gone"), (1, "delete", None), (2, "delta", "late")],
         "back": [(0, "message", "gone"), (1, "delete", None), (2, "edit", "back")],
         "aa": [(1, "delta", "a"), (1, "delta", "a"), (2, "delta", "a")],

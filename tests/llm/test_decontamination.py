@@ -60,7 +60,7 @@ def test_every_occurrence_of_every_window_is_found(spark, either_join):
 
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = " ".join(f"q{n}" for n in range(13))
-    rows = [(1, item + " x" * 247), (2, item + " x" * 248), (None, item), (None, "clean"), (3, None)]
+    rows = [(1, item + " x" * 247), (2, item + " x" * 248), (None, item), (None, "x"), (3, None)]
     docs = corpus(spark, rows * 2)
     kept = decontamination.drop_contaminated(docs, local_rows(spark, [(1, item)], ITEMS))
     assert kept.columns == docs.columns

@@ -75,6 +75,7 @@ def test_the_model_beats_counts_on_held_out_documents(spark, sample_dir):
         assert (row["held_out"], row["train_tokens"]) == (doc["doc_id"] in held_out, counts.total())
         assert_counted_like_brute_force(row, doc["text"], counts)
     score, base_score, n_tokens = (
-        sum(scored[doc_id][name] for doc_id in held_out) for name in ("score", "base_score", "n_tokens")
+        sum(scored[doc_id][name] for doc_id in held_out)
+        for name in ("score", "base_score", "n_tokens")
     )
     assert 10 ** ((base_score - score) / n_tokens) < 0.7

@@ -46,7 +46,8 @@ def test_thresholds_take_what_sorting_would_and_budgets_nest(spark, either_join)
 
 
 def test_documents_repeat_as_decided_and_keep_their_columns(spark):
-    rows = [(*row, (None, "x")[n % 2]) for n, row in enumerate(odd_rows(0) * 2)] + [(99, "", "void")]
+    rows = [(*row, (None, "x")[n % 2]) for n, row in enumerate(odd_rows(0) * 2)]
+    rows.append((99, "", "void"))
     docs = corpus(spark, rows, "source string")
     mix = recipe.plan_mix(docs)
     decisions, taken = dicts(mix.decisions()), mix.documents()

@@ -31,7 +31,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     junk = {n: prose(n, 100).replace(" ", "$$$ ") for n in range(100, 130)}
     junk |= dict(enumerate(ODD_TEXTS, 130))
     copies, leaked = {200: good[1], 201: good[2].upper()}, {300: f"{prose(300, 99)} {item}"}
-    rows = [(*row, (None, "a", "b")[n % 3]) for n, row in enumerate((good | junk | copies | leaked).items())]
+    texts = good | junk | copies | leaked
+    rows = [(*row, (None, "a", "b")[n % 3]) for n, row in enumerate(texts.items())]
     labels = [(n, int(n in good)) for n in range(0, 130, 2)]
     data_dir = write_tables(spark, tmp_path, [*rows, rows[0]], labels, [(1, item)])
 
@@ -41,7 +42,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert docs.dtypes == documents.dtypes
         docs = materialize(stage(spark, docs, data_dir))
         results.append(dicts(docs))
-    judged, distinct, clean, mixed, encoded = (Counter(r["doc_id"] for r in kept) for kept in results)
+    judged, distinct, clean, mixed, encoded = (
+        Counter(row["doc_id"] for row in kept) for kept in results
+    )
     assert judged == Counter([0, *good, *copies, *leaked])
     assert distinct == Counter([*good, *leaked])
     assert clean == Counter(list(good))

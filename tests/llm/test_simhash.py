@@ -86,7 +86,8 @@ def test_the_query_agrees_with_brute_force(spark, sample_dir):
     groups = by_key(queries.near_duplicate_groups(spark, sample_dir), "doc_id")
     assert len(set(roots)) < len(set(fingerprints)) < len(docs)
     assert [tuple(groups[doc["doc_id"]].values())[1:] for doc in docs] == [
-        (f"{value:016x}", docs[root]["doc_id"]) for value, root in zip(fingerprints, roots, strict=True)
+        (f"{value:016x}", docs[root]["doc_id"])
+        for value, root in zip(fingerprints, roots, strict=True)
     ]
 
 
@@ -96,7 +97,8 @@ def test_one_row_of_each_group_stays(spark, no_broadcast):
     docs = corpus(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row["doc_id"] for row in dicts(kept)) == Counter([0, 3, 4, 5, 6, 7, -5, None, 20])
+    kept_ids = Counter(row["doc_id"] for row in dicts(kept))
+    assert kept_ids == Counter([0, 3, 4, 5, 6, 7, -5, None, 20])
 
 
 def test_odd_texts_have_their_fingerprints():

@@ -67,8 +67,9 @@ def test_special_strings_can_be_ordinary_text():
 @pytest.mark.parametrize(
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
-def test_token_files_hold_the_ids_in_order_and_read_selectively(spark, tmp_path, encoding, stored_as):
+def test_token_files_are_in_order_and_read_selectively(spark, tmp_path, encoding, stored_as):
     rows = [(7 * n, prose(n, 300)) for n in range(200, 0, -1)] + odd_rows(2000)
+    rows.append((3, prose("fills a row group", 60_000)))
     files = TokenFiles(spark, str(tmp_path / "ids"))
     layout = Layout(encoding, row_group_bytes=1 << 16, page_documents=8)
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
@@ -125,14 +126,16 @@ def allot_by_brute_force(text, sections, rule, name):
         claims = Counter(owner[place] for place in range(*span) if place in owner)
         n_crossing, n_outside = n_crossing + (len(claims) > 1), n_outside + (not claims)
         for number, overlap in claims.items():
-            winners = {"first": [*claims][0], "last": [*claims][-1], "largest": max(claims, key=claims.get)}
-            tokens[number] += winners[rule] == number if rule in winners else overlap / claims.total()
+            winner = {"first": [*claims][0], "last": [*claims][-1]}.get(rule)
+            if rule == "largest":
+                winner = max(claims, key=claims.get)
+            tokens[number] += overlap / claims.total() if winner is None else winner == number
     return tokens, n_crossing, n_outside
 
 
 @pytest.mark.parametrize(
     ("rule", "name"),
-    [("first", BYTE_LEVEL), ("last", WORD_LEVEL), ("largest", BYTE_LEVEL), ("proportional", BYTE_LEVEL)],
+    [("last", WORD_LEVEL), *[(rule, BYTE_LEVEL) for rule in ("first", "largest", "proportional")]],
 )
 def test_tokens_are_allotted_as_by_brute_force(spark, rule, name):
     draw = random.Random(rule)
@@ -143,7 +146,9 @@ def test_tokens_are_allotted_as_by_brute_force(spark, rule, name):
         return draw.choice([None, *[{"name": "s", "start": start, "end": end}] * 9])
 
     texts = [*ODD_TEXTS, *[prose(n, 12) + " 😀é" for n in range(60)]]
-    rows = [(n, text, [section() for _ in range(draw.randrange(30))]) for n, text in enumerate(texts)]
+    rows = [
+        (n, text, [section() for _ in range(draw.randrange(30))]) for n, text in enumerate(texts)
+    ]
     docs = corpus(
         spark,
         [*rows, (None, "no sections", None)],
@@ -162,7 +167,8 @@ def test_tokens_are_allotted_as_by_brute_force(spark, rule, name):
 def test_fields_are_counted_as_the_model_sees_them(spark):
     rows = [(1, "inter", "national"), (1, "inter", "national"), (2, None, " a" * 100_000)]
     content = token_counts.joined_fields({"a": F.col("text"), "b": F.col("rest")}, separator="")
-    counted = token_counts.count_tokens(corpus(spark, rows, "rest string"), content, VOCABULARY[BYTE_LEVEL])
+    docs = corpus(spark, rows, "rest string")
+    counted = token_counts.count_tokens(docs, content, VOCABULARY[BYTE_LEVEL])
     got = counted.select("n_tokens", "n_crossing", "sections.tokens").collect()
     assert sorted(map(tuple, got)) == [(1, 1, [0, 1]), (1, 1, [0, 1]), (100_000, 0, [0, 100_000])]
     assert "Exchange" not in final_plan(counted)

@@ -21,9 +21,8 @@ LABELS = "doc_id bigint, toxic int"
 
 def segments_by_brute_force(scores, low, high):
     spans = [(start, end) for start in range(low, high) for end in range(start + 1, high + 1)]
-    total, _, start, end = max(
-        ((sum(scores[start:end]), start - end, start, end) for start, end in spans), default=(0,) * 4
-    )
+    ranked = [(sum(scores[start:end]), start - end, start, end) for start, end in spans]
+    total, _, start, end = max(ranked, default=(0, 0, 0, 0))
     if total <= 0:
         return []
     left, right = (segments_by_brute_force(scores, *side) for side in ((low, start), (end, high)))
@@ -42,7 +41,8 @@ def model(spark):
     draw = random.Random(0)
 
     def insulting(text):
-        return " ".join(draw.choice(INSULTS) if n % 25 == 9 else w for n, w in enumerate(text.split()))
+        words = enumerate(text.split())
+        return " ".join(draw.choice(INSULTS) if n % 25 == 9 else word for n, word in words)
 
     examples = [(prose(n, 100), 0) for n in range(400)] + [(text, 0) for _, text in odd_rows(0)]
     examples += [(insulting(prose(-n, 100)), 1) for n in range(1, 50)] + [("unlabelled", None)]

@@ -11,7 +11,7 @@ from tillhouse.sources.parquet import local_rows
 
 
 def judge(spark, rows, rules=(), depth=2):
-    pages = with_clashing_columns(local_rows(spark, rows, "page_id bigint, url string, bad boolean"))
+    pages = with_clashing_columns(local_rows(spark, rows, "page_id int, url string, bad boolean"))
     return urls.judge_urls(pages, F.col("bad"), rules, urls.TreeSettings(depth=depth))
 
 
@@ -19,7 +19,7 @@ def test_the_longest_fitting_rule_decides(spark):
     long_path = "/a" * 50_000
     cases = {
         "https://A.Example.COM/en/1?x=/y": ("a.example.com", "/en/1", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/#/en/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),
@@ -62,7 +62,8 @@ def test_templates_generalise_merge_and_reject(spark):
 
 
 def test_pages_are_labelled_by_their_visible_text(spark):
-    cases = {f"<p>{prose(1, 90)}</p>": False, "<a b c>x</a>" * 30: True, "a### " * 90: True, None: None}
+    article = f"<p>{prose(1, 90)}</p>"
+    cases = {article: False, "<a b c>x</a>" * 30: True, "a### " * 90: True, None: None}
     pages = local_rows(spark, [(html,) for html in cases], "html string")
     labelled = dicts(pages.withColumn("junk", urls.is_junk_page(F.col("html"))))
     assert {row["html"]: row["junk"] for row in labelled} == cases

@@ -9,8 +9,8 @@ An event has `conv_id`, `turn` and `message_id`, which name a message, and `seq`
     regenerate   discards its text, so that a new answer can stream in
     delete       removes it, until a later message, edit or regenerate brings it back
 
-A rendered turn is `<|im_start|>role\\ntext<|im_end|>\\n`. The log is partitioned by conversation and
-by segment of `SEGMENT_TURNS` turn numbers, so one endless conversation spreads over many tasks.
+A rendered turn is `<|im_start|>role\\ntext<|im_end|>\\n`. The log is partitioned by conversation
+and by segment of `SEGMENT_TURNS` turn numbers, so one endless conversation spreads over many tasks.
 Folding and rendering share that one shuffle, and use Spark's own functions only.
 """
 
@@ -69,6 +69,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     like any other.
     """
     kind = F.col("kind")
+    precedence = F.array_position(F.lit(list(KINDS)), kind)
     known = (
         events.where(kind.isin(*KINDS))
         .select(
@@ -78,7 +79,7 @@ def fold_events(events: DataFrame) -> DataFrame:
             or_empty(F.when(kind != "regenerate", F.col("text"))).alias("text"),
         )
         .repartition(*_SEGMENT)
-        .withColumn("step", F.struct("seq", F.array_position(F.lit(list(KINDS)), kind), "text", kind))
+        .withColumn("step", F.struct("seq", precedence, "text", kind))
     )
     step, restart = F.col("step"), F.col("restart")
     last_restart = F.max(F.when(kind != "delta", step)).over(Window.partitionBy(*_MESSAGE))
@@ -134,7 +135,7 @@ def parse_turns(text: Column) -> Column:
 
     def parse(turn: Column) -> Column:
         header = F.substring_index(turn, "\n", 1)
-        body = turn.substr(F.length(header) + 2, F.length(turn) - F.length(header) - 1 - len(TURN_END))
+        body = F.substr(F.left(turn, F.length(turn) - len(TURN_END)), F.length(header) + 2)
         return F.struct(F.url_decode(header).alias("role"), unescape(body).alias("text"))
 
     return F.transform(F.array_remove(F.split(text, re.escape(TURN_START)), ""), parse)
@@ -144,7 +145,8 @@ def loss_text(text: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped."""
 
     def cut(span: Column) -> Column:
-        return unescape(text.substr((span.start + 1).cast("int"), (span.end - span.start).cast("int")))
+        start, end = span.start.cast("int"), span.end.cast("int")
+        return unescape(text.substr(start + 1, end - start))
 
     return F.array_join(F.transform(loss_spans, cut), "")
 
@@ -165,7 +167,8 @@ def digest_conversations(rendered: DataFrame) -> DataFrame:
 
     return (
         rendered.withColumn("turns", parse_turns(text))
-        .withColumns({"plain": F.array_join(plain, ""), "loss": loss_text(text, F.col("loss_spans"))})
+        .withColumn("plain", F.array_join(plain, ""))
+        .withColumn("loss", loss_text(text, F.col("loss_spans")))
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),

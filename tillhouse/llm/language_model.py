@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import count_sum
 from tillhouse.llm.log_bilinear import Examples, LogBilinear, Trainer
 from tillhouse.llm.texts import Texts, bounds_of, chunks, list_array, text_function
 from tillhouse.sources.scratch import materialize
@@ -105,7 +106,7 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
     is_end = F.col("token") == END
     n_tokens, n_distinct, n_texts = counts.agg(
-        F.zeroifnull(F.sum("count")), F.count("*"), F.zeroifnull(F.sum(F.when(is_end, F.col("count"))))
+        count_sum("count"), F.count("*"), count_sum(F.when(is_end, F.col("count")))
     ).first()
     frequent = (
         counts.where(~is_end)
@@ -150,11 +151,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
     )
     # Words beyond the head were scored as unseen. Those that have a count gain the difference.
+    difference = F.log10(F.col("count") / SMOOTHING + 1)
     gains = (
         scored.select("row", F.explode("rare").alias("token"))
         .join(model.counts, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain"))
+        .agg(F.count("*").alias("n_rare"), F.sum(difference).alias("gain"))
     )
     gain = F.zeroifnull("gain")
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
@@ -168,7 +170,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _unmodelled_mass(head: Head, n_tokens: int, n_distinct: int) -> float:
-    """The smoothed count of all words that the network does not tell apart, unseen ones included."""
+    """The smoothed count of the seen and unseen words that the network does not tell apart."""
     n_words = max(n_distinct - head.n_modelled, 0) + 1
     return n_tokens - int(head.counts[: head.n_modelled].sum()) + SMOOTHING * n_words
 
@@ -195,7 +197,8 @@ def _improve(
     for batch in batches:
         for _, texts in chunks(batch["text"], _CHUNK_BYTES):
             ranks, bounds, _ = head.rank(texts)
-            trainer.learn(network.examples(np.minimum(ranks, head.n_modelled), bounds), batch_tokens)
+            examples = network.examples(np.minimum(ranks, head.n_modelled), bounds)
+            trainer.learn(examples, batch_tokens)
             seen += len(ranks)
     if seen:
         parameters = trainer.model.parameters

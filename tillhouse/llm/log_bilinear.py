@@ -12,8 +12,8 @@ Teh, 2012), telling the true outcome from a few that are drawn by frequency.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -132,10 +132,8 @@ class LogBilinear:
 class Trainer:
     """Improves a copy of a model by AdaGrad."""
 
-    def __init__(self, model: LogBilinear, learning_rate: float, n_noise: int, seed: tuple[int, ...]):
-        self.model = LogBilinear(
-            model.frequencies, model.context, model.dimensions, model.parameters.copy()
-        )
+    def __init__(self, model: LogBilinear, learning_rate: float, n_noise: int, seed: Sequence[int]):
+        self.model = replace(model, parameters=model.parameters.copy())
         self._learning_rate = learning_rate
         self._n_noise = n_noise
         self._random = np.random.default_rng(seed)

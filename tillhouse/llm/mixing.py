@@ -42,7 +42,8 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
 
     def weigh(sources: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return sources.withColumn("weight", F.get(F.lit(list(map(float, cycle))), rank % len(cycle)))
+        weights = F.lit(list(map(float, cycle)))
+        return sources.withColumn("weight", F.get(weights, rank % len(cycle)))
 
     return weigh
 
@@ -87,7 +88,7 @@ class Mix:
         )
 
     def decisions(self) -> DataFrame:
-        """One row per document and budget, with its `copies` and the size that they have `taken`."""
+        """One row per document and budget, with its `copies` and their size, `taken`."""
         rows = self._sized.withColumn("budget", F.explode(F.lit(self._budgets)))
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return self._with_copies(rows).select(

@@ -71,7 +71,7 @@ class BaseRules:
         repeated = _in_repeated_window(owner, word_ids, self.window_words)
         n_repeat_words = np.bincount(owner[repeated], minlength=len(texts))
         is_short = words.ends - words.starts <= _SHORT_WORD_BYTES
-        per_word, per_char, per_line = (1 / np.maximum(n, 1) for n in (n_words, word_chars, n_lines))
+        per_word, per_char, per_line = 1 / np.maximum([n_words, word_chars, n_lines], 1)
         too_repetitive = 100 * n_repeat_words > self.max_repeat_percent * n_words
         return {
             "n_words": n_words,

@@ -2,7 +2,7 @@
 
 Encoding each field on its own gives other tokens than a model will see, because tokens cross the
 boundaries. Here a document is encoded once, the tokens' spans are joined to the sections that they
-overlap, and an explicit rule allots each token that overlaps several. All of it happens in one scan.
+overlap, and an explicit rule allots each token that overlaps several. That takes one scan.
 """
 
 from __future__ import annotations
@@ -71,7 +71,8 @@ def count_tokens(
     """
     if rule not in get_args(Rule):
         raise ValueError(f"unknown rule {rule!r}")
-    count = text_function(docs.sparkSession, partial(_count, vocabulary, rule), _COUNTED, CHUNK_BYTES)
+    compute = partial(_count, vocabulary, rule)
+    count = text_function(docs.sparkSession, compute, _COUNTED, CHUNK_BYTES)
     sections = F.zip_with(
         "sections", "counted.tokens", lambda section, tokens: section.withField("tokens", tokens)
     )
@@ -94,7 +95,9 @@ def _section(name: str, start: Column, end: Column) -> Column:
     return F.struct(F.lit(name).alias("name"), start.alias("start"), end.alias("end"))
 
 
-def _count(vocabulary: Vocabulary, rule: Rule, texts: Texts, sections: pa.Array) -> dict[str, object]:
+def _count(
+    vocabulary: Vocabulary, rule: Rule, texts: Texts, sections: pa.Array
+) -> dict[str, object]:
     tokens = vocabulary.encode(texts, with_offsets=True)
     n_sections = pc.fill_null(sections.value_lengths(), 0).to_numpy()
     starts, ends, order = _disjoint_spans(texts, sections.flatten(), owners(n_sections))
@@ -108,7 +111,8 @@ def _count(vocabulary: Vocabulary, rule: Rule, texts: Texts, sections: pa.Array)
     shared_firsts = np.column_stack([firsts, own_stops]).ravel()
     shared_counts = np.column_stack([own_firsts - firsts, stops - own_stops]).ravel()
     span, token = owners(shared_counts) // 2, ranges(shared_firsts, shared_counts)
-    overlap = np.minimum(ends[span], tokens.ends[token]) - np.maximum(starts[span], tokens.starts[token])
+    overlap_starts = np.maximum(starts[span], tokens.starts[token])
+    overlap = np.minimum(ends[span], tokens.ends[token]) - overlap_starts
 
     crossing, contest = np.unique(token, return_inverse=True)
     allotted = np.zeros(n_sections.sum())

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -147,7 +148,7 @@ class ToxicityModel:
     slope: float
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, max_p_value: float = 0.01) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0.01) -> DataFrame:
     """For each row: `doc_id`, `score` (the probability that it is toxic) and `passages`.
 
     The passages are the segments with a p-value up to `max_p_value`, in code points from 0, end
@@ -182,11 +183,8 @@ def fit_toxicity_model(
     with temporary_results():
         examples = _weighted_examples(docs, labels, settings)
         *fold_lexicons, lexicon = _fit_lexicons(examples, settings)
-
-        def scan_unseen(texts: Texts, folds: pa.Array) -> dict[str, object]:
-            return _scan_by_fold(fold_lexicons, texts, folds.to_numpy())
-
-        scanned = text_function(spark, scan_unseen, _SCANNED)("text", "fold").alias("scanned")
+        scan = text_function(spark, partial(_scan_unseen, fold_lexicons), _SCANNED)
+        scanned = scan("text", "fold").alias("scanned")
         unseen = materialize(examples.select("doc_id", "label", "weight", scanned))
         chance = _fit_chance_law(unseen.where(F.col("label") == 0), settings.min_log_odds)
         evidence = chance.evidence(F.col("scanned")).alias("evidence")
@@ -239,7 +237,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The weight of the `toxic` and of the `clean` texts that hold a word, per fold and chunk."""
     for batch in batches:
         for rows, texts in chunks(batch["text"], 4 << 20):
-            label, weight, fold = (batch[name][rows].to_numpy() for name in ("label", "weight", "fold"))
+            label, weight, fold = (
+                batch[name][rows].to_numpy() for name in ("label", "weight", "fold")
+            )
             tokens, token_ids, words = _tokenize(texts)
             pairs = np.sort(owners(tokens.counts) * len(words) + token_ids)
             text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], max(len(words), 1))
@@ -280,11 +280,7 @@ def _fit_lexicons(examples: DataFrame, settings: ToxicitySettings) -> list[Lexic
         {"opens_stem": F.row_number().over(by_stem) == 1}
         | {f"stem_{name}": F.sum(name).over(whole_stem) for name in tallies}
     )
-    candidates = [
-        entry
-        for number in numbers
-        for entry in _entries(number, totals[f"toxic_{number}"], totals[f"clean_{number}"], settings)
-    ]
+    candidates = [entry for number in numbers for entry in _entries(number, totals, settings)]
     entries = (
         words.select(F.inline(F.array_compact(F.array(*candidates))))
         .orderBy(F.desc(F.col("toxic") + F.col("clean")), "key", "lexicon", "is_stem")
@@ -311,10 +307,9 @@ def _fit_lexicons(examples: DataFrame, settings: ToxicitySettings) -> list[Lexic
     return list(map(lexicon, numbers))
 
 
-def _entries(
-    number: int, toxic_total: float, clean_total: float, settings: ToxicitySettings
-) -> list[Column]:
+def _entries(number: int, totals: Row, settings: ToxicitySettings) -> list[Column]:
     """A word's entry for one lexicon and that of its stem, each null unless it is needed."""
+    toxic_total, clean_total = totals[f"toxic_{number}"], totals[f"clean_{number}"]
     base_share = (toxic_total + 1) / (toxic_total + clean_total + 2)
     toxic, clean, stem_toxic, stem_clean = (
         F.col(f"{name}_{number}") for name in ("toxic", "clean", "stem_toxic", "stem_clean")
@@ -348,10 +343,11 @@ def _entries(
     ]
 
 
-def _scan_by_fold(lexicons: Sequence[Lexicon], texts: Texts, folds: np.ndarray) -> dict[str, object]:
+def _scan_unseen(lexicons: Sequence[Lexicon], texts: Texts, folds: pa.Array) -> dict[str, object]:
+    """Scan each text with the lexicon that was fitted without its fold."""
     n_tokens, segments = np.zeros(len(texts), np.int64), [None] * len(texts)
     for fold, lexicon in enumerate(lexicons):
-        rows = np.flatnonzero(folds == fold)
+        rows = np.flatnonzero(folds.to_numpy() == fold)
         scanned = lexicon.scan(texts.take(rows))
         n_tokens[rows] = scanned["n_tokens"]
         for row, found in zip(rows, scanned["segments"], strict=True):
@@ -371,7 +367,9 @@ def _fit_chance_law(clean: DataFrame, floor: float) -> ChanceLaw:
     return ChanceLaw(floor, (n_peaks + 1) / (n_tokens + 1), decay)
 
 
-def _fit_curve(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+def _fit_curve(
+    evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
     """The intercept and slope of a logistic regression with a light ridge, by Newton's method.
 
     One made-up clean text without evidence keeps such texts below one half when labels are scarce.

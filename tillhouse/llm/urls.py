@@ -26,7 +26,7 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.scratch import materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_HEX_ID = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{8,}+(?:-[0-9A-Fa-f]{4,}+)*+(?![0-9A-Za-z])"
+_HEX_ID = r"(?i)(?<![0-9a-z])(?=[a-f]*+[0-9])[0-9a-f]{8,}+(?:-[0-9a-f]{4,}+)*+(?![0-9a-z])"
 _TALLIES = ("pages", "labelled", "bad")
 
 
@@ -92,7 +92,7 @@ def judge_urls(
 def learn_templates(
     pages: DataFrame, is_bad: Column, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """For each `host` and path `shape`: its `template`, and that template's smoothed `bad_share`."""
+    """For each `host` and path `shape`: its `template`, with the smoothed `bad_share`."""
     labelled = _with_location(pages.select("url", is_bad.alias("is_bad")))
     shapes = materialize(
         labelled.groupBy("host", "shape")
@@ -114,7 +114,8 @@ def learn_templates(
     shapes = shapes.withColumn("template", F.concat_ws("/", "template", below))
 
     def smoothed(prior: Column) -> Column:
-        return (F.col("bad") + settings.smoothing * prior) / (F.col("labelled") + settings.smoothing)
+        weight = settings.smoothing
+        return (F.col("bad") + weight * prior) / (F.col("labelled") + weight)
 
     hosts = _tally(shapes, "host").select("host", smoothed(F.lit(overall_share)).alias("prior"))
     leaves = join_lookup(_tally(shapes, "host", "template"), hosts, ["host"]).select(
@@ -138,26 +139,25 @@ def is_junk_page(html: Column, *, min_words: int = 60, max_symbols_per_word: flo
 
 def _with_location(pages: DataFrame) -> DataFrame:
     url = or_empty("url")
-    return pages.withColumns(
-        {
-            "host": lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)),
-            "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
-        }
-    ).withColumn("shape", F.regexp_replace(F.regexp_replace("path", _HEX_ID, "{id}"), "[0-9]+", "{n}"))
+    return (
+        pages.withColumn("host", lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)))
+        .withColumn("path", F.regexp_extract(url, _HOST_AND_PATH, 2))
+        .withColumn("shape", F.regexp_replace("path", _HEX_ID, "{id}"))
+        .withColumn("shape", F.regexp_replace("shape", "[0-9]+", "{n}"))
+    )
 
 
 def _longest_fit(rules: Sequence[Rule]) -> Column:
     def precedence(rule: Rule) -> tuple[int, int, bool]:
         return len(rule.host + rule.path), len(rule.host), rule.verdict == "block"
 
-    dotted = F.concat(F.lit("."), "host")
-    fits = [
-        F.when(
-            dotted.endswith(lower_ascii(F.lit(f".{rule.host}"))) & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=precedence, reverse=True)
-    ]
+    def fit(rule: Rule) -> Column:
+        fits_host = F.concat(F.lit("."), "host").endswith(lower_ascii(F.lit(f".{rule.host}")))
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        found = F.struct(name.alias("rule"), verdict.alias("verdict"))
+        return F.when(fits_host & F.col("path").startswith(rule.path), found)
+
+    fits = map(fit, sorted(rules, key=precedence, reverse=True))
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
