@@ -53,11 +53,11 @@ class Training:
     vocabulary: int = 10_000
     context: int = 2
     dimensions: int = 16
-    noise_samples: int = 32
+    noise_samples: int = 48
     learning_rate: float = 0.08
     rounds: int = 2
     max_batch_tokens: int = 32_768
-    min_steps: int = 128
+    min_steps: int = 256
     head_tokens: int = 200_000
     seed: int = 0
 

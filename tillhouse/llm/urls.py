@@ -185,7 +185,8 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     )
     merged = F.format_string("{%s,+%d}", F.min("segment"), F.count("*") - 1)
     name = F.when(F.count("*") == 1, F.min("segment")).otherwise(merged)
-    names = named.groupBy(*node, "band").agg(F.replace(name, F.lit("*"), F.lit("%2A")).alias("branch"))
+    no_wildcard = F.replace(name, F.lit("*"), F.lit("%2A"))
+    names = named.groupBy(*node, "band").agg(no_wildcard.alias("branch"))
     branches = join_lookup(named, names, [*node, "band"]).drop("band")
     branch = F.when(F.isnotnull("segment"), F.coalesce("branch", F.lit("*")))
     return materialize(
