@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -134,6 +135,25 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert not (surplus or missing), f"surplus: {[*surplus][:3]}, missing: {[*missing][:3]}"
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the `jobs` that it ran, and the records that they `read` and `shuffled`."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    work["jobs"] = len(jobs)
+    for stage_id in {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage_id):
+            stage = store.lastStageAttempt(stage_id)
+            work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""

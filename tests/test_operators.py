@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from tests.support import by_key, dicts, session_setting
 from tillhouse.operators.asof import nearest_events
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_lookup
+from tillhouse.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    fits_broadcast,
+    join_lookup,
+    join_tiled,
+)
 from tillhouse.operators.quantiles import histogram_median
 from tillhouse.operators.running import number_rows
 from tillhouse.operators.sampling import stratified_sample
@@ -47,6 +52,15 @@ def test_a_key_with_a_third_of_the_rows_does_not_fall_to_one_task(spark):
     assert sum(sizes) == 30_000 and max(sizes) < 3000
 
 
+def test_a_key_that_is_crowded_on_both_sides_spreads_its_pairs_over_tasks(spark):
+    key = F.greatest(F.col("id"), F.lit(199)).alias("key")
+    left, right = (spark.range(210).select(key, F.col("id").alias(name)) for name in "ab")
+    pairs = join_tiled(left, right, "key", tile_rows=20).withColumn("task", F.spark_partition_id())
+    rows = dicts(pairs)
+    assert len(rows) == len({(row["a"], row["b"]) for row in rows}) == 200 * 200 + 10
+    assert max(Counter(row["task"] for row in rows).values()) < len(rows) / 4
+
+
 def test_size_is_measured_in_bytes_not_rows(spark):
     with session_setting(spark, BROADCAST_LIMIT_SETTING, "10000"):
         assert fits_broadcast(spark.range(100))

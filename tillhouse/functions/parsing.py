@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The shapes that number, date and time text must have, as a whole, to be read.
+# The decimal one has a single way to match a run of digits, so it never backtracks quadratically.
 DECIMAL_SHAPE = r"(?:[0-9]*\.)?[0-9]+"
 INTEGER_SHAPE = r"[0-9]+"
 SLASH_DATE_SHAPE = r"\d{1,2}/\d{1,2}/\d{4}"

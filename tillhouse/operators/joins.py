@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,10 @@ _DEFAULTS = {BROADCAST_LIMIT_SETTING: 32 * 1024 * 1024, HOT_KEY_SETTING: 50_000}
 
 # Keys beyond the hottest so many are shuffled; none of them holds over one row in this many.
 MAX_HOT_KEYS = 10_000
+MAX_HOT_BYTES = 32 * 1024 * 1024
+
+# So many keys are handed to a scan as a filter, which lets it skip files and row groups.
+MAX_PUSHED_KEYS = 500
 
 # What a value takes in a broadcast table, on top of its text.
 BYTES_PER_VALUE = 16
@@ -31,15 +35,23 @@ class Size(NamedTuple):
     bytes: int
 
 
-def measure(rows: DataFrame) -> Size:
-    """The size of a flat table. This scans it, so pass stored rows."""
-    row_bytes = F.lit(BYTES_PER_VALUE * len(rows.schema)).cast("bigint")
+def row_bytes(rows: DataFrame) -> Column:
+    """About the bytes that a row of a flat table takes in memory."""
+    total = F.lit(BYTES_PER_VALUE * len(rows.schema)).cast("bigint")
     for column in rows.schema:
         if isinstance(column.dataType, T.StringType | T.BinaryType):
-            row_bytes = row_bytes + F.coalesce(F.octet_length(column.name), F.lit(0))
+            total = total + F.coalesce(F.octet_length(column.name), F.lit(0))
         elif isinstance(column.dataType, T.ArrayType | T.MapType | T.StructType):
             raise TypeError(f"cannot measure the nested column {column.name}")
-    return Size(*rows.agg(F.count("*"), count_sum(row_bytes)).first())
+    return total
+
+
+def measure(rows: DataFrame) -> Size:
+    """The size of a flat table. This scans it, so pass stored rows. Literal rows need no job."""
+    if rows.isLocal():
+        sizes = [size for (size,) in rows.select(row_bytes(rows)).collect()]
+        return Size(len(sizes), sum(sizes))
+    return Size(*rows.agg(F.count("*"), count_sum(row_bytes(rows))).first())
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -47,24 +59,40 @@ def broadcast_limit(spark: SparkSession) -> int:
     return _setting(spark, BROADCAST_LIMIT_SETTING)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows `measure` within the broadcast limit."""
     return measure(rows).bytes <= broadcast_limit(rows.sparkSession)
 
 
-def matching_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in `wanted`. They are not shuffled if its keys prove small."""
+def matching_rows(
+    rows: DataFrame, wanted: DataFrame, key: str, size: Size | None = None
+) -> DataFrame:
+    """The rows whose key occurs in `wanted`. They are not shuffled if its keys prove small.
+
+    A `size` that `wanted` is known not to exceed can spare measuring it.
+    """
     keys = wanted.select(key)
-    return _semi_join(rows, F.broadcast(keys) if fits_broadcast(keys) else keys)
+    size = _size_of_keys(keys, size)
+    if size.bytes > broadcast_limit(rows.sparkSession):
+        return _semi_join(rows, keys)
+    if size.rows <= MAX_PUSHED_KEYS:
+        return rows.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    return _semi_join(rows, F.broadcast(keys))
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, size: Size | None = None) -> DataFrame:
     """Ahead of a join with `wanted`, drop the rows that cannot match, if that needs no shuffle.
 
-    The keys of a batch often fit a broadcast when its rows do not.
+    The keys of a batch often fit a broadcast when its rows do not. `size` is as above.
     """
     keys = wanted.select(key)
-    return _semi_join(rows, F.broadcast(keys)) if fits_broadcast(keys) else rows
+    fits = _size_of_keys(keys, size).bytes <= broadcast_limit(rows.sparkSession)
+    return _semi_join(rows, F.broadcast(keys)) if fits else rows
 
 
 def join_lookup(
@@ -74,8 +102,8 @@ def join_lookup(
 
     `lookup` holds one row per key at most, and `how` is "inner" or "left". The lookup is read more
     than once, so `materialize` it if it is costly. It is broadcast if it proves small. Otherwise
-    the hot keys of `rows`, whose number is bounded, are joined by broadcast where they lie, and
-    only the other rows are shuffled.
+    the hot keys of `rows` are joined by broadcast where they lie, and only the other rows are
+    shuffled. Should even their share of the lookup be too large, adaptive execution splits them.
     """
     if fits_broadcast(lookup):
         return _join_null_safe(rows, F.broadcast(lookup), on, how)
@@ -93,12 +121,56 @@ def join_lookup(
         return _join_null_safe(rows, lookup, on, how)
 
     hot, is_hot = F.broadcast(hot), key_hash == F.col("_hot")
-    hot_lookup = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
-    in_place = _join_null_safe(rows.join(hot, is_hot, "left_semi"), hot_lookup, on, how)
+    hot_lookup = materialize(lookup.join(hot, is_hot, "left_semi"))
+    if measure(hot_lookup).bytes > MAX_HOT_BYTES:
+        return _join_null_safe(rows, lookup, on, how)
+    hot_rows = rows.join(hot, is_hot, "left_semi")
+    in_place = _join_null_safe(hot_rows, F.broadcast(hot_lookup), on, how)
     shuffled = _join_null_safe(rows.join(hot, is_hot, "left_anti"), lookup, on, how)
     return in_place.unionByName(shuffled)
 
 
+def join_tiled(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1000) -> DataFrame:
+    """An inner join for keys that may be crowded on both sides. No pair is left out.
+
+    Each side of a crowded key is cut into slices of about `tile_rows`, and every two slices meet
+    under a key of their own, so the pairs of one key spread over many tasks.
+    """
+    sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
+    crowded = materialize(
+        sides.groupBy(key)
+        .agg(
+            F.ceil(F.count_if("_is_left") / tile_rows).alias("_left_slices"),
+            F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_right_slices"),
+        )
+        .where(F.greatest("_left_slices", "_right_slices") > 1)
+    )
+    if crowded.isEmpty():
+        return left.join(right, key)
+
+    tile = [key, "_left_slice", "_right_slice"]
+
+    def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_slices, other_slices = (F.greatest(f"{name}s", F.lit(1)) for name in (own, other))
+        return (
+            join_lookup(rows, crowded, [key], "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_slices))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_slices - 1)))
+            .select(*rows.columns, own, other)
+            # Tiles are small before they are paired, and must not be coalesced for that.
+            .repartition(shuffle_partitions(rows.sparkSession), *tile)
+        )
+
+    left = sliced(left, "_left_slice", "_right_slice")
+    right = sliced(right, "_right_slice", "_left_slice")
+    return left.join(right, tile).drop(*tile[1:])
+
+
+def _size_of_keys(keys: DataFrame, at_most: Size | None) -> Size:
+    is_small = at_most is not None and at_most.bytes <= broadcast_limit(keys.sparkSession)
+    return at_most if is_small else measure(keys)
+
+
 def _semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 

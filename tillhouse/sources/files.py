@@ -7,11 +7,32 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark writes `file:///x` in some places and `file:/x` in others.
+EMPTY_AUTHORITY = r"^(\w+:)///"
+
+
+def plain_path(uri: str) -> str:
+    """A URI as Spark reports it, in the form that `Files.qualify` gives."""
+    return unquote(re.sub(EMPTY_AUTHORITY, r"\1/", uri))
+
+
+def files_below(paths: Iterable[str], uris: Iterable[str]) -> dict[str, list[str]]:
+    """For each qualified path, those of the URIs that are that path or lie below it, in order."""
+    below: dict[str, list[str]] = {path: [] for path in paths}
+    for uri in uris:
+        place = plain_path(uri)
+        while place:
+            if place in below:
+                below[place].append(uri)
+            place = place.rpartition("/")[0]
+    return below
+
 
 def literal_path(path: str) -> str:
     """The path with its wildcard characters escaped, as Spark reads every path as a pattern."""
@@ -40,6 +61,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The length of a file in bytes."""
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getLen()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, if absent."""
         system, location = self._locate(path)

@@ -7,6 +7,8 @@ newest release, so they never see the output of a failed or stopped job::
     <root>/dw/sales_fact/<id>/part-....parquet
     <root>/_releases/0000000007.json
 
+Where a merge replaced some files of a folder, the release names the remaining files instead.
+
 A warehouse takes one writer at a time. No table is ever deleted; see `unused_folders`.
 """
 
@@ -20,7 +22,7 @@ from dataclasses import dataclass, field
 from pathlib import PurePosixPath
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillhouse.errors import ConcurrentPublish, MissingTable
 from tillhouse.sources.files import Files
@@ -54,7 +56,7 @@ class Release:
         return str(table) in self.tables
 
     def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table's rows, oldest first."""
+        """The folders, or single files, that hold the table's rows, oldest first."""
         return list(self.tables.get(str(table), []))
 
     def require(self, table: Table) -> None:
@@ -79,6 +81,10 @@ class Draft(Release):
         super().__init__(base.warehouse, base.number + 1, dict(base.tables), dict(base.notes))
         self.base = base
 
+    def snapshot(self) -> Release:
+        """The draft as it stands now, whatever is done to it later."""
+        return Release(self.warehouse, self.number, dict(self.tables), dict(self.notes))
+
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent. Those that exist keep their rows."""
         for table in tables:
@@ -125,6 +131,20 @@ def split_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    if table.lookup_key is None:
+        return rows.write
+    bloom_filter = {
+        f"parquet.bloom.filter.enabled#{table.lookup_key}": True,
+        f"parquet.bloom.filter.fpp#{table.lookup_key}": 0.00001,
+        f"parquet.bloom.filter.candidates.number#{table.lookup_key}": 10,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.max.bytes": 4 * 1024 * 1024,
+        "parquet.block.size": 16 * 1024 * 1024,
+    }
+    return rows.write.options(**bloom_filter)
+
+
 class Warehouse:
     """The tables under one root folder, which all executors must be able to reach."""
 
@@ -164,13 +184,13 @@ class Warehouse:
     def write(self, table: Table, rows: DataFrame) -> str:
         """Write rows to a new folder, which is no part of the table yet, and return its path."""
         folder = self.new_folder(table)
-        rows.write.parquet(folder)
+        _writer(table, rows).parquet(folder)
         return folder
 
     def write_split(self, table: Table, rows: DataFrame, column: str) -> dict[str, str]:
         """Like `write`, with one folder per value of `column`. Returns them by value, as text."""
         folder = self.new_folder(table)
-        rows.write.partitionBy(column).parquet(folder)
+        _writer(table, rows).partitionBy(column).parquet(folder)
         return {split_value(part): part for part in self.files.find(folder, f"{column}=*")}
 
     def create(self, *tables: Table) -> None:
@@ -193,17 +213,24 @@ class Warehouse:
     def unused_folders(self, kept_releases: int = 1) -> list[str]:
         """Folders that none of the newest releases needs, for an operator to retire.
 
+        Of a folder that is still needed in part, the files that merges have replaced are listed.
         Ask while no job is running, or its unpublished folders are listed too.
         """
         newest = self.current().number
-        used = {
-            "/".join(self.relative(folder).split("/")[:3])
+        named = {
+            path
             for number in range(max(newest - kept_releases, 0) + 1, newest + 1)
-            for folders in self.release(number).tables.values()
-            for folder in folders
+            for paths in self.release(number).tables.values()
+            for path in paths
         }
-        written = self.files.find(self.root, "[a-z]*/*/*")
-        return [folder for folder in written if self.relative(folder) not in used]
+        used = {"/".join(self.relative(path).split("/")[:3]) for path in named}
+        unused = []
+        for folder in self.files.find(self.root, "[a-z]*/*/*"):
+            if self.relative(folder) not in used:
+                unused.append(folder)
+            elif folder not in named:
+                unused += [file for file in self.files.find(folder, "part-*") if file not in named]
+        return unused
 
     def new_folder(self, table: Table) -> str:
         """An unused path for rows of the table."""

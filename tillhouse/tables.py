@@ -12,11 +12,15 @@ from tillhouse.invoice import COLUMNS, FIELDS, RAW_COLUMNS
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place in a warehouse, and its columns as Spark DDL."""
+    """A table's place in a warehouse, and its columns as Spark DDL.
+
+    Files get a Bloom filter on `lookup_key`, so a search for a few values skips nearly all of them.
+    """
 
     namespace: str
     name: str
     schema: str
+    lookup_key: str | None = None
 
     def __str__(self) -> str:
         return f"{self.namespace}.{self.name}"
@@ -53,6 +57,7 @@ LOG = Table(
     "etl_log",
     "run_id string, step_name string, status string, message string, log_time timestamp_ntz",
 )
+LOG_ARCHIVE = Table("etl", "etl_log_archive", f"{LOG.schema}, archive_month date")
 
 # Archived deliveries: each file's header, and its records one to a row.
 CSV_FILES = Table(
@@ -68,4 +73,10 @@ BACKLOG_LOADS = Table(
 )
 BACKLOG_RAW = Table("raw", "backlog_raw", f"load_id bigint, {RAW.schema}")
 
+# Loads that failed a check, and whether that was already with faulty invoices set aside.
+FAILED_LOADS = Table(
+    "raw", "failed_loads", f"{BACKLOG_LOADS.schema}, verdict string, was_lenient boolean"
+)
+FAILED_RAW = Table("raw", "failed_raw", BACKLOG_RAW.schema)
+
 INPUT_TABLES = (RAW, STAGING, FACT, LOG, CSV_FILES, CSV_LINES, BACKLOG_LOADS, BACKLOG_RAW)
