@@ -29,7 +29,7 @@ from tillhouse.plans.checks import fact_gate
 from tillhouse.plans.merging import merge_invoices
 from tillhouse.plans.revenue import daily_summary
 from tillhouse.sources.warehouse import split_value
-from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, FACT, RAW, Load
+from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, FACT, FAILED_LOADS, FAILED_RAW, RAW, Load
 
 
 @pytest.fixture
@@ -102,6 +102,21 @@ def test_quarantine_keeps_faulty_last_rows_and_loads_the_rest(warehouse):
     ]
 
 
+def test_a_failed_load_is_kept_for_a_lenient_backfill_and_unlisted_rows_stay(warehouse):
+    # Made-up loads: a sound one, one with a fault, one without a valid row, and one not listed.
+    sales = [[sale("a")], [sale("b"), sale("c", time="25:00")], [sale("d", total="")], [sale("e")]]
+    rows = [row for load_id, own in enumerate(sales) for row in numbered(own, load_id=load_id)]
+    put(warehouse, BACKLOG_RAW, rows)
+    put(warehouse, BACKLOG_LOADS, [Load(n, "f", datetime(2025, 1, 1))._asdict() for n in range(3)])
+    assert len(backfill(warehouse)) == 3 and backfill(warehouse) == []
+    retried = backfill(warehouse, quarantine=True)
+    assert [outcome.verdict for outcome in retried] == ["pass", "no_valid_rows"]
+    assert backfill(warehouse, quarantine=True) == []
+    assert by_key(warehouse.read(FACT)).keys() == {"a", "b"}
+    assert [*by_key(warehouse.read(FAILED_LOADS), "load_id")] == [2]
+    assert dicts(warehouse.read(FAILED_RAW)) + dicts(warehouse.read(BACKLOG_RAW)) == rows[3:]
+
+
 @pytest.mark.parametrize(
     "layout", [layouts.Plain(), layouts.Monthly(), layouts.Bucketed(3)], ids=str
 )

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
+import io
+import lzma
 import random
+import zipfile
 from datetime import datetime
 
 import pandas as pd
@@ -13,10 +17,12 @@ from tests.support import (
     HEADER,
     by_key,
     dicts,
+    frame,
     logged,
     numbered,
     sale,
     session_setting,
+    work_done,
     write_delivery,
 )
 from tillhouse import invoice
@@ -25,9 +31,10 @@ from tillhouse.functions.text import MISSING_MARKERS
 from tillhouse.jobs.exchange import export_csv
 from tillhouse.jobs.ingest import check_files, ingest_file, ingest_files, new_loads
 from tillhouse.jobs.transform import rebuild_staging
-from tillhouse.sources import csv_files
+from tillhouse.plans.deliveries import preflight
+from tillhouse.sources import csv_files, text_lines
 from tillhouse.sources.data_folder import read_table
-from tillhouse.tables import LOG, RAW, STAGING
+from tillhouse.tables import CSV_FILES, CSV_LINES, LOG, RAW, STAGING
 
 RECORD = ",".join(sale().values())
 UNQUOTED_FIELDS = ["", "007", " a ", '24" tv', 'a""b', "\\", "#", "é", *MISSING_MARKERS]
@@ -75,7 +82,7 @@ def test_a_field_may_span_many_splits(spark, warehouse, tmp_path):
 def test_columns_are_picked_by_name_and_the_first_of_a_repeated_name_counts(warehouse, tmp_path):
     path = tmp_path / "reordered.csv"
     header, record = ",".join(invoice.HEADERS[::-1]), ",".join(RECORD.split(",")[::-1])
-    path.write_text(f"\nNote,{header},Total\nhello,{record},99\n")
+    path.write_text(f"Note,{header},Total\nhello,{record},99\n")
     ingest_file(warehouse, path)
     assert raw_rows(warehouse) == numbered([sale()])
 
@@ -100,6 +107,7 @@ def test_a_header_alone_empties_raw(warehouse, tmp_path):
 BROKEN_FILES = {
     "no file at": None,
     "no header": b"",
+    "has no header": f" \n{HEADER}\n{RECORD}\n".encode(),
     "lacks these columns: City$": f"{HEADER.replace('City', 'city')}\n{RECORD}\n".encode(),
     "1 records have more fields": f"{HEADER}\n{RECORD}\n{RECORD},\n".encode(),
     "leave a quote open": f'{HEADER}\n"{RECORD}\n{RECORD}\n'.encode(),
@@ -125,13 +133,81 @@ def test_the_very_first_failure_is_logged_too(warehouse, tmp_path):
     assert logged(warehouse) == {"INGEST/FAIL": 1}
 
 
-def test_text_swallowed_by_a_runaway_quote_fails_the_file(spark, tmp_path, monkeypatch):
-    path = tmp_path / "runaway.csv"
-    path.write_text(f'{HEADER}\n"' + f"{RECORD}\n" * 50 + '"\n')
-    monkeypatch.setattr(csv_files, "RUNAWAY_QUOTE_BYTES", 500)
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-        (outcome,) = check_files(spark, [path])
-    assert "leave a quote open" in outcome.error
+@pytest.mark.parametrize("split_bytes", [2 * 10**6, 10**8])
+def test_a_huge_quoted_field_is_read_at_any_split_size(spark, warehouse, tmp_path, split_bytes):
+    sales = [sale("I-1", city=("x" * 999 + "\n") * 13_000), sale("I-2")]
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        ingest_file(warehouse, write_delivery(tmp_path / "huge.csv", sales))
+    assert raw_rows(warehouse) == numbered(sales)
+
+
+def test_plain_records_and_the_rest_after_an_unclosed_quote_are_never_shuffled(warehouse, tmp_path):
+    body = f"{RECORD}\n" * 5000
+    (tmp_path / "sound.csv").write_text(f"{HEADER}\n{body}")
+    (tmp_path / "open.csv").write_text(f'{HEADER}\n"{body}')
+    (tmp_path / "open.csv.gz").write_bytes(gzip.compress(f'{HEADER}\n"{body}'.encode()))
+    loads = new_loads(warehouse, sorted(tmp_path.glob("*.csv*")))
+    with work_done(warehouse.spark) as work:
+        *unclosed, sound = ingest_files(warehouse, loads)
+    assert all("leave a quote open" in outcome.error for outcome in unclosed)
+    assert sound.raw_cnt == 5000 and work["shuffled"] < 100
+
+
+def zipped(*members: bytes) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for number, member in enumerate(members):
+            archive.writestr(f"{number}.csv", member)
+    return content.getvalue()
+
+
+def test_packing_and_line_ends_change_no_row_and_damage_fails_its_file_only(warehouse, tmp_path):
+    lines = [f"\ufeff{HEADER}", RECORD.replace("North", '"a\rb\r\nc\n"'), "", RECORD]
+    packers = {"gz": gzip.compress, "zip": zipped, "xz": lzma.compress, "BZ2": bz2.compress}
+    sound = {
+        f"{number}.{suffix}": pack(line_end.join(lines).encode())
+        for number, line_end in enumerate(["\n", "\r\n", "\r"])
+        for suffix, pack in (packers | {"csv": bytes}).items()
+    }
+    damaged = {f"cut.{suffix}": sound[f"0.{suffix}"][:-5] for suffix in packers}
+    damaged |= {"two.zip": zipped(sound["0.csv"], b""), "none.zip": zipped(), "not.xz": b"text"}
+    for name, content in (damaged | sound).items():
+        (tmp_path / name).write_bytes(content)
+    loads = new_loads(warehouse, [tmp_path / name for name in damaged | sound])
+    outcomes = ingest_files(warehouse, loads)
+    errors = [csv_files.DAMAGED] * len(damaged) + [None] * len(sound)
+    assert [outcome.error for outcome in outcomes] == errors
+    for number in range(len(damaged) + 1, len(loads) + 1):
+        rows = dicts(warehouse.release(number).read(RAW))
+        expected = numbered([sale(city="a\rb\r\nc\n"), sale()])
+        assert sorted(rows, key=lambda row: row["raw_id"]) == expected
+
+
+def test_a_file_that_breaks_the_reader_costs_its_own_delivery_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_lines, "STREAMED_GZIP_BYTES", 0)
+    packed = gzip.compress(f"{HEADER}\r{RECORD}\r".encode())
+    (tmp_path / "cut 1.csv.gz").write_bytes(packed[:-20])
+    (tmp_path / "whole.csv.gz").write_bytes(packed)
+    cut, whole = check_files(spark, sorted(tmp_path.glob("*.gz")))
+    assert "damaged" in cut.error and (whole.error, whole.raw_cnt) == (None, 1)
+
+
+def test_archived_files_fare_as_preflight_says_whatever_their_line_numbers(spark, tmp_path):
+    headers = enumerate([HEADER, " ", None])
+    files = frame(spark, CSV_FILES, [{"file_id": n, "header_line": line} for n, line in headers])
+    lines = [
+        {"file_id": file_id, "line_no": (number - 3) * 10**9, "line_text": text}
+        for file_id in range(3)
+        for number, text in enumerate([HEADER] + [RECORD] * 39)
+    ]
+    lines, folder = frame(spark, CSV_LINES, lines), tmp_path / "archive"
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        csv_files.write_archived_files(files, lines, str(folder))
+    assert 3 < len([*folder.glob("*/*.txt")]) <= 3 + 8
+    outcomes = check_files(spark, [csv_files.archived_file_path(folder, n) for n in range(3)])
+    assert [outcome.raw_cnt for outcome in outcomes] == [40, 0, 0]
+    foreseen = by_key(preflight(files, lines), "file_id")
+    assert [not each.error for each in outcomes] == [foreseen[n]["would_ingest"] for n in range(3)]
 
 
 def test_a_folder_is_one_delivery_in_natural_name_order(warehouse, tmp_path):

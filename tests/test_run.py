@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import re
+import secrets
 from collections import defaultdict
 from datetime import datetime
 from functools import partial
@@ -32,7 +34,7 @@ from tillhouse.jobs.transform import set_up, transform_load
 from tillhouse.queries import catalog, deliveries, deliveries_sql
 from tillhouse.sources.database import embedded_database
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_FILES, FACT, RAW, STAGING, Load
+from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_FILES, FACT, LOG, RAW, STAGING, Load
 
 
 @pytest.fixture
@@ -96,6 +98,25 @@ def test_a_run_first_applies_the_loads_that_were_already_waiting(warehouse, load
     assert by_key(warehouse.read(FACT))["a"]["gender"] == "first"
 
 
+def test_a_truncated_file_between_two_good_ones_fails_alone(warehouse, loads, tmp_path):
+    cut = tmp_path / "cut.csv.gz"
+    cut.write_bytes(gzip.compress(Path(loads[0].file_name).read_bytes())[:-20])
+    reports = run_deliveries(warehouse, [loads[0], loads[1]._replace(file_name=str(cut)), loads[2]])
+    assert [run.outcome for run in reports] == ["loaded", "ingest_failed", "loaded"]
+    assert logged(warehouse)["INGEST/FAIL"] == 1 and report(warehouse).dw_cnt == 3
+
+
+def test_run_ids_that_clash_with_each_other_or_the_log_are_drawn_again(
+    warehouse, loads, monkeypatch
+):
+    put(warehouse, LOG, [{"run_id": "RUN_00000001", "step_name": "INGEST", "status": "FAIL"}])
+    draws = (f"{number // 2 % 6:08x}" for number in count())
+    monkeypatch.setattr(secrets, "token_hex", lambda _: next(draws))
+    reports = run_deliveries(warehouse, loads[1:])
+    drawn = sorted(run_id for run in reports for run_id in run.run_ids)
+    assert drawn == [f"RUN_{number:08x}" for number in (0, 2, 3, 4, 5)]
+
+
 def test_deliveries_may_not_share_an_id(warehouse, loads):
     with pytest.raises(Rejected, match="share a load id"):
         run_deliveries(warehouse, [loads[0], loads[2]._replace(load_id=loads[0].load_id)])

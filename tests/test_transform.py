@@ -8,13 +8,27 @@ from decimal import Decimal
 import pytest
 
 from tests import brute_force
-from tests.support import adopt, by_key, dicts, logged, numbered, put, sale, stop, stored_rows
+from tests.support import (
+    adopt,
+    by_key,
+    dicts,
+    logged,
+    numbered,
+    put,
+    sale,
+    stop,
+    stored_rows,
+    work_done,
+)
 from tillhouse.errors import MissingTable, Rejected
 from tillhouse.jobs.retry import RetryPolicy
 from tillhouse.jobs.run import report
 from tillhouse.jobs.transform import rebuild_staging, set_up, transform_load
+from tillhouse.operators.joins import broadcast_limit
 from tillhouse.plans.cleaning import FAILURES
 from tillhouse.plans.run_log import run_outcomes
+from tillhouse.sources.data_folder import read_table
+from tillhouse.sources.files import plain_path
 from tillhouse.tables import FACT, LOG, RAW, STAGING
 
 FIRST, SECOND = datetime(2025, 1, 1), datetime(2025, 1, 2, 3, 4, 5, 678901)
@@ -124,6 +138,33 @@ def test_a_repeated_id_in_the_merged_table_stops_the_publish(warehouse):
     assert not warehouse.current().has(STAGING)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_one_row_load_rewrites_one_file_and_checks_only_what_it_wrote(warehouse, sample_dir):
+    with warehouse.draft() as draft:
+        draft.replace(FACT, read_table(draft.spark, sample_dir, FACT).repartition(20))
+    before = set(warehouse.read(FACT).inputFiles())
+    load(warehouse, [sale("new")])
+    assert before < set(warehouse.read(FACT).inputFiles())
+
+    known = stored_rows(sample_dir, FACT)[0]["invoice_id"]
+    with work_done(warehouse.spark) as work:
+        outcome = load(warehouse, [sale(known, total="1")], SECOND)
+    (replaced,) = before - set(warehouse.read(FACT).inputFiles())
+    assert outcome.totals == report(warehouse)[2:]
+    assert by_key(warehouse.read(FACT))[known]["total"] == 1
+    assert plain_path(replaced) in warehouse.unused_folders()
+    if broadcast_limit(warehouse.spark) > 0:
+        assert work["shuffled"] < outcome.totals.dw_cnt / 10
+
+
+def test_rows_added_behind_the_gate_are_checked_against_all_others(warehouse):
+    load(warehouse, [sale("a")])
+    with warehouse.draft() as draft:
+        draft.append(FACT, draft.read(FACT))
+    with pytest.raises(Rejected, match="repeats 1 invoice ids"):
+        load(warehouse, [sale("b")], SECOND)
+
+
 def test_rebuilding_staging_replaces_it_unless_the_batch_fails(warehouse):
     put(warehouse, RAW, numbered([sale("old")]))
     assert rebuild_staging(warehouse) == 1

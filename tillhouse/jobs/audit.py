@@ -13,9 +13,11 @@ from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
-from tillhouse.sources.parquet import local_rows
-from tillhouse.sources.warehouse import Draft, Warehouse
-from tillhouse.tables import LOG, Load
+from pyspark.sql import functions as F
+
+from tillhouse.sources.parquet import local_rows, read_paths
+from tillhouse.sources.warehouse import Draft, Release, Warehouse
+from tillhouse.tables import LOG, LOG_ARCHIVE, Load
 
 logger = logging.getLogger(__name__)
 
@@ -49,9 +51,21 @@ class Event(NamedTuple):
     log_time: datetime
 
 
-def new_run_id() -> str:
-    """The id of one attempt at one step."""
-    return f"RUN_{secrets.token_hex(4)}"
+def new_run_ids(release: Release, count: int) -> list[str]:
+    """Ids for so many attempts, which differ from each other and from all in log and archive.
+
+    An id has only 32 bits, so chance alone would repeat one within some ten thousand runs.
+    """
+    folders = [*release.folders(LOG), *release.folders(LOG_ARCHIVE)]
+    ids: set[str] = set()
+    while len(ids) < count:
+        drawn = {f"RUN_{secrets.token_hex(4)}" for _ in range(count - len(ids))}
+        if folders:
+            logged = read_paths(release.spark, folders, "run_id string")
+            clashes = logged.where(F.col("run_id").isin(list(drawn))).distinct()
+            drawn -= {row.run_id for row in clashes.collect()}
+        ids |= drawn
+    return list(ids)
 
 
 def success_events(
@@ -75,6 +89,14 @@ def record(draft: Draft, events: Iterable[Event]) -> None:
     draft.accrue(LOG, draft.warehouse.write(LOG, rows))
 
 
+def write_apart(warehouse: Warehouse, runs: Sequence[Iterable[Event]]) -> list[str]:
+    """Write each run's events to a folder of its own, in one job, for releases to `accrue`."""
+    numbered = [(number, *event) for number, events in enumerate(runs) for event in events]
+    rows = local_rows(warehouse.spark, numbered, f"run int, {LOG.schema}")
+    folders = warehouse.write_split(LOG, rows, "run")
+    return [folders[str(number)] for number in range(len(runs))]
+
+
 @contextmanager
 def failure_logged(warehouse: Warehouse, step: str, loads: Sequence[Load]) -> Iterator[None]:
     """If the block raises, publish a FAIL row for each load and let the error pass on."""
@@ -82,9 +104,12 @@ def failure_logged(warehouse: Warehouse, step: str, loads: Sequence[Load]) -> It
         yield
     except (Exception, KeyboardInterrupt) as error:
         message = f"{type(error).__name__}: {error}"
-        events = [failure_event(new_run_id(), step, load.arrived_at, message) for load in loads]
         try:
             with warehouse.draft() as draft:
+                events = [
+                    failure_event(run_id, step, load.arrived_at, message)
+                    for run_id, load in zip(new_run_ids(draft, len(loads)), loads, strict=True)
+                ]
                 record(draft, events)
         except Exception:
             logger.exception("The failure of %s could not be written to the audit log.", step)

@@ -11,9 +11,20 @@ from tillhouse import invoice
 from tillhouse.functions.moments import moment
 from tillhouse.jobs import audit
 from tillhouse.jobs.transform import Gate, LoadOutcome, apply_loads
+from tillhouse.operators.joins import matching_rows
 from tillhouse.plans import backlog
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, FACT, Load, Table, typed_ddl
+from tillhouse.sources.parquet import local_rows
+from tillhouse.sources.warehouse import Draft, Warehouse
+from tillhouse.tables import (
+    BACKLOG_LOADS,
+    BACKLOG_RAW,
+    FACT,
+    FAILED_LOADS,
+    FAILED_RAW,
+    Load,
+    Table,
+    typed_ddl,
+)
 
 # A job holds a few figures per load in memory. A longer backlog is worked off in several merges.
 LOADS_PER_MERGE = 10_000
@@ -36,19 +47,25 @@ def backfill(
     """Apply the waiting loads in order of arrival; see `apply_loads`.
 
     Loads leave the backlog in the release that applies them. After a stop, calling this again
-    therefore neither skips a load nor applies one twice.
+    therefore neither skips a load nor logs one twice. Rows of loads that are not listed stay.
+
+    A load that fails moves to `FAILED_LOADS` and `FAILED_RAW`. A backfill with `quarantine` gives
+    those loads one more try. Like any late load, they then overwrite what was merged meanwhile.
     """
+    if quarantine:
+        _queue_failed_loads(warehouse)
     start = warehouse.current()
     if not start.folders(BACKLOG_LOADS):
         return []
-    waiting, raw = start.read(BACKLOG_LOADS), start.read(BACKLOG_RAW)
+    waiting = start.read(BACKLOG_LOADS)
     outcomes = []
     for loads, is_last in load_groups(waiting, loads_per_merge):
         with audit.audited_draft(warehouse, audit.PIPELINE, loads) as draft:
-            outcomes += apply_loads(draft, loads, raw, quarantine=quarantine)
+            applied = apply_loads(draft, loads, draft.read(BACKLOG_RAW), quarantine=quarantine)
+            _dequeue_rows(draft, applied, quarantine)
+            outcomes += applied
             if is_last:
                 draft.point(BACKLOG_LOADS, [])
-                draft.point(BACKLOG_RAW, [])
             else:
                 draft.replace(BACKLOG_LOADS, waiting.where(_arrived_after(loads[-1])))
             for gate in gates:
@@ -79,6 +96,39 @@ def store_invoice_history(warehouse: Warehouse) -> None:
         draft.replace(INVOICE_HISTORY, backlog.invoice_history(draft.read(FACT), batches))
 
 
+def _queue_failed_loads(warehouse: Warehouse) -> None:
+    """Put the loads that failed strict checks back into the backlog, unless they wait there."""
+    with warehouse.draft() as draft:
+        strict = draft.read_or_empty(FAILED_LOADS).where(~F.col("was_lenient"))
+        retried = strict.join(draft.read_or_empty(BACKLOG_LOADS), "load_id", "left_anti")
+        if not retried.isEmpty():
+            loads = draft.append(BACKLOG_LOADS, retried.select(*Load._fields))
+            draft.append(BACKLOG_RAW, matching_rows(draft.read(FAILED_RAW), loads, "load_id"))
+
+
+def _dequeue_rows(draft: Draft, outcomes: Sequence[LoadOutcome], was_lenient: bool) -> None:
+    """Take these loads' rows out of the backlog, and keep those of the loads that failed.
+
+    An outcome supersedes an earlier failure under the same load id.
+    """
+    is_applied = F.col("load_id").isin([outcome.load.load_id for outcome in outcomes])
+    if not draft.read_or_empty(FAILED_LOADS).where(is_applied).isEmpty():
+        for table in (FAILED_LOADS, FAILED_RAW):
+            draft.replace(table, draft.read(table).where(~is_applied))
+
+    failed = [outcome for outcome in outcomes if outcome.error]
+    has_failed = F.col("load_id").isin([outcome.load.load_id for outcome in failed])
+    target = F.when(has_failed, FAILED_RAW.name).otherwise(BACKLOG_RAW.name)
+    kept = draft.read(BACKLOG_RAW).where(has_failed | ~is_applied).withColumn("table", target)
+    folders = draft.warehouse.write_split(BACKLOG_RAW, kept, "table")
+    draft.point(BACKLOG_RAW, [folders[BACKLOG_RAW.name]] if BACKLOG_RAW.name in folders else [])
+    if failed:
+        entries = [(*outcome.load, outcome.verdict, was_lenient) for outcome in failed]
+        listed = local_rows(draft.spark, entries, FAILED_LOADS.schema).coalesce(1)
+        draft.accrue(FAILED_LOADS, draft.warehouse.write(FAILED_LOADS, listed))
+        draft.extend(FAILED_RAW, [folders[FAILED_RAW.name]] if FAILED_RAW.name in folders else [])
+
+
 def _arrived_after(load: Load) -> Column:
     arrived_at, at = F.col("arrived_at"), moment(load.arrived_at)
     return (arrived_at > at) | ((arrived_at == at) & (F.col("load_id") > load.load_id))

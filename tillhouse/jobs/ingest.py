@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import accumulate
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ from tillhouse.jobs import audit
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans import deliveries
 from tillhouse.sources import csv_files
-from tillhouse.sources.parquet import local_rows
+from tillhouse.sources.files import plain_path
+from tillhouse.sources.parquet import local_rows, read_paths
 from tillhouse.sources.scratch import temporary_results
-from tillhouse.sources.warehouse import Draft, Warehouse
-from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, CSV_LINES, RAW, Load
+from tillhouse.sources.text_lines import unreadable_file
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import BACKLOG_LOADS, BACKLOG_RAW, FAILED_LOADS, LOG, RAW, Load
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class IngestOutcome:
     error: str | None
     raw_cnt: int
     folders: tuple[str, ...] = ()
-    run_id: str = field(default_factory=audit.new_run_id)
+    run_id: str | None = None
 
     def events(self) -> list[audit.Event]:
         """The delivery's rows in the audit log."""
@@ -42,9 +46,12 @@ class IngestOutcome:
 
 
 def new_loads(warehouse: Warehouse, paths: Sequence[str], at: datetime | None = None) -> list[Load]:
-    """Loads for files that arrive together, in order, under ids that no waiting load has."""
-    waiting = warehouse.current().read_or_empty(BACKLOG_LOADS)
-    first_id = waiting.agg(F.zeroifnull(F.max("load_id"))).first()[0] + 1
+    """Loads for files that arrive together, in order, under ids that no stored load has."""
+    release = warehouse.current()
+    tables = (BACKLOG_LOADS, BACKLOG_RAW, FAILED_LOADS)
+    folders = [folder for table in tables for folder in release.folders(table)]
+    taken = read_paths(warehouse.spark, folders, "load_id bigint")
+    first_id = taken.agg(F.zeroifnull(F.max("load_id"))).first()[0] + 1 if folders else 1
     arrived_at = at or utc_now()
     return [Load(load_id, str(path), arrived_at) for load_id, path in enumerate(paths, first_id)]
 
@@ -52,6 +59,7 @@ def new_loads(warehouse: Warehouse, paths: Sequence[str], at: datetime | None =
 def ingest_file(warehouse: Warehouse, path: str, at: datetime | None = None) -> IngestOutcome:
     """Replace the raw table with the rows of a CSV file, or of a folder of CSV files.
 
+    A file may be packed as `.gz`, `.bz2`, `.xz` or a `.zip` of one member.
     Raises `Rejected`, and leaves the raw table as it was, if the file fails a check.
     """
     (outcome,) = ingest_files(warehouse, new_loads(warehouse, [path], at))
@@ -68,9 +76,12 @@ def ingest_files(warehouse: Warehouse, loads: Sequence[Load]) -> list[IngestOutc
     """
     with audit.failure_logged(warehouse, audit.INGEST, loads):
         outcomes = _write_raw(warehouse, loads)
-    for outcome in outcomes:
+        entries = audit.write_apart(warehouse, [outcome.events() for outcome in outcomes])
+    for outcome, entry in zip(outcomes, entries, strict=True):
         with audit.audited_draft(warehouse, audit.INGEST, [outcome.load]) as draft:
-            _enter(draft, [outcome])
+            draft.accrue(LOG, entry)
+            if not outcome.error:
+                draft.point(RAW, outcome.folders)
     return outcomes
 
 
@@ -81,9 +92,10 @@ def queue_files(warehouse: Warehouse, loads: Sequence[Load]) -> list[IngestOutco
     """
     with audit.audited_draft(warehouse, audit.INGEST, loads) as draft:
         outcomes = _write_raw(warehouse, loads)
-        _enter(draft, outcomes)
-        if passing := [outcome.load for outcome in outcomes if not outcome.error]:
-            entries = local_rows(warehouse.spark, passing, BACKLOG_LOADS.schema)
+        audit.record(draft, [event for outcome in outcomes for event in outcome.events()])
+        if passing := [outcome for outcome in outcomes if not outcome.error]:
+            draft.point(RAW, passing[-1].folders)
+            entries = local_rows(draft.spark, [each.load for each in passing], BACKLOG_LOADS.schema)
             draft.append(BACKLOG_LOADS, entries.coalesce(1))
             draft.extend(BACKLOG_RAW, [folder for each in outcomes for folder in each.folders])
     return outcomes
@@ -93,72 +105,71 @@ def check_files(spark: SparkSession, paths: Sequence[str]) -> list[IngestOutcome
     """What ingest would make of each file. Nothing is stored or logged."""
     loads = [Load(load_id, str(path), utc_now()) for load_id, path in enumerate(paths, 1)]
     with temporary_results():
-        _, parts = _read(spark, loads)
-    return [_judge(load, parts.get(load)) for load in loads]
+        _, findings = _read(spark, loads)
+    return [_judge(load, findings[load]) for load in loads]
 
 
 def _write_raw(warehouse: Warehouse, loads: Sequence[Load]) -> list[IngestOutcome]:
     """Judge the deliveries, and write each passing one's raw rows to a folder of its own."""
     with temporary_results():
-        lines, parts = _read(warehouse.spark, loads)
+        lines, findings = _read(warehouse.spark, loads)
         in_order = sorted(loads, key=lambda load: load.arrival)
-        outcomes = [_judge(load, parts.get(load)) for load in in_order]
-        filled = {outcome.load: parts[outcome.load] for outcome in outcomes if outcome.raw_cnt}
+        outcomes = [_judge(load, findings[load]) for load in in_order]
+        filled = {outcome.load: findings[outcome.load] for outcome in outcomes if outcome.raw_cnt}
         written = warehouse.write_split(RAW, _raw_rows(lines, filled), "load") if filled else {}
-    return [
-        replace(each, folders=(written[str(each.load.load_id)],)) if each.raw_cnt else each
-        for each in outcomes
-    ]
-
 
-def _enter(draft: Draft, outcomes: Sequence[IngestOutcome]) -> None:
-    """Log the outcomes, and let the last passing delivery be the raw table."""
-    audit.record(draft, [event for outcome in outcomes for event in outcome.events()])
-    if passing := [outcome for outcome in outcomes if not outcome.error]:
-        draft.point(RAW, passing[-1].folders)
+    def stored(outcome: IngestOutcome, run_id: str) -> IngestOutcome:
+        folders = (written[str(outcome.load.load_id)],) if outcome.raw_cnt else ()
+        return replace(outcome, folders=folders, run_id=run_id)
 
+    return list(map(stored, outcomes, audit.new_run_ids(warehouse.current(), len(outcomes))))
 
-def _files_and_lines(spark: SparkSession, uris: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """CSV files as the `files` and `lines` of `plans.deliveries`. `files` also has their `uri`."""
-    if uris:
-        records = csv_files.read_records(spark, uris)
-    else:
-        records = local_rows(spark, [], CSV_LINES.schema)
-    listed = local_rows(spark, [(uri,) for uri in set(uris)], "uri string")
-    is_header = F.col("line_no") == 0
-    headers = records.where(is_header).select("file_id", F.col("line_text").alias("header_line"))
-    files = listed.withColumn("file_id", csv_files.file_id(F.col("uri")))
-    return files.join(headers, "file_id", "left"), records.where(~is_header)
 
+def _read(
+    spark: SparkSession, loads: Sequence[Load]
+) -> tuple[DataFrame | None, dict[Load, list[Row] | str]]:
+    """The deliveries' records and, for each, a row of findings per filled file or why it has none.
 
-def _read(spark: SparkSession, loads: Sequence[Load]) -> tuple[DataFrame, dict[Load, list[Row]]]:
-    """The deliveries' lines and, for each delivery that exists, one row of findings per file."""
+    A file that makes Spark's reader fail costs its own delivery only: the others are read again.
+    """
     listing = csv_files.list_files(spark, [load.file_name for load in loads])
-    files, lines = _files_and_lines(spark, [uri for uris in listing.values() for uri in uris])
-    inspected = deliveries.inspect_files(files, lines, keep=["uri"])
-    findings = {row.uri: row for row in inspected.collect()}
-    return lines, {
-        load: [findings[uri] for uri in listing[load.file_name]]
-        for load in loads
-        if load.file_name in listing
-    }
-
-
-def _judge(load: Load, parts: Sequence[Row] | None) -> IngestOutcome:
-    if parts is None:
-        return IngestOutcome(load, f"no file at {load.file_name}", 0)
-    filled = [part for part in parts if part.header_cnt or part.record_cnt]
-    missing = next((part.missing_headers for part in filled if part.missing_headers), "")
-    unreadable_cnt = sum(part.unreadable_cnt for part in filled)
-    long_cnt = sum(part.long_cnt for part in filled)
-    problems = {
-        "the file has no header": not filled,
-        f"the header lacks these columns: {missing}": missing,
-        f"{unreadable_cnt} records are not UTF-8 or leave a quote open": unreadable_cnt,
-        f"{long_cnt} records have more fields than the header": long_cnt,
-    }
-    error = next((message for message, found in problems.items() if found), None)
-    return IngestOutcome(load, error, 0 if error else sum(part.record_cnt for part in filled))
+    findings = {load.file_name: f"no file at {load.file_name}" for load in loads}
+    records, surveyed = None, {}
+    while uris := [uri for files in listing.values() for uri in files]:
+        try:
+            records = csv_files.read_records(spark, uris)
+        except (Py4JJavaError, PySparkException) as error:
+            culprit = unreadable_file(error)
+            lost = [path for path, files in listing.items() if culprit in map(plain_path, files)]
+            if not lost:
+                raise
+            for path in lost:
+                findings[path] = f"{culprit} is damaged or cannot be read"
+                del listing[path]
+        else:
+            surveyed = {row.file_id: row for row in deliveries.survey_records(records).collect()}
+            break
+    for path, files in listing.items():
+        findings[path] = [surveyed[key] for key in dict.fromkeys(files.values()) if key in surveyed]
+    return records, {load: findings[load.file_name] for load in loads}
+
+
+def _judge(load: Load, parts: Sequence[Row] | str) -> IngestOutcome:
+    if isinstance(parts, str):
+        return IngestOutcome(load, parts, 0)
+    fault = next((part.file_fault for part in parts if part.file_fault), "")
+    missing = next((part.missing_headers for part in parts if part.missing_headers), "")
+    unreadable_cnt = sum(part.unreadable_cnt for part in parts)
+    long_cnt = sum(part.long_cnt for part in parts)
+    problems = [
+        (fault, fault),
+        (not parts, csv_files.NO_HEADER),
+        (missing, f"the header lacks these columns: {missing}"),
+        (unreadable_cnt, f"{unreadable_cnt} records are not UTF-8 or leave a quote open"),
+        (long_cnt, f"{long_cnt} records have more fields than the header"),
+    ]
+    error = next((message for found, message in problems if found), None)
+    return IngestOutcome(load, error, 0 if error else sum(part.record_cnt for part in parts))
 
 
 def _raw_rows(lines: DataFrame, passing: Mapping[Load, Sequence[Row]]) -> DataFrame:
@@ -170,6 +181,7 @@ def _raw_rows(lines: DataFrame, passing: Mapping[Load, Sequence[Row]]) -> DataFr
     ]
     columns = ", ".join(f"{name} int" for name in positions)
     schema = f"file_id bigint, load_id bigint, rows_before bigint, {columns}"
-    positioned = join_lookup(lines, local_rows(lines.sparkSession, placed, schema), ["file_id"])
+    records = lines.where(F.col("line_no") > 0)
+    positioned = join_lookup(records, local_rows(lines.sparkSession, placed, schema), ["file_id"])
     raw_id = (F.col("rows_before") + F.col("line_no")).alias("raw_id")
     return deliveries.raw_rows(positioned, [F.col("load_id").alias("load"), "load_id", raw_id])

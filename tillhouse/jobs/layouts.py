@@ -1,6 +1,6 @@
 """How the fact table lies in its folders, which decides what a merge costs.
 
-- `Plain` needs no set-up. A merge rewrites the table, and shuffles it if the batch is large.
+- `Plain` needs no set-up. A merge rewrites the files that hold one of the batch's invoices.
 - `Monthly` rewrites only the months that change. It suits corrections of recent sales.
 - `Bucketed` never shuffles the table, to merge or to check its key. It suits large batches.
 """
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.moments import month_start
+from tillhouse.jobs.file_merge import upsert_files
 from tillhouse.operators.joins import Size
-from tillhouse.plans.merging import merge_invoices, month_changes
+from tillhouse.plans.merging import REFRESHED_COLUMNS, merge_invoices, month_changes
 from tillhouse.sources.bucketed import read_bucketed, write_bucketed
 from tillhouse.sources.parquet import read_paths
 from tillhouse.sources.warehouse import Draft, Release, Warehouse, split_value
@@ -33,7 +34,7 @@ _LAYOUT_NOTE = f"{FACT}.layout"
 
 @dataclass(frozen=True)
 class Plain:
-    """One folder, in no particular order."""
+    """Files in no particular order. Storing the table afresh combines the small ones."""
 
     def read(self, release: Release) -> DataFrame:
         """The fact table, with whatever Spark can be told about its layout."""
@@ -45,7 +46,7 @@ class Plain:
 
     def merge(self, draft: Draft, batch: DataFrame, size: Size) -> None:
         """Merge a batch of at most that size into the fact table."""
-        self.store(draft, merge_invoices(self.read(draft), batch, size))
+        upsert_files(draft, FACT, batch, size, "invoice_id", REFRESHED_COLUMNS)
 
 
 @dataclass(frozen=True)

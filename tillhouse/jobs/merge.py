@@ -1,6 +1,6 @@
 """Merging staged batches into the stored fact table, and undoing merges.
 
-Any number of batches is merged in one rewrite. Each merge notes the release it started from and
+Any number of batches is merged in one pass. Each merge notes the release it started from and
 the batches it applied, which is all that `restore_fact` needs to go back to any moment.
 """
 
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from tillhouse import invoice
 from tillhouse.functions.moments import moment, utc_now
 from tillhouse.jobs import summary
+from tillhouse.jobs.gate import inherit_gate
 from tillhouse.jobs.layouts import layout_of, note_layout
-from tillhouse.operators.joins import join_lookup, measure
+from tillhouse.operators.joins import Size, join_lookup, measure
 from tillhouse.plans.merging import collapse_batches
 from tillhouse.sources.parquet import local_rows, read_paths
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Draft, Release, Warehouse
 from tillhouse.tables import FACT, STAGING, Table
 
@@ -50,10 +52,13 @@ def merge_staging(warehouse: Warehouse, batch_time: datetime | None = None) -> N
         merge_batches(draft, [StagedBatch(draft.folders(STAGING), batch_time or utc_now())])
 
 
-def merge_batches(draft: Draft, batches: Sequence[StagedBatch]) -> None:
-    """Change the draft's fact table as merging the batches one by one would."""
+def merge_batches(draft: Draft, batches: Sequence[StagedBatch], size: Size | None = None) -> None:
+    """Change the draft's fact table as merging the batches one by one would.
+
+    Their `size`, all together, is measured unless it is given.
+    """
     draft.create(FACT)
-    _apply(draft, batches)
+    _apply(draft, batches, size)
     has_merged = draft.notes.get(_MERGE_NOTE) != draft.base.notes.get(_MERGE_NOTE)
     _note_merge(draft, draft.base, [*(_noted_batches(draft) if has_merged else []), *batches])
 
@@ -74,6 +79,7 @@ def restore_fact(warehouse: Warehouse, as_of: datetime) -> None:
             return
         draft.point(FACT, base.folders(FACT))
         note_layout(draft, layout_of(base))
+        inherit_gate(draft, base)
         if draft.has(summary.DAILY_REVENUE):
             summary.rebuild_summary(draft)
         if replayed:
@@ -102,12 +108,12 @@ def _sound_rows(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return read_paths(spark, folders, STAGED_LOADS.schema).where(F.col("fault").isNull())
 
 
-def _apply(draft: Draft, batches: Sequence[StagedBatch]) -> None:
+def _apply(draft: Draft, batches: Sequence[StagedBatch], size: Size | None = None) -> None:
     rows = read_batches(draft.spark, batches)
-    batch = collapse_batches(rows) if len(batches) > 1 else rows
+    batch = materialize(collapse_batches(rows)) if len(batches) > 1 else rows
     if draft.has(summary.DAILY_REVENUE):
         summary.refresh_summary(draft, batch)
-    layout_of(draft).merge(draft, batch, measure(rows))
+    layout_of(draft).merge(draft, batch, size or measure(rows))
 
 
 def _note_merge(draft: Draft, base: Release, batches: Sequence[StagedBatch]) -> None:

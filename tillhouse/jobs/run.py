@@ -9,7 +9,6 @@ from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.errors import Rejected
 from tillhouse.jobs.backfill import backfill, load_groups
@@ -74,15 +73,16 @@ def run_deliveries(
     """Take delivered files into the fact table, with the result of running them one by one.
 
     The ingest step queues the files, and the transform step then merges the queue in a single
-    rewrite of the fact table. A file that fails a check skips its later steps and does not hold
-    up the others. A step that breaks down is retried. If the run stops all the same, calling it
-    again resumes at that step: queued files are not read a second time.
+    pass. A file that is damaged or fails a check skips its later steps and does not hold up the
+    others. A step that breaks down is retried. If the run stops all the same, calling it again
+    resumes at that step: queued files are not read a second time.
     """
     set_up(warehouse)
     opening = report(warehouse)
-    queued = _queued_sizes(warehouse.current())
+    queued, unlisted_ids = _survey_backlog(warehouse.current())
     fresh = [load for load in loads if load not in queued]
-    if len({load.load_id for load in (*queued, *fresh)}) < len(queued) + len(fresh):
+    ids = [*unlisted_ids, *[load.load_id for load in (*queued, *fresh)]]
+    if len(set(ids)) < len(ids):
         raise Rejected("different deliveries share a load id")
 
     ingests = retry.run(lambda: queue_files(warehouse, fresh)) if fresh else []
@@ -93,14 +93,14 @@ def run_deliveries(
     return reports
 
 
-def _queued_sizes(release: Release) -> dict[Load, int]:
-    """The loads that an earlier run left in the backlog, with their numbers of raw rows."""
-    if not release.folders(BACKLOG_LOADS):
-        return {}
-    loads = release.read(BACKLOG_LOADS)
-    counted = release.read(BACKLOG_RAW).groupBy("load_id").agg(F.count("*"))
-    sizes = dict(counted.join(loads, "load_id", "left_semi").collect())
-    return {load: sizes.get(load.load_id, 0) for group, _ in load_groups(loads) for load in group}
+def _survey_backlog(release: Release) -> tuple[dict[Load, int], list[int]]:
+    """The waiting loads with their numbers of raw rows, and the ids that only rows have."""
+    if not (release.folders(BACKLOG_LOADS) or release.folders(BACKLOG_RAW)):
+        return {}, []
+    sizes = dict(release.read_or_empty(BACKLOG_RAW).groupBy("load_id").count().collect())
+    groups = load_groups(release.read_or_empty(BACKLOG_LOADS))
+    queued = {load: sizes.pop(load.load_id, 0) for group, _ in groups for load in group}
+    return queued, list(sizes)
 
 
 def _report_runs(

@@ -5,23 +5,21 @@ Staging, the fact table and the step's log rows are published together, or not a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from decimal import Decimal
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import invoice
 from tillhouse.errors import Rejected
 from tillhouse.functions.moments import utc_now
 from tillhouse.jobs import audit
-from tillhouse.jobs.layouts import layout_of
+from tillhouse.jobs.gate import FactTotals, pass_gate
 from tillhouse.jobs.merge import STAGED_LOADS, StagedBatch, merge_batches, read_batches
-from tillhouse.operators.joins import join_lookup
-from tillhouse.plans import backlog, checks, cleaning
+from tillhouse.operators.joins import Size, join_lookup, row_bytes
+from tillhouse.plans import backlog, cleaning
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import FACT, LOG, RAW, STAGING, TEXT_FIELDS, Load, Table
 
@@ -34,13 +32,6 @@ LOAD_QUARANTINE = Table(
 Gate = Callable[[Draft], None]
 
 
-class FactTotals(NamedTuple):
-    """The size of the fact table."""
-
-    dw_cnt: int
-    total_revenue: Decimal
-
-
 @dataclass(frozen=True)
 class LoadOutcome:
     """What the transform step made of one load. A passing load has the `totals` right after it."""
@@ -49,7 +40,7 @@ class LoadOutcome:
     verdict: str
     staging_cnt: int
     totals: FactTotals | None
-    run_id: str = field(default_factory=audit.new_run_id)
+    run_id: str
 
     @property
     def error(self) -> str | None:
@@ -115,8 +106,11 @@ def apply_loads(
     draft.create(STAGING, FACT)
     listed = raw.where(F.col("load_id").isin([load.load_id for load in loads]))
     candidates = _stage(draft, listed, quarantine)
-    judged = {row.load_id: row for row in cleaning.judge_batches(candidates, ["load_id"]).collect()}
-    passing = [load for load in loads if _outcome(load, judged).verdict == cleaning.PASS]
+    bytes_needed = F.sum(row_bytes(candidates)).alias("bytes")
+    judged = cleaning.judge_batches(candidates, ["load_id"], bytes_needed).collect()
+    verdicts = {row.load_id: (row.verdict, row.staging_cnt) for row in judged}
+    sizes = {row.load_id: Size(row.staging_cnt, row.bytes) for row in judged if row.staging_cnt}
+    passing = [load for load in loads if load.load_id in sizes]
 
     totals: dict[Load, FactTotals] = {}
     if passing:
@@ -129,19 +123,18 @@ def apply_loads(
             last = candidates.where(F.col("load_id") == passing[-1].load_id)
             draft.replace(STAGING, last.select(*invoice.COLUMNS))
             batches = [StagedBatch(folders, load.arrived_at, load.load_id) for load in passing]
-        totals = dict(zip(passing, _merge_and_gate(draft, batches), strict=True))
-
-    outcomes = [_outcome(load, judged, totals.get(load)) for load in loads]
+        size = Size(*map(sum, zip(*sizes.values(), strict=True)))
+        totals = dict(zip(passing, _merge_and_gate(draft, batches, size), strict=True))
+
+    without_rows = (cleaning.NO_VALID_ROWS, 0)
+    outcomes = [
+        LoadOutcome(load, *verdicts.get(load.load_id, without_rows), totals.get(load), run_id)
+        for load, run_id in zip(loads, audit.new_run_ids(draft, len(loads)), strict=True)
+    ]
     audit.record(draft, [event for outcome in outcomes for event in outcome.events()])
     return outcomes
 
 
-def _outcome(load: Load, judged: Mapping[int, Row], after: FactTotals | None = None) -> LoadOutcome:
-    if (row := judged.get(load.load_id)) is None:
-        return LoadOutcome(load, cleaning.NO_VALID_ROWS, 0, after)
-    return LoadOutcome(load, row.verdict, row.staging_cnt, after)
-
-
 def _stage(draft: Draft, raw: DataFrame, quarantine: bool) -> DataFrame:
     if not quarantine:
         return draft.replace(STAGED_LOADS, cleaning.staging_candidates(raw, ["load_id"]))
@@ -153,20 +146,17 @@ def _stage(draft: Draft, raw: DataFrame, quarantine: bool) -> DataFrame:
     return candidates.where(is_sound)
 
 
-def _merge_and_gate(draft: Draft, batches: Sequence[StagedBatch]) -> list[FactTotals]:
+def _merge_and_gate(draft: Draft, batches: Sequence[StagedBatch], size: Size) -> list[FactTotals]:
     """Merge, check the written table's key, and give the table's totals after each batch.
 
     The last totals are measured. The earlier ones follow from what each later batch added.
     """
-    before = draft.read(FACT)
-    merge_batches(draft, batches)
-    written = checks.fact_gate(layout_of(draft).read(draft)).first()
-    if written.repeated_key_cnt:
-        raise Rejected(f"the merged fact table repeats {written.repeated_key_cnt} invoice ids")
-
-    totals = [FactTotals(written.dw_cnt, written.total_revenue)]
+    before = draft.snapshot()
+    merge_batches(draft, batches, size)
+    totals = [pass_gate(before, draft)]
     if len(batches) > 1:
-        moved = backlog.movements(before, read_batches(draft.spark, batches)).collect()
+        rows = read_batches(draft.spark, batches)
+        moved = backlog.movements(before.read(FACT), rows, size).collect()
         for later in sorted(moved, key=lambda row: row.load_order, reverse=True)[:-1]:
             rows, revenue = totals[-1]
             added = later.inserted_revenue + later.correction_revenue

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import invoice
 from tillhouse.functions.amounts import MONEY_OPERAND, count_sum, money, money_sum
-from tillhouse.operators.joins import join_lookup, prefilter
+from tillhouse.operators.joins import Size, join_lookup, prefilter
 from tillhouse.plans import cleaning
 from tillhouse.sources.scratch import materialize
 
@@ -56,9 +56,9 @@ def staged_batches(loads: DataFrame, raw: DataFrame, columns: Sequence[str]) ->
     return join_lookup(candidates.drop("fault"), stamps, ["load_id"])
 
 
-def movements(fact: DataFrame, batches: DataFrame) -> DataFrame:
+def movements(fact: DataFrame, batches: DataFrame, size: Size | None = None) -> DataFrame:
     """Per `load_order`, the invoices that the batch inserts and updates, and what they add."""
-    stored = prefilter(fact, batches, "invoice_id").withColumn("load_order", F.lit(0))
+    stored = prefilter(fact, batches, "invoice_id", size).withColumn("load_order", F.lit(0))
     columns = ["invoice_id", "load_order", "total"]
     versions = stored.select(columns).unionByName(batches.select(columns))
     previous = F.lag(F.zeroifnull("total")).over(_per_invoice())

@@ -49,9 +49,16 @@ def is_impossible(field: invoice.Field) -> Column:
     return field.conversion.is_impossible(F.col(field.raw_name), F.col(field.name))
 
 
+def is_too_wide() -> Column:
+    """Whether storing a typed row would cut more than trailing spaces."""
+    return any_holds(
+        significant_length(F.col(field.name)) > field.width for field in invoice.SIZED_FIELDS
+    )
+
+
 def is_unfit() -> Column:
     """Whether a typed row has over-wide text, or an id that might collide with another once cut."""
-    return any_holds([_is_too_wide(), F.length("invoice_id") > _ID_WIDTH])
+    return any_holds([is_too_wide(), F.length("invoice_id") > _ID_WIDTH])
 
 
 def type_rows(raw: DataFrame) -> DataFrame:
@@ -106,11 +113,11 @@ def lenient_candidates(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _fit(last.where(F.col("is_valid") | F.col("fault").isNotNull()), by)
 
 
-def judge_batches(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def judge_batches(candidates: DataFrame, by: Sequence[str] = (), *figures: Column) -> DataFrame:
     """Per batch of candidates, its `verdict` and its `staging_cnt`, which is 0 unless it passes.
 
     Deduplication left the ids unique, so only ids of full width can have become equal by being
-    cut. Only those are shuffled to check the key.
+    cut. Only those are shuffled to check the key. More aggregates can ride along as `figures`.
     """
     full_id = F.when(F.length("invoice_id") == _ID_WIDTH, F.col("invoice_id"))
     checks = {
@@ -120,7 +127,7 @@ def judge_batches(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         PASS: F.lit(True),
     }
     judged = candidates.groupBy(*by).agg(
-        first_that_holds(checks).alias("verdict"), F.count("*").alias("staging_cnt")
+        first_that_holds(checks).alias("verdict"), F.count("*").alias("staging_cnt"), *figures
     )
     passes = F.col("verdict") == PASS
     return judged.withColumn("staging_cnt", F.when(passes, F.col("staging_cnt")).otherwise(0))
@@ -134,18 +141,11 @@ def _typing_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     return typed, {"is_valid": invoice.is_valid(), "has_impossible": has_impossible}
 
 
-def _is_too_wide() -> Column:
-    """Whether storing a typed row would cut more than trailing spaces."""
-    return any_holds(
-        significant_length(F.col(field.name)) > field.width for field in invoice.SIZED_FIELDS
-    )
-
-
 def _faults() -> dict[str, Column]:
     breaks_constraint = any_holds(~rule for rule in invoice.constraints().values())
     return {
         "impossible_value": F.col("has_impossible"),
-        "too_wide": _is_too_wide(),
+        "too_wide": is_too_wide(),
         "broken_constraint": F.col("is_valid") & breaks_constraint,
     }
 

@@ -6,7 +6,7 @@ record or blank line to a row. They may be archive tables, a stream, or read fro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,9 +74,35 @@ def raw_rows(positioned: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def inspect_files(files: DataFrame, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def survey_records(file_records: DataFrame) -> DataFrame:
+    """From `csv_files.read_records`, each file's layout, `file_fault` and counts of records.
+
+    The text of the records is not read, only that of the headers.
+    """
+    is_record = (F.col("line_no") > 0).alias("is_record")
+    shape = F.when(F.col("is_record"), F.struct("field_cnt", "count"))
+    files = (
+        file_records.groupBy("file_id", "file_fault", "header_line", "field_cnt", is_record)
+        .count()
+        .groupBy("file_id", "file_fault")
+        .agg(F.max("header_line").alias("header_line"), F.collect_list(shape).alias("shapes"))
+    )
+
+    def count(counts: Callable[[Column], Column]) -> Column:
+        counted = F.filter("shapes", lambda shape: counts(shape.field_cnt))["count"]
+        return F.aggregate(counted, F.lit(0).cast("bigint"), lambda total, more: total + more)
+
+    counts = {
+        "record_cnt": count(lambda field_cnt: F.lit(True)),
+        "long_cnt": count(lambda field_cnt: field_cnt > F.col("header_cnt")),
+        "unreadable_cnt": count(F.isnull),
+    }
+    return layouts(files, keep=["file_fault", "shapes"]).withColumns(counts).drop("shapes")
+
+
+def inspect_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each file's layout, with counts of all, short, long and unreadable records."""
-    layout = layouts(files, keep)
+    layout = layouts(files)
     field_cnt, header_cnt, count = F.col("field_cnt"), F.col("header_cnt"), F.col("count")
     shapes = records(lines).groupBy("file_id", "field_cnt").count()
     return (

@@ -5,105 +5,110 @@ does not number records. `read_records` lets Spark split files like plain text i
 works out which lines belong together.
 
 Whether a line begins inside a quoted field depends on everything before it. So each split is
-traced under both assumptions, the one-row summaries of a file's splits settle which assumption
-holds for each, and only the few lines of multi-line records are regrouped.
+traced where it lies, under both assumptions, and the one-row summaries of a file's splits settle
+which assumption holds for each. Only the few lines of multi-line records are ever shuffled.
+
+A folder whose name ends in `PIECES_SUFFIX` is one file that was cut at line ends. Its pieces follow
+each other by the first number in their names, and only the first has the header.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import is_blank, opens_quote, stays_in_quote
-from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.files import Files, literal_path
+from tillhouse.functions.csv_text import count_fields, is_blank, opens_quote, stays_in_quote
+from tillhouse.functions.logic import first_that_holds, holds
+from tillhouse.operators.joins import join_lookup, shuffle_partitions
+from tillhouse.sources.files import EMPTY_AUTHORITY, Files, files_below, literal_path, plain_path
+from tillhouse.sources.parquet import local_rows
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.shipping import ship_package
+from tillhouse.sources.text_lines import read_lines
 
-# A split of more bytes than this that lies wholly inside one field betrays an unclosed quote.
-RUNAWAY_QUOTE_BYTES = 1024 * 1024
-
+PIECES_SUFFIX = ".pieces"
 RECORDS_PER_FILE = 1_000_000
 
-# Archived deliveries are unpacked into about this many files, unless these would be too short.
-_TARGET_PARTS = 50_000
-_MIN_PART_LINES = 50_000
+NO_HEADER = "the file has no header"
+DAMAGED = "the file is damaged, or is not one packed UTF-8 text"
 
-_EMPTY_AUTHORITY = r"^(\w+:)///"
+_PIECE = rf"(?<={re.escape(PIECES_SUFFIX)})/[^/0-9]*([0-9]*)[^/]*$"
 
+# For each assumption about its split: is a line inside quotes at its start, and the records begun.
+_TRACE = (
+    "line bigint, inside_if_outside boolean, begun_if_outside bigint, "
+    "inside_if_inside boolean, begun_if_inside bigint"
+)
 
-def file_id(uri: Column) -> Column:
-    """The id under which `read_records` reports a file of `list_files`."""
-    return F.xxhash64(F.regexp_replace(uri, _EMPTY_AUTHORITY, "$1/"))
 
-
-def list_files(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+def list_files(spark: SparkSession, paths: Sequence[str]) -> dict[str, dict[str, int]]:
     """For each path that exists, the URIs of the file itself or of all files below it.
 
-    A folder's files come in name order, with numbers compared by value.
+    Each URI has the id under which `read_records` reports it. A folder's files come in name order,
+    with numbers compared by value.
     """
     files = Files(spark)
     qualified = {path: files.qualify(path) for path in paths if files.exists(path)}
-    below: dict[str, list[str]] = {location: [] for location in qualified.values()}
-    if below:
-        for uri in sorted(_read_lines(spark, [*below]).inputFiles(), key=_natural_order):
-            location = unquote(re.sub(_EMPTY_AUTHORITY, r"\1/", uri))
-            while location:
-                if location in below:
-                    below[location].append(uri)
-                location = location.rpartition("/")[0]
-    return {path: below[location] for path, location in qualified.items()}
+    if not qualified:
+        return {}
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    uris = reader.load([*map(literal_path, set(qualified.values()))]).inputFiles()
+    listed = local_rows(spark, zip(uris), "uri string")
+    ids = dict(listed.select("uri", _file_id(F.col("uri"))).collect())
+    below = files_below(qualified.values(), sorted(uris, key=_natural_order))
+    return {path: {uri: ids[uri] for uri in below[place]} for path, place in qualified.items()}
 
 
 def read_records(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """The records of UTF-8 CSV files as `file_id`, `line_no` and `line_text`.
+    """The records of UTF-8 CSV files as `file_id`, `line_no`, `line_text` and `field_cnt`.
 
-    Blank lines are skipped. A file's header has `line_no` 0 and its records count from 1 without
-    gaps. `line_text` is null if a record is not UTF-8 or never closes a quoted field.
+    A file's first line begins its header, which has `line_no` 0 and also stands in `header_line`.
+    Its records count from 1 without gaps, and blank lines are skipped. Text and count are null if
+    a record is not UTF-8 or never closes a quoted field. `file_fault` is `DAMAGED`, `NO_HEADER`
+    or null.
     """
-    lines = _read_lines(spark, [unquote(uri) for uri in dict.fromkeys(uris)]).select(
-        file_id(F.col("_metadata.file_path")).alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-    )
+    ship_package(spark)
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     # Where Spark splits a file depends on the executors it has, so the files are scanned only once.
-    traced = materialize(_trace_lines(lines))
-    numbered = _number_lines(traced, materialize(_settle_splits(traced)))
+    traced = materialize(_trace_lines(read_lines(spark, uris).coalesce(tasks)))
+    lines = _number_lines(traced, materialize(_settle_splits(traced)))
+
+    keys = ["file_id", "file_fault", "line_no"]
     is_piece = F.col("begins_inside") | F.col("ends_inside")
-    whole = numbered.where(~is_piece & ~F.col("blank")).select("file_id", "line_no", "value")
-    records = whole.unionByName(materialize(_join_pieces(numbered.where(is_piece))))
-    return records.select("file_id", "line_no", F.try_validate_utf8("value").alias("line_text"))
+    whole = lines.where(~is_piece & ~F.col("blank")).select(*keys, "text", "field_cnt", "opening")
+    records = whole.unionByName(materialize(_join_pieces(lines.where(is_piece), keys)))
+    header_line = F.when(F.col("line_no") == 0, F.col("opening")).alias("header_line")
+    return records.select(*keys, F.col("text").alias("line_text"), "field_cnt", header_line)
 
 
 def write_archived_files(files: DataFrame, lines: DataFrame, folder: str) -> None:
-    """Turn archived deliveries back into CSV, each below `archived_file_path`.
+    """Turn archived deliveries back into CSV, each at its `archived_file_path`.
 
-    A long delivery becomes several consecutive files that each repeat its header, so that no
-    task has to write all of it.
+    A long delivery is written in pieces of about equal length, so that no task has all of it.
     """
-    part_length = max(_MIN_PART_LINES, lines.count() // _TARGET_PARTS)
-    body = lines.withColumn("part", F.greatest(F.floor(F.col("line_no") / part_length), F.lit(0)))
-    parts = body.select("file_id", "part").union(files.select("file_id", F.lit(0))).distinct()
-    headers = parts.join(files, "file_id").select(
-        "file_id", "part", F.col("header_line").alias("line_text")
-    )
+    headers = files.select("file_id", F.col("header_line").alias("line_text"))
+    order = [F.col("delivery"), F.asc_nulls_first("line_no")]
     (
-        headers.unionByName(body, allowMissingColumns=True)
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
-        .select("file_id", "part", "line_text")
-        .write.partitionBy("file_id", "part")
+        headers.unionByName(lines, allowMissingColumns=True)
+        .withColumn("delivery", F.concat(F.col("file_id").cast("string"), F.lit(PIECES_SUFFIX)))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("delivery", "line_text")
+        .write.partitionBy("delivery")
+        .option("maxRecordsPerFile", 0)
         .text(folder)
     )
 
 
 def archived_file_path(folder: str, archived_id: int) -> str:
     """Where `write_archived_files` puts one delivery."""
-    return f"{folder}/file_id={archived_id}"
+    return f"{folder}/delivery={archived_id}{PIECES_SUFFIX}"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -128,98 +133,154 @@ def read_written_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame
     return reader.csv(literal_path(folder), header=True, multiLine=True, lineSep="\n").fillna("")
 
 
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text([*map(literal_path, paths)], lineSep="\n", recursiveFileLookup=True)
+def _file_id(uri: Column) -> Column:
+    return F.xxhash64(F.regexp_replace(F.regexp_replace(uri, EMPTY_AUTHORITY, "$1/"), _PIECE, ""))
 
 
-def _natural_order(name: str) -> list[str | int]:
-    chunks = re.split(r"([0-9]+)", unquote(name))
+def _natural_order(uri: str) -> list[str | int]:
+    chunks = re.split(r"([0-9]+)", plain_path(uri))
     return [int(chunk) if index % 2 else chunk for index, chunk in enumerate(chunks)]
 
 
-def _trace_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add what `_begins_inside` needs to a sequence of lines, or of splits.
-
-    A step ends inside quotes if it began outside and `opens`, or began inside and `stays`. So it
-    either keeps the state, flips it, or fixes it whatever came before. The state before a step is
-    the one last fixed, flipped as often as it was since.
-    """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays = F.col("opens"), F.col("stays")
-    flipped = F.count_if(opens & ~stays).over(earlier) % 2 == 1
-    fixed = F.last(F.when(opens == stays, opens != F.col("flipped")), ignorenulls=True)
-    return steps.withColumn("flipped", flipped).withColumn("fixed", fixed.over(earlier))
-
-
-def _begins_inside(at_first_step: Column | bool) -> Column:
-    return F.coalesce("fixed", F.lit(at_first_step)) != F.col("flipped")
-
-
-def _ends_inside(at_first_step: Column | bool) -> Column:
-    return F.when(_begins_inside(at_first_step), F.col("stays")).otherwise(F.col("opens"))
-
-
-def _records_begun(split_inside: Column) -> Column:
-    return F.when(split_inside, F.col("begun_if_inside")).otherwise(F.col("begun_if_outside"))
+def _ends_inside(begins_inside: Column) -> Column:
+    """A line or split ends inside quotes if it began outside and `opens`, or inside and `stays`."""
+    return F.when(begins_inside, F.col("stays")).otherwise(F.col("opens"))
 
 
 def _trace_lines(lines: DataFrame) -> DataFrame:
-    """Trace each split, and count the records begun in it so far under both assumptions."""
-    text = F.col("value")
-    in_split = Window.partitionBy("file_id", "split").orderBy("line")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Mark and measure each line, and add its `_TRACE`. Only the marks leave the JVM."""
+    text = F.col("text")
     marked = lines.withColumns(
         {
-            "opens": opens_quote(text),
-            "stays": stays_in_quote(text),
-            "blank": is_blank(text),
-            "bytes": F.octet_length(text),
+            "split": F.xxhash64("uri", "split_start"),
+            "opens": holds(opens_quote(text)),
+            "stays": text.isNull() | stays_in_quote(text),
+            "blank": holds(is_blank(text)),
+            "is_damage": text.isNull(),
+            "text": F.try_validate_utf8(text),
         }
     )
-    return _trace_quotes(marked, in_split).withColumns(
-        {
-            "begun_if_outside": F.count_if(~_begins_inside(False) & ~F.col("blank")).over(so_far),
-            "begun_if_inside": F.count_if(~_begins_inside(True) & ~F.col("blank")).over(so_far),
-        }
+    trace = F.arrow_udf(_trace_splits, _TRACE).asNondeterministic()
+    traced = marked.withColumn("trace", trace(F.struct("split", "opens", "stays", "blank")))
+    uri, is_first = F.col("uri"), F.col("line") == 0
+    return (
+        traced.select(*marked.columns, "trace.*")
+        .withColumns(
+            {
+                "field_cnt": count_fields(text),
+                "opening": F.when(is_first, text),
+                "opens_file": F.when(is_first, _file_id(uri)),
+                "piece": F.when(is_first, F.regexp_extract(uri, _PIECE, 1).try_cast("bigint")),
+            }
+        )
+        .drop("uri")
     )
 
 
-def _number_lines(traced: DataFrame, splits: DataFrame) -> DataFrame:
-    """Give each line the number of its record within the file."""
-    split_inside = F.col("split_inside")
-    return join_lookup(traced, splits, ["file_id", "split"]).withColumns(
-        {
-            "line_no": F.col("begun_before") + _records_begun(split_inside) - 1,
-            "begins_inside": _begins_inside(split_inside),
-            "ends_inside": _ends_inside(split_inside),
-        }
-    )
+def _trace_splits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Run through a partition's lines in order. A window would have to shuffle them first."""
+    current = None
+    for batch in filter(len, batches):
+        split, opens, stays, blank = (
+            field.to_numpy(zero_copy_only=False) for field in batch.flatten()
+        )
+        parts = []
+        for edges in pairwise([0, *np.flatnonzero(split[1:] != split[:-1]) + 1, len(batch)]):
+            rows = slice(*edges)
+            if split[rows.start] != current:
+                current, line_cnt, carried = split[rows.start], 0, [(False, 0), (True, 0)]
+            part = [line_cnt + np.arange(rows.stop - rows.start)]
+            for assumption, (inside, begun) in enumerate(carried):
+                states = _quote_states(inside, opens[rows], stays[rows])
+                part += [states[:-1], begun + np.cumsum(~states[:-1] & ~blank[rows])]
+                carried[assumption] = states[-1], part[-1][-1]
+            line_cnt += len(part[0])
+            parts.append(part)
+        names = [field.split()[0] for field in _TRACE.split(",")]
+        yield pa.StructArray.from_arrays([*map(np.concatenate, zip(*parts, strict=True))], names)
+
+
+def _quote_states(initial: bool, opens: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    """Whether the text is inside quotes before each step, and after the last.
+
+    A step keeps the state, flips it, or fixes it whatever came before. So a state is the one last
+    fixed, flipped as often as it was since.
+    """
+    opens, stays = np.append(initial, opens), np.append(initial, stays)
+    flipped = np.logical_xor.accumulate(opens & ~stays)
+    last_fixed = np.maximum.accumulate(np.where(opens == stays, np.arange(len(opens)), 0))
+    return (opens != flipped)[last_fixed] != flipped
 
 
 def _settle_splits(traced: DataFrame) -> DataFrame:
-    """Per split, whether it begins inside quotes and how many records began before it."""
-    splits = traced.groupBy("file_id", "split").agg(
-        F.max_by(_ends_inside(False), "line").alias("opens"),
-        F.max_by(_ends_inside(True), "line").alias("stays"),
+    """Per split, whether it begins inside quotes, the records before it, and how its file ends."""
+    splits = traced.groupBy("split", "split_start").agg(
+        F.max("opens_file").alias("file_id"),
+        F.max("piece").alias("piece"),
+        F.max_by(_ends_inside(F.col("inside_if_outside")), "line").alias("opens"),
+        F.max_by(_ends_inside(F.col("inside_if_inside")), "line").alias("stays"),
         F.max("begun_if_outside").alias("begun_if_outside"),
         F.max("begun_if_inside").alias("begun_if_inside"),
-        F.sum("bytes").alias("bytes"),
+        F.min_by("blank", "line").alias("begins_blank"),
+        F.bool_or("is_damage").alias("is_damaged"),
     )
-    in_file = Window.partitionBy("file_id").orderBy("split")
-    inside = _begins_inside(False)
-    begun = _records_begun(inside)
-    return _trace_quotes(splits, in_file).select(
-        "file_id",
-        "split",
-        inside.alias("split_inside"),
-        (F.sum(begun).over(in_file) - begun).alias("begun_before"),
-        (inside & (begun == 0) & (F.col("bytes") > RUNAWAY_QUOTE_BYTES)).alias("runaway"),
+    in_file = Window.partitionBy("file_id").orderBy("piece", "split_start")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    # The reasoning of `_quote_states`, with splits as the steps.
+    opens, stays, flipped, inside = map(F.col, ("opens", "stays", "flipped", "split_inside"))
+    last_fixed = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(earlier)
+    begun = _assuming("begun")
+    faults = {
+        DAMAGED: F.bool_or("is_damaged").over(whole),
+        NO_HEADER: F.first("begins_blank").over(whole),
+    }
+    is_unclosed = F.last(_ends_inside(inside)).over(whole)
+    return (
+        splits.withColumn("flipped", F.count_if(opens & ~stays).over(earlier) % 2 == 1)
+        .withColumn("split_inside", holds(last_fixed) != flipped)
+        .select(
+            "split",
+            "file_id",
+            "split_inside",
+            F.row_number().over(in_file).alias("split_no"),
+            F.zeroifnull(F.sum(begun).over(earlier)).alias("begun_before"),
+            F.when(is_unclosed, F.sum(begun).over(whole) - 1).alias("unclosed_no"),
+            first_that_holds(faults).alias("file_fault"),
+        )
+    )
+
+
+def _assuming(name: str) -> Column:
+    """The traced value under the assumption that holds for the split."""
+    if_inside, if_outside = F.col(f"{name}_if_inside"), F.col(f"{name}_if_outside")
+    return F.when(F.col("split_inside"), if_inside).otherwise(if_outside)
+
+
+def _number_lines(traced: DataFrame, splits: DataFrame) -> DataFrame:
+    """Give each line the number of its record within the file."""
+    return join_lookup(traced, splits, ["split"]).withColumns(
+        {
+            "line_no": F.col("begun_before") + _assuming("begun") - 1,
+            "begins_inside": _assuming("inside"),
+            "ends_inside": _ends_inside(_assuming("inside")),
+        }
     )
 
 
-def _join_pieces(pieces: DataFrame) -> DataFrame:
+def _join_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Multi-line records from their lines. Text swallowed by an unclosed quote is not gathered."""
-    gathered = F.collect_list(F.when(~F.col("runaway"), F.struct("split", "line", "value")))
-    unclosed = F.bool_or("runaway") | F.bool_and("ends_inside")
-    text = F.when(~unclosed, F.array_join(F.sort_array(gathered)["value"], "\n"))
-    return pieces.groupBy("file_id", "line_no").agg(text.alias("value"))
+    text = F.col("text")
+    is_swallowed = F.col("begins_inside") & F.col("line_no").eqNullSafe(F.col("unclosed_no"))
+    line_end = F.when(F.col("ends_inside") & F.col("has_line_feed"), "\n").otherwise("")
+    gathered = F.collect_list(F.struct("split_no", "line", F.concat(text, line_end).alias("text")))
+    is_readable = ~F.bool_and("ends_inside") & F.bool_and(text.isNotNull())
+    return (
+        pieces.where(~is_swallowed)
+        .groupBy(*keys)
+        .agg(F.when(is_readable, F.array_join(F.sort_array(gathered)["text"], "")).alias("text"))
+        .withColumns(
+            {"field_cnt": count_fields(text), "opening": F.when(F.col("line_no") == 0, text)}
+        )
+    )
