@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.logic import holds
+from tillhouse.functions.parsing import empty_to_null
+from tillhouse.functions.text import fold_label
 from tillhouse.models.features import log_band, sale_hour
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.fact_profile import AMOUNT_TOLERANCE, amount_gaps
 from tillhouse.sources.scratch import materialize
 
 _CONTEXT = ("trait", "context")
+_LABELS = ("city", "product_line", "customer_type", "gender")
 
 
 def score_invoices(fact: DataFrame, staging: DataFrame, rare_share: float = 0.01) -> DataFrame:
@@ -25,21 +28,33 @@ def score_invoices(fact: DataFrame, staging: DataFrame, rare_share: float = 0.01
 
     `anomaly_score` adds up the surprise of its traits, in bits. `main_reason` names its rarest
     trait and `reason_share` is that trait's share; `is_anomaly` says it lies below `rare_share`.
-    A missing value is no surprise, and neither is anything in a context that was never seen.
+    Case and padding of labels are ignored, and a missing value is no surprise. Where a context is
+    missing, or too thin to show anything as rare, the value is held against all contexts together.
     """
     # An update changes price and total but not cogs, so such rows are no model of a delivery.
     as_delivered = fact.where(~holds(F.abs(amount_gaps()["cogs_gap"]) > AMOUNT_TOLERANCE))
-    in_context = Window.partitionBy(*_CONTEXT)
-    learned = materialize(
+    context, count = F.col("context"), F.col("count")
+    # The null context stands for all contexts together.
+    counts = materialize(
         _trait_rows(as_delivered)
         .groupBy(*_CONTEXT, "value")
         .count()
-        .withColumn("as_rare", F.sum("count").over(in_context.orderBy("count")))
+        .withColumn("context", F.explode(F.array_distinct(F.array(context, F.lit(None)))))
+        .groupBy(*_CONTEXT, "value")
+        .agg(F.sum(count).alias("count"))
+    )
+    # The window sees a context's distinct counts, which are few however many values it has.
+    rarities = (
+        counts.groupBy(*_CONTEXT, "count")
+        .agg(F.sum(count).alias("rows"))
+        .withColumn("as_rare", F.sum("rows").over(Window.partitionBy(*_CONTEXT).orderBy(count)))
     )
-    values = learned.drop("count")
-    contexts = learned.groupBy(*_CONTEXT).agg(F.sum("count").alias("seen"))
+    values = join_lookup(counts, materialize(rarities), [*_CONTEXT, "count"]).drop("count", "rows")
+    contexts = counts.groupBy(*_CONTEXT).agg(F.sum(count).alias("seen"))
 
-    traits = join_lookup(_trait_rows(staging), values, [*_CONTEXT, "value"], "left")
+    traits = join_lookup(_trait_rows(staging), contexts, _CONTEXT, "left")
+    traits = traits.withColumn("context", F.when(F.col("seen") * rare_share >= 1, context))
+    traits = join_lookup(traits.drop("seen"), values, [*_CONTEXT, "value"], "left")
     traits = join_lookup(traits, contexts, _CONTEXT, "left")
     share = (F.zeroifnull("as_rare") + 1) / (F.zeroifnull("seen") + 1)
     return traits.groupBy("invoice_id").agg(
@@ -54,7 +69,6 @@ def _traits() -> dict[str, tuple[Column, Column]]:
     """Each trait's context and value."""
     anywhere, line = F.lit(""), F.col("product_line")
     gaps = {**amount_gaps(), "income_gap": F.col("gross_income") - F.col("tax_5_percent")}
-    labels = ("city", "product_line", "customer_type", "gender")
     return {
         "price_for_line": (line, log_band("unit_price", 0.25)),
         "quantity_for_line": (line, log_band("quantity", 0.5)),
@@ -64,19 +78,23 @@ def _traits() -> dict[str, tuple[Column, Column]]:
         "margin": (anywhere, F.floor(F.col("gross_margin_percentage") * 1000)),
         "weekday": (anywhere, F.weekday("date")),
         "hour": (anywhere, sale_hour()),
-        **{name: (anywhere, F.col(name)) for name in labels},
+        **{name: (anywhere, F.col(name)) for name in _LABELS},
         **{name: (anywhere, F.abs(gap) > AMOUNT_TOLERANCE) for name, gap in gaps.items()},
     }
 
 
 def _trait_rows(invoices: DataFrame) -> DataFrame:
     """One row per invoice and filled trait. Contexts and values are only compared, so hashed."""
+
+    def hashed(column: Column) -> Column:
+        return F.when(column.isNotNull(), F.xxhash64(column))
+
     traits = [
-        F.when(
-            value.isNotNull(),
-            F.struct(F.xxhash64(context).alias("context"), F.xxhash64(value).alias("value")),
-        )
+        F.struct(hashed(context).alias("context"), hashed(value).alias("value"))
         for context, value in _traits().values()
     ]
-    rows = invoices.select("invoice_id", F.posexplode(F.array(traits)).alias("trait", "pair"))
-    return rows.dropna(subset="pair").select("invoice_id", "trait", "pair.*")
+    folded = {name: empty_to_null(fold_label(F.col(name))) for name in (*_LABELS, "branch")}
+    rows = invoices.withColumns(folded).select(
+        "invoice_id", F.posexplode(F.array(traits)).alias("trait", "pair")
+    )
+    return rows.select("invoice_id", "trait", "pair.*").dropna(subset="value")
