@@ -18,6 +18,7 @@ from tests.support import (
     run_sql,
     sale,
     stored_rows,
+    work_done,
     write_parquet,
 )
 from tillhouse.queries import streams_sql
@@ -188,3 +189,17 @@ def test_a_keyed_table_sheds_outdated_rows(spark, warehouse, monkeypatch):
     release = warehouse.current()
     assert sorted(table.read(release).collect()) == [("a", 2), ("b", 3)]
     assert release.read(table.stored).count() == 3
+
+
+def test_looking_up_a_few_keys_skips_the_files_that_lack_them(spark, warehouse):
+    table = KeyedTable(Table("live", "digests", "key string"), ("key",))
+
+    def keys(start: int, stop: int):
+        return spark.range(start, stop, numPartitions=8).selectExpr("md5(string(id)) AS key")
+
+    for start in (0, 8000, 16_000):
+        with warehouse.draft() as draft:
+            table.update(draft, keys(start, start + 8000))
+    with work_done(spark) as work:
+        assert table.read_keys(warehouse.current(), keys(23_990, 24_010)).count() == 10
+    assert work["read"] < 2000

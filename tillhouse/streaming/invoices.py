@@ -69,7 +69,8 @@ def track_daily_revenue(
 
     def adjust(draft: Draft, increment: DataFrame) -> None:
         changed = COUNTED_INVOICES.update(draft, increment)
-        replaced = COUNTED_INVOICES.read_keys(draft.base, changed)
+        # The stream's state knows which invoices have had one row only, and so replace nothing.
+        replaced = COUNTED_INVOICES.read_keys(draft.base, changed.where(F.col("row_cnt") > 1))
         summary = adjust_summary(
             draft.read(LIVE_REVENUE),
             removed=_revenue_of(replaced),

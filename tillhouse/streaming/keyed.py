@@ -26,14 +26,18 @@ class KeyedTable:
     @property
     def stored(self) -> Table:
         """The table as it lies in the warehouse, with the release that wrote each row."""
-        return Table(self.table.namespace, self.table.name, f"{self.table.schema}, release bigint")
+        schema = f"{self.table.schema}, release bigint"
+        return Table(self.table.namespace, self.table.name, schema, lookup_key=self.keys[0])
 
     def read(self, release: Release) -> DataFrame:
         """The current rows; none before the first update."""
         return self._newest(release, release.read_or_empty(self.stored)).drop("release")
 
     def read_keys(self, release: Release, wanted: DataFrame) -> DataFrame:
-        """The current rows for the values that `wanted` has in the first key column."""
+        """The current rows for the values that `wanted` has in the first key column.
+
+        For a few values, the files' Bloom filters let the scan skip all other row groups.
+        """
         versions = matching_rows(release.read_or_empty(self.stored), wanted, self.keys[0])
         return self._newest(release, versions).drop("release")
 
