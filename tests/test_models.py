@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_no_cross_join, by_key, dicts, frame, stored_rows
+from tillhouse import invoice
 from tillhouse.models.anomalies import score_invoices
 from tillhouse.models.forecast import forecast_revenue
 from tillhouse.models.imputation import impute_product_lines, impute_ratings
@@ -161,9 +162,28 @@ def test_spoilt_invoices_are_flagged_for_the_right_reason(spark, fact, sample_di
     assert np.mean([row["is_anomaly"] for row in sound]) < 0.1
 
 
-@pytest.mark.usefixtures("either_join")
-def test_rows_whose_ids_are_hidden_are_matched_to_their_own_invoices(spark, fact, sample_dir):
-    raw = stored_rows(sample_dir, RAW)
+def test_spelling_is_no_anomaly_and_a_price_without_a_known_line_is_judged(spark, fact, sample_dir):
+    sound = next(row for row in stored_rows(sample_dir, STAGING) if None not in row.values())
+    # Made-up variants of one staged invoice.
+    dear = {"unit_price": Decimal(90_000), "cogs": None}
+    variants = {
+        "sound": {},
+        "shouted": {name: f" {sound[name].upper()}\t" for name in ("product_line", "gender")},
+        "no line": dear | {"product_line": None},
+        "new line": {"product_line": "Yachts"},
+        "dear new line": dear | {"product_line": "Yachts"},
+    }
+    staged = [sound | changes | {"invoice_id": name} for name, changes in variants.items()]
+    scores = by_key(score_invoices(fact, frame(spark, STAGING, staged)))
+    bits = {name: row["anomaly_score"] for name, row in scores.items()}
+    assert bits["shouted"] == pytest.approx(bits["sound"])
+    assert scores["no line"]["is_anomaly"] and scores["no line"]["main_reason"] == "price_for_line"
+    assert bits["dear new line"] > bits["new line"] + 8
+
+
+def match_hidden_ids(spark, sample_dir) -> float:
+    """Hide the ids of a third of the corrections, check the matches, and return the recall."""
+    fact, raw = read_table(spark, sample_dir, FACT), stored_rows(sample_dir, RAW)
     stored = {row["invoice_id"] for row in stored_rows(sample_dir, FACT)} - {PLACEHOLDER, " "}
     hidden = set(sorted(stored)[::3])
     truth = {
@@ -182,6 +202,39 @@ def test_rows_whose_ids_are_hidden_are_matched_to_their_own_invoices(spark, fact
     assert len(right) > 0.95 * len(matched)
     assert len(right) > 0.85 * len(truth)
     assert {matches[key]["id_problem"] for key in right} == {"missing", "placeholder", "unknown"}
+    print(len(right) / len(matched), len(right) / len(truth))
+    return len(right) / len(truth)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_rows_whose_ids_are_hidden_are_matched_to_their_own_invoices(spark, sample_dir):
+    match_hidden_ids(spark, sample_dir)
+
+
+def test_recall_does_not_fall_in_a_larger_warehouse(spark, sample_root):
+    small, large = (match_hidden_ids(spark, f"{sample_root}/sf{scale}") for scale in (0.01, 0.1))
+    assert large >= small
+
+
+def test_an_exact_copy_beats_its_near_twins_and_a_tie_lowers_the_belief(spark, sample_dir):
+    stored = {(row["date"], row["time"]): row for row in stored_rows(sample_dir, FACT)}.values()
+    originals = [row for row in stored if None not in row.values() and row["time"] < "24"][:200]
+    # Made-up lookalikes: eight that differ in one field, and for the first sale an identical one.
+    twins = [
+        row | {"invoice_id": f"TWIN-{number}-{more}", "quantity": row["quantity"] + more}
+        for number, row in enumerate(originals)
+        for more in range(int(number > 0), 9)
+    ]
+    copies = [
+        {field.raw_name: str(row[field.name]) for field in invoice.FIELDS}
+        | {"raw_id": 10**9 + number, "invoice_id_text": PLACEHOLDER, "time_text": row["time"][:5]}
+        for number, row in enumerate(originals)
+    ]
+    fact = frame(spark, FACT, originals + twins)
+    matches = by_key(match_invoices(frame(spark, RAW, copies), fact), "raw_id")
+    tied, *clear = [matches[copy["raw_id"]] for copy in copies]
+    assert [row["matched_invoice_id"] for row in clear] == [r["invoice_id"] for r in originals[1:]]
+    assert tied["match_probability"] < 0.7 * min(row["match_probability"] for row in clear)
 
 
 def test_rows_whose_invoice_is_gone_are_not_matched_to_another(spark, fact, sample_dir):
@@ -196,9 +249,9 @@ def test_nothing_is_matched_where_rows_of_one_id_agree_only_by_chance(spark, awk
     assert predictions.fuzzy_invoice_matching(spark, awkward_dir).collect() == []
 
 
-def test_a_larger_warehouse_needs_longer_signatures():
+def test_rarer_signatures_are_longer():
     evidence = {name: FieldEvidence(1, 0.9, 0.01) for name in "abcdefgh"}
-    lengths = [{*map(len, choose_signatures(evidence, size))} for size in (100, 10**10)]
+    lengths = [{*map(len, choose_signatures(evidence, chance))} for chance in (5e-4, 5e-12)]
     assert lengths == [{2}, {6}]
 
 

@@ -7,26 +7,33 @@ from collections import defaultdict
 import pytest
 
 from tests import brute_force
-from tests.support import by_key, frame, numbered, put, sale, stored_rows
+from tests.support import by_key, dicts, frame, numbered, put, sale, stored_rows
 from tillhouse import invoice
 from tillhouse.jobs.run import report
-from tillhouse.jobs.screening import repair_raw
+from tillhouse.jobs.screening import SET_ASIDE_ROWS, repair_raw
 from tillhouse.jobs.transform import transform_load
-from tillhouse.plans.repair import mend_rows
+from tillhouse.plans.repair import mend_rows, rekey_placeholders
 from tillhouse.queries.raw_quality import recoverable_invoices, repair_raw_batch
 from tillhouse.tables import RAW
 
+(PLACEHOLDER,) = invoice.PLACEHOLDER_IDS
 MENDED = {
     "total": {" 1.5\n": "1.5", "$4.20": "4.20", "+5.": "5", "4,78": "4.78", "1,000.5": "1000.5"},
     "quantity": {"2.0": "2", " 1": "1"},
-    "date": {"2025-7-4": "7/4/2025", "14.07.2025": "07/14/2025", "1/2/2024 00:00": "1/2/2024"},
+    "date": {
+        "2025-7-4": "7/4/2025",
+        "14.07.2025": "07/14/2025",
+        "7.14.2025": "7/14/2025",
+        "04.04.2025": "04/04/2025",
+        "1/2/2024 00:00": "1/2/2024",
+    },
     "time": {"9:05": "09:05", "14:55:00": "14:55"},
     "payment": {"E-wallet": "Ewallet", "\u00a0CREDIT CARD\t": "Credit card"},
 }
 LEFT_ALONE = {
     "total": ["1,000", "-1.5", "1e2", "$1000000", "007", "", None],
-    "quantity": ["2.5", "-1", "two"],
-    "date": ["8/9/25", "30.02.2025", "1/2/2024 13:00", "2025-07-04"],
+    "quantity": ["2.5", "-1", "two", "1.000"],
+    "date": ["8/9/25", "03.04.2025", "30.02.2025", "1/2/2024 13:00", "2025-07-04"],
     "time": ["1:30 PM", "14:55:30", "25:00"],
     "payment": ["Voucher", " Cash ", "", None],
 }
@@ -46,7 +53,8 @@ def test_repairing_gains_exactly_the_recoverable_invoices_and_the_placeholder_sa
     spark, request, folder
 ):
     data_dir = request.getfixturevalue(folder)
-    raw, repaired = stored_rows(data_dir, RAW), by_key(repair_raw_batch(spark, data_dir), "raw_id")
+    raw, named = stored_rows(data_dir, RAW), ["HOT", *invoice.PLACEHOLDER_IDS]
+    repaired = by_key(repair_raw_batch(spark, data_dir, named), "raw_id")
     assert len(repaired) == len(raw)
     placeholders, contents = set(), defaultdict(set)
     for row in raw:
@@ -67,7 +75,7 @@ def test_repairing_gains_exactly_the_recoverable_invoices_and_the_placeholder_sa
 
 
 def test_placeholder_sales_are_loaded_once_however_often_they_are_sent(warehouse):
-    sales = [sale("OFFLINE", total=str(n)) for n in range(1, 31)]
+    sales = [sale(PLACEHOLDER, total=str(n)) for n in range(1, 31)]
     for batch in (sales * 2, sales[::-1]):
         put(warehouse, RAW, numbered(batch))
         repair_raw(warehouse)
@@ -75,6 +83,24 @@ def test_placeholder_sales_are_loaded_once_however_often_they_are_sent(warehouse
         assert report(warehouse)[2:] == (30, 465)
 
 
+@pytest.mark.parametrize(("offline_cnt", "other_cnt"), [(19, 1000), (100, 20_000)])
+def test_which_rows_get_new_ids_does_not_depend_on_the_batch(spark, offline_cnt, other_cnt):
+    sales = [sale(PLACEHOLDER, total=str(n)) for n in range(offline_cnt)]
+    sales += [sale("often corrected", total=str(n)) for n in range(25)]
+    sales += [sale(f"I-{n}") for n in range(other_cnt)]
+    rekeyed = rekey_placeholders(frame(spark, RAW, numbered(sales)))
+    ids = {row["invoice_id_text"] for row in dicts(rekeyed)}
+    assert len(ids) == offline_cnt + 1 + other_cnt and PLACEHOLDER not in ids
+
+
+def test_a_superseded_placeholder_sale_that_is_too_wide_is_set_aside(warehouse):
+    rows = numbered([sale(PLACEHOLDER, branch="AB"), sale(PLACEHOLDER)])
+    put(warehouse, RAW, rows)
+    repair_raw(warehouse)
+    assert transform_load(warehouse).staging_cnt == 1
+    assert dicts(warehouse.read(SET_ASIDE_ROWS)) == [rows[0] | {"reason": "too_wide"}]
+
+
 def test_named_placeholders_are_the_only_ones(warehouse):
     corrections = [sale("often corrected", total=str(n)) for n in range(30)]
     put(warehouse, RAW, numbered([*corrections, sale("OFFLINE"), sale("OFFLINE", total="1")]))

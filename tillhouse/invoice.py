@@ -77,6 +77,9 @@ FIELDS = (
 # The accepted ways to pay. Case counts.
 PAYMENTS = ("Cash", "Credit card", "Ewallet")
 
+# What an offline till prints in place of an invoice id.
+PLACEHOLDER_IDS = ("INV-0000-000000",)
+
 FIELD = {field.name: field for field in FIELDS}
 HEADERS = tuple(field.header for field in FIELDS)
 RAW_COLUMNS = tuple(field.raw_name for field in FIELDS)

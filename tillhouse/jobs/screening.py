@@ -15,6 +15,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import FACT, RAW, TEXT_FIELDS, Table
 
 REJECTED_ROWS = Table("etl", "rejected_rows", f"raw_id bigint, reason string, {TEXT_FIELDS}")
+SET_ASIDE_ROWS = Table("etl", "set_aside_rows", REJECTED_ROWS.schema)
 KEY_FILTER = Table("dw", "invoice_key_filter", bloom.SCHEMA)
 
 _FILTER_NOTE = f"{KEY_FILTER}.source"
@@ -26,14 +27,20 @@ def quarantine_rejected_rows(warehouse: Warehouse) -> None:
         draft.replace(REJECTED_ROWS, rejected_rows(draft.read(RAW)))
 
 
-def repair_raw(warehouse: Warehouse, placeholders: Sequence[str] | None = None) -> None:
+def repair_raw(warehouse: Warehouse, placeholders: Sequence[str] = invoice.PLACEHOLDER_IDS) -> None:
     """Mend the raw table's misspelt fields and give placeholder sales ids of their own.
 
-    The rows as delivered remain readable in the release before.
+    Placeholder sales that would fail the batch are added to `SET_ASIDE_ROWS` instead, so a batch
+    that passed still does. The rows as delivered remain readable in the release before.
     """
     with warehouse.draft() as draft:
         mended = mend_rows(draft.read(RAW)).drop("mended_columns")
-        draft.replace(RAW, rekey_placeholders(mended, placeholders))
+        target = F.when(F.isnull("reason"), RAW.name).otherwise(SET_ASIDE_ROWS.name)
+        rekeyed = rekey_placeholders(mended, placeholders).withColumn("table", target)
+        folders = warehouse.write_split(RAW, rekeyed, "table")
+        draft.point(RAW, [folders[RAW.name]] if RAW.name in folders else [])
+        if SET_ASIDE_ROWS.name in folders:
+            draft.accrue(SET_ASIDE_ROWS, folders[SET_ASIDE_ROWS.name])
 
 
 def refresh_key_filter(warehouse: Warehouse) -> None:

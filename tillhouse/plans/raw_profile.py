@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import invoice
 from tillhouse.functions.amounts import count_sum, money_sum
 from tillhouse.functions.logic import first_that_holds, holds
 from tillhouse.functions.text import content_digest
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_lookup, shuffle_partitions
 from tillhouse.operators.reshape import melt, stack
 from tillhouse.plans import cleaning
 from tillhouse.sources.scratch import materialize
 
 CATEGORY_COLUMNS = ("city", "customer_type", "gender", "product_line", "payment")
 
-# An id is a placeholder if it stands on about one row in a hundred, and on twenty or more.
-PLACEHOLDER_ONE_IN = 100
-MIN_PLACEHOLDER_ROWS = 20
-
 # Sketches are united in two steps, so that no task receives one from every input partition.
 _SKETCH_GROUPS = 256
 
+# The pairs of a set of loads are made in blocks of so many first members, each in its own task.
+_LOADS_PER_BLOCK = 64
+
 
 def field_shapes(raw: DataFrame) -> DataFrame:
     """Per load and number, date or time field: its empty, misshapen, impossible and good values."""
@@ -130,11 +129,15 @@ def overlapping_loads(raw: DataFrame) -> DataFrame:
         .groupBy("loads")
         .count()
     )
-    members = holders.select("loads", "count", F.explode("loads").alias("load_a"))
-    sizes = members.groupBy("load_a").agg(F.sum("count"))
+    members = holders.select("count", F.explode("loads").alias("load"))
+    sizes = members.groupBy("load").agg(F.sum("count"))
+    block_starts = F.sequence(F.lit(1), F.size("loads") + 1, F.lit(_LOADS_PER_BLOCK))
     later = F.filter("loads", lambda load: load > F.col("load_a"))
     shared = (
-        members.select("load_a", F.explode(later).alias("load_b"), "count")
+        holders.withColumn("block_start", F.explode(block_starts))
+        .repartition(shuffle_partitions(raw.sparkSession), "loads", "block_start")
+        .withColumn("load_a", F.explode(F.slice("loads", "block_start", _LOADS_PER_BLOCK)))
+        .select("load_a", F.explode(later).alias("load_b"), "count")
         .groupBy("load_a", "load_b")
         .agg(F.sum("count").alias("shared_cnt"))
     )
@@ -202,10 +205,3 @@ def flooding_ids(raw: DataFrame, one_in: int = 1000) -> DataFrame:
         .select(F.inline(top).alias("invoice_id", "row_estimate"), "keyed_cnt")
         .where(F.col("row_estimate") > 0.75 * F.col("keyed_cnt") / one_in)
     )
-
-
-def placeholder_ids(raw: DataFrame) -> DataFrame:
-    """The `invoice_id`s that are too frequent to name one sale, each with `is_placeholder`."""
-    frequent = flooding_ids(raw, PLACEHOLDER_ONE_IN)
-    placeholders = frequent.where(F.col("row_estimate") >= MIN_PLACEHOLDER_ROWS)
-    return materialize(placeholders.select("invoice_id", F.lit(True).alias("is_placeholder")))

@@ -1,7 +1,7 @@
 """Saving sales that cleaning would lose only because of how they were written down.
 
-Nothing here runs unless asked for, and no value is guessed: `1,000` and `8/9/25` can each be read
-in two ways, so they stay as they are.
+Nothing here runs unless asked for, and no value is guessed: `1,000`, `03.04.2025` and a quantity of
+`1.000` can each be read in two ways, so they stay as they are.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tillhouse import invoice
 from tillhouse.functions import parsing
-from tillhouse.functions.logic import any_holds, first_that_holds
+from tillhouse.functions.logic import any_holds, first_that_holds, holds
 from tillhouse.functions.text import content_digest
 from tillhouse.operators.joins import join_lookup
-from tillhouse.plans import cleaning, raw_profile
-from tillhouse.sources.parquet import local_rows
+from tillhouse.plans import cleaning
 from tillhouse.sources.scratch import materialize
 
 _PADDING = " \t\r\n\u00a0"
@@ -30,11 +29,14 @@ RESPELLINGS = {
         # A decimal comma, unless three digits follow it.
         (r"\A(\d+),(\d{1,2}|\d{4,})\z", "$1.$2"),
     ),
-    parsing.INTEGER_SHAPE: ((r"\A\+?(\d+)(?:\.0*)?\z", "$1"),),
+    # A plus sign or zero decimals, unless the point may be a thousands separator.
+    parsing.INTEGER_SHAPE: ((r"\A\+?(\d+)(?:\.(?!000\z)0*)?\z", "$1"),),
     parsing.DATE_SHAPE: (
         (r" 00:00(?::00)?\z", ""),
         (r"\A(\d{4})[-/](\d{1,2})[-/](\d{1,2})\z", "$2/$3/$1"),
-        (r"\A(\d{1,2})\.(\d{1,2})\.(\d{4})\z", "$2/$1/$3"),
+        # Dotted dates in which only one number can be the month, or both are equal.
+        (r"\A(1[3-9]|[23]\d)\.(\d{1,2})\.(\d{4})\z", "$2/$1/$3"),
+        (r"\A(\d{1,2})\.(1[3-9]|[23]\d|\1)\.(\d{4})\z", "$1/$2/$3"),
     ),
     parsing.TIME_SHAPE: ((r"\A(\d:)", "0$1"), (r"\A(\d\d:\d\d):00\z", "$1")),
 }
@@ -61,9 +63,11 @@ def mend_rows(raw: DataFrame) -> DataFrame:
     }
     names = [F.when(text.isNotNull(), field.name) for field, text in mended.items()]
     changes = {field.raw_name: F.coalesce(text, field.raw_name) for field, text in mended.items()}
+    # An id that fills its column could collide with a longer one that is cut to it.
+    may_collide = holds(F.length("invoice_id") >= invoice.FIELD["invoice_id"].width)
     return (
         cleaning.with_typed_columns(raw)
-        .withColumns({**arrays, "_fits": ~cleaning.is_unfit()})
+        .withColumns({**arrays, "_fits": ~cleaning.is_too_wide() & ~may_collide})
         .withColumns({**changes, "mended_columns": F.concat_ws(",", *names)})
         .select(*raw.columns, "mended_columns")
     )
@@ -78,26 +82,24 @@ def recoverable_invoices(raw: DataFrame) -> DataFrame:
     return recovered.select("invoice_id", "raw_id", "mended_columns", "date", "total")
 
 
-def rekey_placeholders(raw: DataFrame, ids: Sequence[str] | None = None) -> DataFrame:
-    """The raw rows, with an id of its own for each sale that bears a placeholder.
+def rekey_placeholders(raw: DataFrame, ids: Sequence[str] = invoice.PLACEHOLDER_IDS) -> DataFrame:
+    """The raw rows, with an id of its own for each sale that bears one of the placeholder `ids`.
 
     All such sales would otherwise collapse into one invoice. The new id derives from the row's
     content, so copies of a sale still collapse, within this batch and across batches.
 
-    Name the placeholder `ids` if you know them. Otherwise those that flood the batch are taken,
-    which in a small batch may include an invoice that was corrected very often.
+    A valid sale with over-wide text would fail the batch once nothing supersedes it. It keeps its
+    placeholder, and gets a `reason` for which it must be set aside. Other rows have none.
     """
-    if ids is None:
-        placeholders = raw_profile.placeholder_ids(raw).toDF("invoice_id_text", "is_placeholder")
-    else:
-        schema = "invoice_id_text string, is_placeholder boolean"
-        placeholders = local_rows(raw.sparkSession, dict.fromkeys(ids, True).items(), schema)
+    is_placeholder = F.col("invoice_id_text").isin(list(ids))
+    would_fail = is_placeholder & F.col("is_valid") & cleaning.is_too_wide()
     digest = F.hex(F.substring(content_digest(invoice.RAW_COLUMNS), 1, 16))
-    own_id = F.when(F.col("is_placeholder"), F.concat(F.lit("SALE-"), digest))
+    own_id = F.when(is_placeholder & F.isnull("reason"), F.concat(F.lit("SALE-"), digest))
     return (
-        join_lookup(raw, placeholders, ["invoice_id_text"], "left")
+        cleaning.with_typed_columns(raw)
+        .withColumn("reason", F.when(would_fail, "too_wide"))
         .withColumn("invoice_id_text", F.coalesce(own_id, "invoice_id_text"))
-        .select(raw.columns)
+        .select(*raw.columns, "reason")
     )
 
 

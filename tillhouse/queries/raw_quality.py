@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.invoice import PLACEHOLDER_IDS
 from tillhouse.jobs import screening
 from tillhouse.plans import checks, cleaning, linking, raw_profile, repair
 from tillhouse.queries.workspace import scratch_warehouse
@@ -61,10 +64,12 @@ def recoverable_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.recoverable_invoices(read_table(spark, data_dir, RAW))
 
 
-def repair_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_raw_batch(
+    spark: SparkSession, data_dir: str, placeholders: Sequence[str] = PLACEHOLDER_IDS
+) -> DataFrame:
     """The stored raw table with misspelt fields mended and placeholder sales given own ids."""
     warehouse = scratch_warehouse(spark, data_dir, RAW)
-    screening.repair_raw(warehouse)
+    screening.repair_raw(warehouse, placeholders)
     return warehouse.read(RAW)
 
 
