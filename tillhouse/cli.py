@@ -13,11 +13,13 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tillhouse import queries, tables
+from tillhouse import invoice, queries, tables
 from tillhouse.errors import MissingTable, Rejected
 from tillhouse.jobs import exchange, ingest, layouts, merge, run, screening, summary, transform
+from tillhouse.jobs.archive import archive_log
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.retry import DEFAULT_RETRY, RetryPolicy
+from tillhouse.jobs.star import build_star, merge_into_star
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.warehouse import Warehouse
@@ -64,7 +66,7 @@ def _run(options: Options) -> int:
 
 
 def _ingest(options: Options) -> None:
-    """Replace the raw table with the rows of a CSV file, or of a folder of them."""
+    """Replace the raw table with the rows of a plain or packed CSV file, or a folder of them."""
     warehouse = _warehouse(options)
     done = _retry(options).run(lambda: ingest.ingest_file(warehouse, options.file, options.at))
     print(f"ingested run_id={done.run_id} raw_cnt={done.raw_cnt}")
@@ -139,6 +141,19 @@ def _summarize(options: Options) -> None:
     summary.store_daily_revenue(_warehouse(options))
 
 
+def _star(options: Options) -> None:
+    """Store the fact table as a star schema, or merge the staging table into the stored star."""
+    if options.merge:
+        merge_into_star(_warehouse(options), options.at)
+    else:
+        build_star(_warehouse(options))
+
+
+def _archive_log(options: Options) -> None:
+    """Move the runs that ended before a moment to the monthly archive, and compact the log."""
+    archive_log(_warehouse(options), options.cutoff)
+
+
 def _export_csv(options: Options) -> None:
     """Write the fact table to a new folder, in the delivery format."""
     exchange.export_csv(_warehouse(options).read(tables.FACT), options.folder)
@@ -203,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, timed=True).add_argument("files", nargs="+")
     add("ingest", _ingest, timed=True).add_argument("file")
     add("repair", _repair).add_argument(
-        "--placeholders", nargs="*", metavar="ID", help="by default, the ids that flood the batch"
+        "--placeholders", nargs="*", metavar="ID", default=invoice.PLACEHOLDER_IDS
     )
     add("transform", _transform, timed=True)
     add("report", _report)
@@ -228,6 +243,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--buckets", type=int, default=256)
 
     add("summarize", _summarize)
+    add("star", _star, timed=True).add_argument(
+        "--merge", action="store_true", help="merge only the staged batch"
+    )
+    add("archive-log", _archive_log).add_argument("cutoff", type=_moment)
     add("export-csv", _export_csv).add_argument("folder")
 
     sub = add("export-database", _export_database, timed=True)

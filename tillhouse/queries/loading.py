@@ -15,11 +15,12 @@ from tillhouse import invoice
 from tillhouse.errors import Rejected
 from tillhouse.functions.amounts import money_sum
 from tillhouse.functions.moments import moment
-from tillhouse.jobs import layouts, summary
+from tillhouse.jobs import layouts, star, summary
 from tillhouse.jobs.merge import merge_staging
 from tillhouse.jobs.retry import RetryPolicy
 from tillhouse.jobs.run import stored_report
 from tillhouse.jobs.transform import rebuild_staging, set_up, transform_load
+from tillhouse.operators.joins import shuffle_partitions
 from tillhouse.plans import checks, cleaning, merging, revenue
 from tillhouse.queries.workspace import BATCH_TIME, scratch_warehouse
 from tillhouse.sources.data_folder import read_table
@@ -119,12 +120,20 @@ def upsert_bucketed_fact(
 ) -> DataFrame:
     """The fact table, bucketed by invoice id, after a merge that shuffled only the batch."""
     warehouse = scratch_warehouse(spark, data_dir, STAGING, FACT)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or shuffle_partitions(spark)
     layouts.change_layout(warehouse, layouts.Bucketed(buckets))
     merge_staging(warehouse, BATCH_TIME)
     return warehouse.read(FACT)
 
 
+def build_star_schema(spark: SparkSession, data_dir: str, at: datetime = BATCH_TIME) -> DataFrame:
+    """The fact table as a stored star, with keys and labels, after merging the staged batch."""
+    warehouse = scratch_warehouse(spark, data_dir, STAGING, FACT)
+    star.build_star(warehouse)
+    star.merge_into_star(warehouse, at)
+    return star.read_star(warehouse.current())
+
+
 def check_publish_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of merging the staged batch: the counts it would log, and whether it would pass."""
     fact, staging = read_table(spark, data_dir, FACT), read_table(spark, data_dir, STAGING)
