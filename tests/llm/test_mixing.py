@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, odd_rows, words_of
 from tests.support import dicts, final_plan
-from tillhouse.llm import recipe
+from tillhouse.llm import queries, recipe
 from tillhouse.llm.mixing import Mix, cyclic_weights, named_weights
 
 
@@ -65,3 +65,12 @@ def test_unnamed_sources_are_left_out_and_too_large_a_budget_stops_at_the_limit(
 
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     assert recipe.plan_mix(corpus(spark, [], "source string")).documents().isEmpty()
+
+
+def test_the_query_meets_every_target_within_half_a_document(spark, sample_dir):
+    sources = grouped(dicts(queries.source_mix(spark, sample_dir)), "source").values()
+    total = sum(row["size"] for own in sources for row in own)
+    assert sum(own[0]["target"] for own in sources) == pytest.approx(1.5 * total)
+    for own in sources:
+        miss = sum(row["taken"] for row in own) - own[0]["target"]
+        assert abs(miss) <= max(row["size"] for row in own) / 2

@@ -78,10 +78,10 @@ def test_a_model_without_examples_finds_nothing(spark):
 def test_held_out_accuracy(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
     scored = by_key(queries.toxicity_scores(spark, data_dir), "doc_id")
+    # Some junk is labelled toxic although none of its insults is left in the text.
     outcomes = Counter(
         (label["toxic"], scored[label["doc_id"]]["predicted"])
         for label in sample_table(data_dir, "labels")
-        if scored[label["doc_id"]]["held_out"]
+        if scored[label["doc_id"]]["held_out"] and (label["quality"] or not label["toxic"])
     )
-    print(outcomes)
-    assert max(outcomes[1, 0], outcomes[0, 1]) < 0.05 * outcomes[1, 1]
+    assert max(outcomes[1, 0], outcomes[0, 1]) < 0.03 * outcomes[1, 1]

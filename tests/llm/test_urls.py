@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_native, prose, with_clashing_columns
+from tests.llm.support import assert_native, prose, sample_table, with_clashing_columns
 from tests.support import by_key, dicts
-from tillhouse.llm import recipe, urls
+from tillhouse.llm import queries, recipe, urls
 from tillhouse.sources.parquet import local_rows
 
 
@@ -71,3 +73,17 @@ def test_pages_are_labelled_by_their_visible_text(spark):
 
 def test_no_pages_give_no_verdicts(spark):
     assert judge(spark, [], recipe.URL_RULES).isEmpty()
+
+
+def test_the_query_applies_the_rules_to_every_page(spark, sample_dir):
+    judged = by_key(queries.url_verdicts(spark, sample_dir), "page_id")
+    for page in sample_table(sample_dir, "pages"):
+        _, host, path, *_ = urlsplit(page["url"])
+        fits = {
+            rule.host + rule.path: rule.verdict
+            for rule in recipe.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        }
+        row, rule = judged[page["page_id"]], max(fits, key=len, default=None)
+        assert (row["host"], row["path"], row["rule"]) == (host, path, rule)
+        assert row["verdict"] == fits.get(rule, "block" if row["bad_share"] > 0.7 else "allow")
