@@ -38,7 +38,10 @@ def named_weights(weights: Mapping[str | None, float]) -> Weighting:
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weighting:
-    """Deal out the weights in turn to the sources, in code point order with null last."""
+    """Deal out the weights in turn to the sources, in code point order with null last.
+
+    One task ranks the names of the sources. It sees no documents.
+    """
 
     def weigh(sources: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
