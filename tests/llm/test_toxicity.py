@@ -69,8 +69,11 @@ def test_odd_rows_are_harmless(spark, model):
     assert all(0 < row["score"] < 0.5 and not row["passages"] for row in scored)
 
 
-def test_a_model_without_examples_finds_nothing(spark):
-    blank = toxicity.fit_toxicity_model(corpus(spark, []), local_rows(spark, [], LABELS))
+@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 0), (None, 1)]])
+def test_a_model_without_any_labelled_word_finds_nothing(spark, labels):
+    wordless = corpus(spark, [(1, None), (2, " "), (None, "grumbok")])
+    blank = toxicity.fit_toxicity_model(wordless, local_rows(spark, labels, LABELS))
+    assert not any(row["passages"] for row in dicts(toxicity.score_toxicity(wordless, blank)))
     assert toxicity.score_toxicity(corpus(spark, [(1, "grumbok")]), blank).first().score < 0.5
     assert toxicity.score_toxicity(corpus(spark, []), blank).isEmpty()
 

@@ -121,7 +121,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn `labels.quality` (1 is good) from at most `max_training_rows` documents.
 
-    Only their statistics reach the driver. Texts that fail the base rules and null labels teach
+    Only their statistics are collected. Texts that fail the base rules and null labels teach
     nothing. Without any example, the model keeps all that passes the base rules.
     """
     schema = ", ".join(["base_failed boolean", *[f"{name} double" for name in FEATURES]])

@@ -46,13 +46,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document and find its toxic passages. A fifth of the labels stays unseen."""
+    """Score every document and count its toxic passages. A fifth of the labels stays unseen."""
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(one_in=5)
     labels = read_table(spark, data_dir, "labels")
     model = toxicity.fit_toxicity_model(docs, labels.where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int")
     return toxicity.score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages"
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        predicted.alias("predicted"),
+        F.size("passages").alias("n_passages"),
     )
 
 
