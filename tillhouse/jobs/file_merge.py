@@ -31,18 +31,19 @@ def upsert_files(
     """
     stored = draft.read(table)
     uris = stored.inputFiles()
-    if len(uris) > 1:
+    files = stale = set(map(plain_path, uris))
+    if len(files) > 1:
         located = stored.select(key, F.col("_metadata.file_path").alias("uri"))
         holding = matching_rows(located, batch, key, size).select("uri").distinct()
         stale = {plain_path(row.uri) for row in holding.collect()}
-    else:
-        stale = set(map(plain_path, uris))
-
-    kept = []
-    for place, below in files_below(draft.folders(table), uris).items():
-        files = list(map(plain_path, below))
-        is_untouched = files and stale.isdisjoint(files)
-        kept += [place] if is_untouched else sorted(set(files) - stale)
-    changed = read_paths(draft.spark, sorted(stale), table.schema) if kept else stored
-    merged = upsert(changed, batch, key, update_columns, size)
-    draft.point(table, [*kept, draft.warehouse.write(table, merged)])
+        if not stale <= files:
+            raise RuntimeError(f"{table} was read from a file that it lacks: {min(stale - files)}")
+
+    whole_folders, single_files = [], files - stale
+    for folder, below in files_below(draft.folders(table), uris).items():
+        if (own := set(map(plain_path, below))) and own <= single_files:
+            whole_folders.append(folder)
+            single_files -= own
+    changed = stored if stale == files else read_paths(draft.spark, sorted(stale), table.schema)
+    written = draft.warehouse.write(table, upsert(changed, batch, key, update_columns, size))
+    draft.point(table, [*whole_folders, *sorted(single_files), written])

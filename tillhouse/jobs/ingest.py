@@ -134,7 +134,7 @@ def _read(
     """
     listing = csv_files.list_files(spark, [load.file_name for load in loads])
     findings = {load.file_name: f"no file at {load.file_name}" for load in loads}
-    records, surveyed = None, {}
+    records, by_file = None, {}
     while uris := [uri for files in listing.values() for uri in files]:
         try:
             records = csv_files.read_records(spark, uris)
@@ -147,10 +147,10 @@ def _read(
                 findings[path] = f"{culprit} is damaged or cannot be read"
                 del listing[path]
         else:
-            surveyed = {row.file_id: row for row in deliveries.survey_records(records).collect()}
+            by_file = {row.file_id: row for row in deliveries.summarize_records(records).collect()}
             break
     for path, files in listing.items():
-        findings[path] = [surveyed[key] for key in dict.fromkeys(files.values()) if key in surveyed]
+        findings[path] = [by_file[key] for key in dict.fromkeys(files.values()) if key in by_file]
     return records, {load: findings[load.file_name] for load in loads}
 
 

@@ -79,7 +79,7 @@ def run_deliveries(
     """
     set_up(warehouse)
     opening = report(warehouse)
-    queued, unlisted_ids = _survey_backlog(warehouse.current())
+    queued, unlisted_ids = _inspect_backlog(warehouse.current())
     fresh = [load for load in loads if load not in queued]
     ids = [*unlisted_ids, *[load.load_id for load in (*queued, *fresh)]]
     if len(set(ids)) < len(ids):
@@ -93,7 +93,7 @@ def run_deliveries(
     return reports
 
 
-def _survey_backlog(release: Release) -> tuple[dict[Load, int], list[int]]:
+def _inspect_backlog(release: Release) -> tuple[dict[Load, int], list[int]]:
     """The waiting loads with their numbers of raw rows, and the ids that only rows have."""
     if not (release.folders(BACKLOG_LOADS) or release.folders(BACKLOG_RAW)):
         return {}, []

@@ -74,7 +74,7 @@ def raw_rows(positioned: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def survey_records(file_records: DataFrame) -> DataFrame:
+def summarize_records(file_records: DataFrame) -> DataFrame:
     """From `csv_files.read_records`, each file's layout, `file_fault` and counts of records.
 
     The text of the records is not read, only that of the headers.
