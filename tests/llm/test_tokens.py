@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, corpus, odd_rows, prose, sample_table, texts_of
-from tests.support import by_key, dicts, final_plan, session_setting
+from tests.support import by_key, dicts, final_plan, session_setting, work_done
 from tillhouse.llm import queries, recipe, token_counts, tokenizer
 from tillhouse.llm.token_files import Layout, TokenFiles
 from tillhouse.llm.tokenizer import Vocabulary
@@ -28,7 +28,7 @@ LIBRARY = {
     for name in (BYTE_LEVEL, WORD_LEVEL)
 }
 VOCABULARY = {name: Vocabulary.load(name) for name in LIBRARY}
-PIECES = [*" \n\t\x1c\x85\xa0\u1680\u2003\u3000aZé1.'😀…", " ", "'s", "the", "<|endoftext|>"]
+PIECES = [*" \n\t\x1c\x85\xa0\u1680\u2003\u3000aZé1.'😀…", " ", "\n", "'s", "the", "<|endoftext|>"]
 
 
 def encoding_of(text, name=BYTE_LEVEL):
@@ -89,9 +89,13 @@ def test_token_files_are_in_order_and_read_selectively(spark, tmp_path, encoding
     assert [row["doc_id"] for row in documents] == [doc_id for doc_id, _ in rows]
     for row in documents:
         assert stream[row["start"] : row["start"] + row["n_tokens"]] == row["token_ids"]
-    for start, stop in ((5, 40_000), (len(stream), len(stream) + 9)):
+    for start, stop in ((5, 40_000), (200_001, 300_000), (len(stream), len(stream) + 9)):
         cut = dicts(files.between(start, stop).orderBy("start"))
         assert [token for row in cut for token in row["token_ids"]] == stream[start:stop]
+    with work_done(spark) as work:
+        middle = documents[100]["start"]
+        assert [row["doc_id"] for row in dicts(files.between(middle, middle + 1))] == [rows[100][0]]
+    assert work["read"] < len(rows) / 4
     plan = final_plan(files.documents().where("doc_id = 7").select("start"))
     assert "EqualTo(doc_id,7)" in plan and "token_ids" not in plan
 

@@ -1,7 +1,7 @@
 """Token ids as Parquet files that can be read selectively.
 
     <folder>/tokens   one row per document: doc_id, shard, shard_offset, n_tokens, token_ids
-    <folder>/shards   one row per file: shard, shard_start, shard_tokens and its range of ids
+    <folder>/shards   one row per file: its start, its tokens, its longest document, its doc ids
 
 Files hold consecutive ranges of `doc_id`, in order. The ids are a list column with dictionary or
 delta encoding, and the other columns are delta encoded. Row groups and pages are small and carry
@@ -34,7 +34,8 @@ from tillhouse.sources.shipping import ship_package
 
 _TOKENS = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, token_ids array<int>"
 _SHARDS = (
-    "shard int, shard_start bigint, shard_tokens bigint, first_doc_id bigint, last_doc_id bigint"
+    "shard int, shard_start bigint, shard_tokens bigint, longest bigint, "
+    "first_doc_id bigint, last_doc_id bigint"
 )
 
 
@@ -95,6 +96,7 @@ class TokenFiles:
         )
         shards = self._tokens().groupBy("shard").agg(
             F.sum("n_tokens").alias("shard_tokens"),
+            F.max("n_tokens").alias("longest"),
             F.min("doc_id").alias("first_doc_id"),
             F.max("doc_id").alias("last_doc_id"),
         )
@@ -116,14 +118,20 @@ class TokenFiles:
     def between(self, start: int, stop: int) -> DataFrame:
         """Like `documents`, cut down to the positions from `start` up to, not including, `stop`."""
         shard, origin, offset = F.col("shard"), F.col("shard_start"), F.col("shard_offset")
-        first, last, last_origin = (
+        first, last, lowest, highest = (
             self.shards()
             .where((origin < stop) & (origin + F.col("shard_tokens") > start))
-            .agg(F.min(shard), F.max(shard), F.zeroifnull(F.max(origin)))
+            .agg(
+                F.min(shard),
+                F.max(shard),
+                F.min_by(start - origin - F.col("longest"), shard),
+                stop - F.max(origin),
+            )
             .first()
         )
         tokens = self._tokens().where(
-            shard.between(first, last) & ((shard < last) | (offset < stop - last_origin))
+            ((shard > first) | ((shard == first) & (offset > lowest)))
+            & ((shard < last) | ((shard == last) & (offset < highest)))
         )
         begin = F.greatest("start", F.lit(start))
         length = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin
