@@ -1,6 +1,6 @@
 """Encodes whole texts with a file of the `tokenizers` library, inside tasks.
 
-A plain byte-level BPE never merges across the space before a word, and a corpus repeats its words.
+A plain byte-level BPE never merges across the edges of a word, and a corpus repeats its words.
 For such a tokenizer the library sees each distinct word once per worker, and texts are put together
 from the remembered ids. That gives the same ids and offsets several times faster. Any other
 tokenizer is handed the texts as they are.
@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import string
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -24,11 +26,13 @@ from tillhouse.llm.texts import Texts, binary_array, bounds_of, byte_set, list_a
 # Large enough to pay for looking a chunk's words up among the remembered ones.
 CHUNK_BYTES = 4 << 20
 
-_MAX_REMEMBERED_BYTES = 32 << 20
+_MAX_REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_CALL = 2048
 
 # No white space of Unicode begins with one of these bytes.
 _SURELY_VISIBLE = byte_set(lambda value: value > 0x20 and value not in (0xC2, 0xE1, 0xE2, 0xE3))
+_VISIBLE_ASCII = byte_set(lambda value: 0x20 < value < 0x7F)
+_ALPHANUMERIC_ASCII = byte_set(lambda value: bytes([value]).isalnum())
 
 
 @dataclass(frozen=True)
@@ -88,15 +92,16 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and tokenizer.normalizer is None
         and tokenizer.post_processor is None
         and all(tokenizer.token_to_id(letter) is not None for letter in splitter.alphabet())
-        and not any(
-            token.lstrip or token.rstrip or " " in token.content or not token.content.isascii()
+        and all(
+            re.fullmatch("[!-~]+", token.content)
+            and not (token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
 def _strings(values: pa.Array) -> list[str]:
-    return values.cast(pa.large_string()).to_pylist()
+    return values.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
 
 class _TextEncoder:
@@ -127,13 +132,13 @@ class _WordEncoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._marks = byte_set(lambda value: chr(value) in set(string.punctuation) - set(added))
 
     def encode(self, texts: Texts, with_offsets: bool) -> Encoded:
-        is_cut = np.zeros(len(texts.data) + 1, np.bool_)
-        is_space = np.frombuffer(texts.data, np.uint8) == ord(" ")
-        is_cut[:-2] = is_space[:-1] & texts.mask(_SURELY_VISIBLE)[1:]
-        is_cut[texts.bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        # Arrow's allocator would otherwise hold on to as much again as a worker needs.
+        pa.default_memory_pool().release_unused()
+        cuts = self._cuts(texts)
         words = binary_array(texts.data, cuts).dictionary_encode()
         by_word = self._look_up(words.dictionary).take(words.indices)
         ids = by_word.flatten().to_numpy()
@@ -143,6 +148,22 @@ class _WordEncoder:
         edges, before = bounds_of(self._token_bytes[ids]), texts.code_points_before()
         return Encoded(ids, bounds, before[edges[:-1] + 1] - 1, before[edges[1:]])
 
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        """Places where the library's own splitter cuts too, whatever lies further off.
+
+        They are before the space that leads a word, between a word and a punctuation mark, and on
+        both sides of a single line feed.
+        """
+        data, visible = np.frombuffer(texts.data, np.uint8), texts.mask(_SURELY_VISIBLE)
+        is_cut = np.zeros(len(data) + 1, np.bool_)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
+        ends_line = texts.mask(_VISIBLE_ASCII)[:-1] & (data[1:] == ord("\n"))
+        ends_word = texts.mask(_ALPHANUMERIC_ASCII)[:-1] & texts.mask(self._marks)[1:]
+        is_cut[1:-1] |= ends_line | ends_word
+        is_cut[2:-1] |= ends_line[:-1] & visible[2:]
+        is_cut[texts.bounds] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words."""
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
