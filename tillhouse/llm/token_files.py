@@ -84,10 +84,11 @@ class TokenFiles:
         of their text; null ids come last. No rows give empty tables. The folder must be new.
         """
         ship_package(self.spark)
-        order = [F.asc_nulls_last("doc_id"), F.col("text_hash")]
+        # The last key only lets a flood of identical rows spread over several files.
+        order = [F.asc_nulls_last("doc_id"), F.col("text_hash"), F.col("origin")]
         (
             docs.select(F.col("doc_id").cast("bigint"), "text")
-            .withColumn("text_hash", F.xxhash64("text"))
+            .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .mapInArrow(partial(_encode_shard, vocabulary, end_id), _TOKENS)
