@@ -77,7 +77,7 @@ def test_the_query_agrees_with_brute_force_and_splits_each_text_once(spark, samp
     docs = sample_table(sample_dir, "documents")
     items = [(item["item_id"], item["text"]) for item in sample_table(sample_dir, "benchmark")]
     overlap = queries.benchmark_overlap(spark, sample_dir)
-    assert final_plan(overlap).count("regexp_extract_all") == 1
+    assert final_plan(overlap).count("split(") == 1
     found = by_key(overlap, "doc_id")
     assert any(row["contaminated"] for row in found.values())
     expected = search_by_brute_force([doc["text"] for doc in docs], items)

@@ -10,15 +10,18 @@ The corpus is read once, with Spark's own functions only.
 
 from __future__ import annotations
 
+import string
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import DOCUMENT_KEY, document_key, lower_ascii, or_empty, with_verdicts
+from tillhouse.llm.corpus import DOCUMENT_KEY, document_key, or_empty, with_verdicts
 from tillhouse.operators.joins import fits_broadcast
 from tillhouse.sources.scratch import materialize
 
-# Runs of digits, small letters and anything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 # An item that is shorter than a window is looked for by the longest of these spans that it fills.
 _SHORT_SPANS = (1, 3, 7)
@@ -45,8 +48,7 @@ def find_contamination(
         raise ValueError(f"window_words must be between 1 and {_MAX_WINDOW_WORDS}")
     windows = materialize(_benchmark_windows(benchmark, window_words))
     spans = sorted(row.span for row in windows.select("span").distinct().collect())
-    worded = docs.select(*document_key(), _words().alias("words"))
-    fingerprints = _fingerprints(worded, spans or [window_words], window_words)
+    fingerprints = _fingerprints(docs, spans or [window_words], window_words)
     matches = _extend_hits(fingerprints, windows, window_words)
 
     hit_words = F.flatten(F.transform("occurrences", lambda at: F.sequence(at.first, at.last)))
@@ -77,71 +79,82 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(lower_ascii(or_empty("text")), F.lit(WORD_PATTERN), 0)
+    """The runs of digits, letters and anything beyond ASCII, with A-Z in lower case."""
+    spaced = F.translate(
+        or_empty("text"),
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def _with_minima(rows: DataFrame) -> DataFrame:
-    """Add `minima`: for each stretch of `span` consecutive `words`, its lowest k-gram hash."""
+def _stretches(worded: DataFrame, spans: Sequence[int], *, new_choices_only: bool) -> DataFrame:
+    """For each `span`, the stretches by their `first` word, with the `fingerprint` they choose.
 
-    def sliding(values: str, width: str, combine) -> Column:
-        count = F.greatest(F.size(values) - F.col(width) + 1, F.lit(0))
-        return F.transform(
-            F.array_repeat(F.lit(0), count), lambda _, at: combine(F.slice(values, at + 1, width))
-        )
+    A stretch chooses anew if the k-gram that it gains or the one that it loses is the lowest, so a
+    choice holds for `stretches` in a row at most. Every text chooses at its start, however short.
 
+    The k-grams are written out over exploded positions, because Spark compiles that but interprets
+    functions over arrays. A generator drops the old choices, as a filter would be pushed below the
+    hashes and compute them again.
+    """
+    first = F.col("first")
+    grams, choices = {}, []
+    for span in spans:
+        gram_words = (span + 1) // 2
+        stretches = span - gram_words + 1
+        names = [f"gram_{span}_{place}" for place in range(stretches + 1)]
+        for place, name in enumerate(names):
+            shifted = [F.shiftleft(f"hash_{place + word}", word) for word in range(gram_words)]
+            grams[name] = reduce(lambda left, right: left.bitwiseXOR(right), shifted)
+        lost, *own = map(F.col, names)
+        choice = F.struct(
+            F.lit(span).alias("span"),
+            F.lit(stretches).alias("stretches"),
+            reduce(F.least, own).alias("fingerprint"),
+        )
+        is_new = (first == 0) | (F.least(lost, own[-1]) == F.least(*names))
+        is_wanted = is_new if new_choices_only else F.lit(True)
+        choices.append(F.when(is_wanted, F.array(choice)).otherwise(F.array()))
+
+    # The hashes start one word before the stretch, for the k-gram that it has lost.
+    hashes = {
+        f"hash_{place}": F.coalesce(F.get("hashes", first + (place - 1)), F.lit(0))
+        for place in range(max(spans) + 1)
+    }
+    last = F.greatest(F.size("hashes") - min(spans), F.lit(0))
     return (
-        rows.withColumn("gram_words", F.shiftright(F.col("span") + 1, 1))
-        .withColumn("span_grams", F.col("span") - F.col("gram_words") + 1)
-        .withColumn("hashes", sliding("words", "gram_words", F.xxhash64))
-        .withColumn("minima", sliding("hashes", "span_grams", F.array_min))
+        worded.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last)))
+        .withColumns(hashes)
+        .withColumns(grams)
+        .select(*worded.columns, first, F.inline(reduce(F.concat, choices)))
     )
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each item's distinct windows, with the fingerprint of their first `span` words."""
-    length = F.col("length")
-    span = F.greatest(*[F.when(length >= span, span) for span in (*_SHORT_SPANS, window_words)])
-    items = (
-        benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
-        .withColumn("length", F.least(F.size("words"), F.lit(window_words)))
-        .where(length > 0)
-        .withColumn("span", span)
-    )
+    spans = [*[span for span in _SHORT_SPANS if span < window_words], window_words]
+    items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
+    first, length = F.col("first"), F.least(F.size("words"), F.lit(window_words))
+    own_span = F.coalesce(*[F.when(length >= span, span) for span in reversed(spans)])
+    window = F.array_join(F.slice("words", first + 1, length), " ")
     return (
-        _with_minima(items)
-        .select("*", F.posexplode_outer("minima").alias("first", "fingerprint"))
-        .where(F.col("first") + length <= F.size("words"))
-        .withColumn("window", F.array_join(F.slice("words", F.col("first") + 1, length), " "))
-        .select("item_id", "span", "fingerprint", "length", "window")
+        _stretches(items, spans, new_choices_only=False)
+        .where((F.col("span") == own_span) & (first + length <= F.size("words")))
+        .select("item_id", "span", "fingerprint", length.alias("length"), window.alias("window"))
         .distinct()
     )
 
 
-def _fingerprints(worded: DataFrame, spans: list[int], window_words: int) -> DataFrame:
-    """One row for each run of stretches that choose the same fingerprint, with the run's words.
-
-    A document without any stretch keeps a row of nulls. The outer explosions also keep Catalyst
-    from computing the arrays a second time, for a filter on their size.
-    """
-    minima = F.col("minima")
-    changes = F.transform(
-        minima, lambda lowest, at: F.when(~lowest.eqNullSafe(F.get(minima, at - 1)), at)
-    )
-    first = F.col("first")
-    stretches = F.coalesce(F.get("firsts", F.col("run") + 1), F.size(minima)) - first
+def _fingerprints(docs: DataFrame, spans: Sequence[int], window_words: int) -> DataFrame:
+    """The fingerprints of each document, with the words of all windows that may have chosen one."""
+    worded = docs.select(*document_key(), _words().alias("words"))
+    context = F.slice("words", F.col("first") + 1, F.col("stretches") + window_words - 1)
     return (
-        _with_minima(worded.withColumn("span", F.explode_outer(F.lit(spans))))
-        .withColumn("firsts", F.array_compact(changes))
-        .select("*", F.posexplode_outer("firsts").alias("run", "first"))
-        .select(
-            *DOCUMENT_KEY,
-            F.size("words").cast("bigint").alias("n_words"),
-            "span",
-            F.get(minima, first).alias("fingerprint"),
-            "first",
-            stretches.alias("stretches"),
-            F.slice("words", first + 1, stretches + window_words - 1).alias("context"),
-        )
+        _stretches(worded, spans, new_choices_only=True)
+        .withColumns({"n_words": F.size("words").cast("bigint"), "context": context})
+        .drop("words")
     )
 
 
@@ -150,7 +163,7 @@ def _extend_hits(fingerprints: DataFrame, windows: DataFrame, window_words: int)
     length_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("length"))
     wanted = windows.groupBy("span", "fingerprint").agg(F.bit_or(length_bit).alias("lengths"))
     hits = fingerprints.join(_hinted(wanted), ["span", "fingerprint"], "left").where(
-        F.isnotnull("lengths") | (F.zeroifnull("first") == 0)
+        F.isnotnull("lengths") | (F.col("first") == 0)
     )
 
     shift, length = F.col("shift"), F.col("length")
