@@ -7,6 +7,8 @@ exactly thus takes two small matrix products instead of one over the whole vocab
 
 Training needs no normalising at all: both factors learn by noise-contrastive estimation (Mnih and
 Teh, 2012), telling the true outcome from a few that are drawn by frequency.
+
+A batch is sorted by target and laid out with a column per example, so each class is one slice.
 """
 
 from __future__ import annotations
@@ -14,15 +16,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tillhouse.llm.boosting import sigmoid
-from tillhouse.llm.texts import bounds_of
 
 # Small enough for a block of logits to stay in the processor's cache.
-_SCORING_ROWS = 1024
+_BLOCK_EXAMPLES = 1024
 
 
 class Examples(NamedTuple):
@@ -76,33 +78,44 @@ class LogBilinear:
     def log_probabilities(self, examples: Examples) -> np.ndarray:
         """The natural logarithm of each target's normalised probability."""
         weights = self._views(self.parameters)
-        _, predictions = self._predict(weights, examples.contexts)
-        total = np.zeros(len(predictions))
-        for rows, outcomes, vectors, noise in self._factors(weights, examples.targets):
-            total[rows] += _log_softmax_at(predictions[rows], outcomes, vectors, noise)
-        return total
+        order, (contexts, targets) = self._sorted(examples)
+        _, predictions = self._predict(weights, contexts)
+        classes, places = np.divmod(targets, self.frequencies.shape[1])
+        total = _log_softmax_at(predictions, classes, weights.classes, self.frequencies.sum(axis=1))
+        for number, own in self._class_slices(classes):
+            total[own] += _log_softmax_at(
+                predictions[:, own], places[own], weights.members[number], self.frequencies[number]
+            )
+        result = np.empty(len(total))
+        result[order] = total
+        return result
 
     def gradient(self, examples: Examples, n_noise: int, random: np.random.Generator) -> np.ndarray:
-        """The gradient of the noise-contrastive objective, laid out like `parameters`."""
+        """The gradient of the noise-contrastive objective, laid out like `parameters`.
+
+        A probability is the noise's times the exponential of a score, so the noise's cancels out.
+        """
         weights, flat = self._views(self.parameters), np.zeros_like(self.parameters)
         gradient = self._views(flat)
-        joined, predictions = self._predict(weights, examples.contexts)
-        pulls = np.zeros_like(predictions)
-        for (rows, outcomes, vectors, noise), target in zip(
-            self._factors(weights, examples.targets),
-            [gradient.classes, *gradient.members],
-            strict=True,
-        ):
-            if len(outcomes):
-                # Evenly spaced draws are as unbiased as independent ones, and vary far less.
-                points = (np.arange(n_noise) + random.random()) / n_noise * (1 - 1e-9)
-                drawn = np.searchsorted(np.cumsum(noise), points)
-                pull, target[:] = _contrast(predictions[rows], outcomes, vectors, drawn)
-                pulls[rows] += pull
-        pulls = pulls[:, :-1]
-        gradient.positions[:] = joined.T @ pulls
-        by_input = (pulls @ weights.positions.T).reshape(-1, self.dimensions)
-        gradient.inputs[:] = _sum_rows(by_input, examples.contexts.ravel(), len(weights.inputs))
+        _, (contexts, targets) = self._sorted(examples)
+        joined, predictions = self._predict(weights, contexts)
+        classes = targets // self.frequencies.shape[1]
+
+        # Evenly spaced draws are as unbiased as independent ones, and vary far less.
+        points = (np.arange(n_noise) + random.random()) / n_noise
+        pulls = _attract(predictions, classes, weights.classes, n_noise, gradient.classes)
+        pulls += _attract(predictions, targets, weights.members, n_noise, gradient.members)
+        class_shares = self.frequencies.sum(axis=1)
+        _repel(predictions, weights.classes, class_shares, points, pulls, gradient.classes)
+        for number, own in self._class_slices(classes):
+            noise = weights.members[number], self.frequencies[number], points
+            _repel(predictions[:, own], *noise, pulls[:, own], gradient.members[number])
+
+        gradient.positions[:] = joined @ pulls[:-1].T
+        by_position = np.split(weights.positions @ pulls[:-1], self.context)
+        for ids, rows in zip(contexts.T.astype(np.intp, order="C"), by_position, strict=True):
+            for dimension, row in enumerate(rows):
+                gradient.inputs[:, dimension] += np.bincount(ids, row, len(weights.inputs))
         return flat
 
     def _views(self, flat: np.ndarray) -> _Weights:
@@ -110,23 +123,23 @@ class LogBilinear:
         parts = np.split(flat, np.cumsum(list(map(math.prod, shapes)))[:-1])
         return _Weights(*map(np.reshape, parts, shapes))
 
+    def _sorted(self, examples: Examples) -> tuple[np.ndarray, Examples]:
+        narrow = examples.targets.astype(np.min_scalar_type(self.frequencies.size))
+        order = np.argsort(narrow, kind="stable")
+        return order, Examples(examples.contexts.take(order, axis=0), examples.targets[order])
+
     def _predict(self, weights: _Weights, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The context vectors side by side, and the predictions with a last column of ones."""
-        joined = weights.inputs.take(contexts, axis=0).reshape(-1, len(weights.positions))
-        predictions = np.ones((len(joined), self.dimensions + 1), np.float32)
-        predictions[:, :-1] = joined @ weights.positions
+        """The context vectors one above the other, and the predictions over a last row of ones."""
+        joined = weights.inputs.take(contexts, axis=0).reshape(-1, len(weights.positions)).T
+        predictions = np.ones((self.dimensions + 1, len(contexts)), np.float32)
+        np.matmul(weights.positions.T, joined, out=predictions[:-1])
         return joined, predictions
 
-    def _factors(self, weights: _Weights, targets: np.ndarray) -> Iterator[tuple]:
-        """The choice of class, then that within each class: rows, outcomes, vectors and noise."""
-        classes, places = np.divmod(targets, self.frequencies.shape[1])
-        class_shares = self.frequencies.sum(axis=1)
-        yield slice(None), classes, weights.classes, class_shares
-        order = np.argsort(classes.astype(np.int16), kind="stable")
-        bounds = bounds_of(np.bincount(classes, minlength=len(class_shares)))
-        for number, share in enumerate(class_shares):
-            rows = order[bounds[number] : bounds[number + 1]]
-            yield rows, places[rows], weights.members[number], self.frequencies[number] / share
+    def _class_slices(self, classes: np.ndarray) -> Iterator[tuple[int, slice]]:
+        bounds = np.searchsorted(classes, np.arange(len(self.frequencies) + 1)).tolist()
+        for number, (start, stop) in enumerate(pairwise(bounds)):
+            if start < stop:
+                yield number, slice(start, stop)
 
 
 class Trainer:
@@ -158,40 +171,63 @@ def _shapes(frequencies: np.ndarray, context: int, dimensions: int) -> list[tupl
     ]
 
 
+def _blocks(count: int) -> Iterator[slice]:
+    return (slice(first, first + _BLOCK_EXAMPLES) for first in range(0, count, _BLOCK_EXAMPLES))
+
+
 def _log_softmax_at(
     predictions: np.ndarray, outcomes: np.ndarray, vectors: np.ndarray, noise: np.ndarray
 ) -> np.ndarray:
     vectors = vectors[noise > 0]
     vectors[:, -1] += np.log(noise[noise > 0])
-    result = np.empty(len(outcomes), np.float32)
-    for first in range(0, len(outcomes), _SCORING_ROWS):
-        block = slice(first, first + _SCORING_ROWS)
-        logits = vectors @ predictions[block].T
+    result = np.empty(len(outcomes))
+    for block in _blocks(len(outcomes)):
+        logits = vectors @ predictions[:, block]
         logits -= logits.max(axis=0)
         chosen = logits[outcomes[block], np.arange(logits.shape[1])]
         result[block] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
     return result
 
 
-def _contrast(
-    predictions: np.ndarray, outcomes: np.ndarray, vectors: np.ndarray, drawn: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients for the predictions and the vectors. All rows share the `drawn` noise.
-
-    A probability is the noise's times the exponential of a score, so the noise's cancels out.
+def _attract(
+    predictions: np.ndarray,
+    outcomes: np.ndarray,
+    vectors: np.ndarray,
+    n_noise: int,
+    gradient: np.ndarray,
+) -> np.ndarray:
+    """Add the pull of the sorted true outcomes to their `gradient`, and return the predictions'."""
+    starts = np.flatnonzero(np.diff(outcomes, prepend=-1))
+    seen = vectors.reshape(-1, len(predictions))[outcomes[starts]]
+    pulls = np.repeat(seen.T, np.diff(starts, append=len(outcomes)), axis=1)
+    force = sigmoid(math.log(n_noise) - np.einsum("ij,ij->j", predictions, pulls))
+    sums = np.add.reduceat(force * predictions, starts, axis=1)
+    gradient.reshape(-1, len(predictions))[outcomes[starts]] += sums.T
+    pulls *= force
+    return pulls
+
+
+def _repel(
+    predictions: np.ndarray,
+    vectors: np.ndarray,
+    noise: np.ndarray,
+    points: np.ndarray,
+    pulls: np.ndarray,
+    gradient: np.ndarray,
+) -> None:
+    """Take the push of the noise at these quantiles from `pulls` and from the vectors' `gradient`.
+
+    All examples share the draws. The sigmoid is taken in place, as `(1 + tanh(x / 2)) / 2`.
     """
-    log_ratio = math.log(len(drawn))
-    true_vectors, noise_vectors = vectors.take(outcomes, axis=0), vectors[drawn]
-    attraction = sigmoid(log_ratio - np.einsum("ij,ij->i", predictions, true_vectors))[:, None]
-    repulsion = sigmoid(predictions @ noise_vectors.T - log_ratio)
-    by_vector = _sum_rows(attraction * predictions, outcomes, len(vectors))
-    np.subtract.at(by_vector, drawn, repulsion.T @ predictions)
-    return attraction * true_vectors - repulsion @ noise_vectors, by_vector
-
-
-def _sum_rows(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    width = values.shape[1]
-    cells = (width * groups[:, None].astype(np.intp) + np.arange(width)).ravel()
-    sums = np.zeros(n_groups * width, values.dtype)
-    np.add.at(sums, cells, values.ravel())
-    return sums.reshape(n_groups, width)
+    cumulative = np.cumsum(noise)
+    repeats = np.bincount(np.searchsorted(cumulative, points * cumulative[-1]))
+    drawn = np.flatnonzero(repeats)
+    scale = (repeats[drawn, None] / 2).astype(np.float32)
+    halved, scaled = vectors[drawn] / 2, vectors[drawn] * scale
+    halved[:, -1] -= math.log(len(points)) / 2
+    for block in _blocks(predictions.shape[1]):
+        force = halved @ predictions[:, block]
+        np.tanh(force, out=force)
+        force += 1
+        pulls[:, block] -= scaled.T @ force
+        gradient[drawn] -= scale * (force @ predictions[:, block].T)
