@@ -45,7 +45,7 @@ def test_odd_rows_score_the_same_through_the_join_as_through_the_head(spark):
     rows = [*odd_rows(0), (50, "never seen " + prose(50, 99))]
     texts, scores = dict(rows), []
     for head_tokens in (60, 10_000):
-        settings = Training(vocabulary=50, head_tokens=head_tokens, rounds=1)
+        settings = Training(vocabulary=50, head_tokens=head_tokens, phases=1)
         model = train_language_model(corpus(spark, training), settings)
         scored = dicts(score_texts(corpus(spark, rows), model).orderBy("doc_id"))
         assert len(scored) == len(rows)

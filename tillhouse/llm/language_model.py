@@ -5,8 +5,8 @@ network knows the most frequent tokens, and one more that stands for all others.
 probability is shared out by the others' smoothed counts, with a share left for unseen words.
 
 The counts of all tokens stay in a table, as their number grows with the corpus. Tasks get only the
-head of that table, and the rarer words, none of which can be a hot key, meet their counts in a
-join. Every training text is learned from once: in each round, all tasks improve the same model on
+head of that table, which takes care of the hot keys, and the rarer words meet their counts in a
+join. Every training text is learned from once: in each phase, all tasks improve the same model on
 their own texts, and the results are averaged by a shuffle.
 """
 
@@ -37,6 +37,7 @@ END = b""
 SMOOTHING = 0.1
 
 _CHUNK_BYTES = 4 << 20
+_BANDS_PER_DOUBLING = 8
 _SCORING_TOKENS = 1 << 17
 _PARAMETERS_PER_BLOCK = 1024
 _BLOCKS = "block bigint, weight bigint, parameters array<float>"
@@ -55,7 +56,7 @@ class Training:
     dimensions: int = 16
     noise_samples: int = 48
     learning_rate: float = 0.08
-    rounds: int = 2
+    phases: int = 2
     max_batch_tokens: int = 32_768
     min_steps: int = 256
     head_tokens: int = 200_000
@@ -108,10 +109,11 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     n_tokens, n_distinct, n_texts = counts.agg(
         count_sum("count"), F.count("*"), count_sum(F.when(is_end, F.col("count")))
     ).first()
+    n_head = max(settings.head_tokens, settings.vocabulary)
     frequent = (
-        counts.where(~is_end)
+        counts.where(~is_end & (F.col("count") >= _count_to_rank(counts.where(~is_end), n_head)))
         .orderBy(F.desc("count"), "token")
-        .limit(max(settings.head_tokens, settings.vocabulary))
+        .limit(n_head)
         .toArrow()
     )
     tokens = pa.chunked_array([[END], *frequent["token"].chunks], pa.binary())
@@ -125,8 +127,8 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     )
     network = LogBilinear.untrained(smoothed, settings.context, settings.dimensions, settings.seed)
     batch_tokens = min(settings.max_batch_tokens, max(64, n_tokens // settings.min_steps))
-    for number in range(settings.rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == number)
+    for number in range(settings.phases):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.phases)) == number)
         improve = partial(_improve, network, head, settings, batch_tokens, number)
         network = _average(network, share.mapInArrow(improve, _BLOCKS))
     return LanguageModel(counts, n_tokens, n_distinct, head, network)
@@ -169,6 +171,19 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _count_to_rank(counts: DataFrame, rank: int) -> int:
+    """A count that all words up to that rank reach, and few others.
+
+    Without it, every partition would send that many words to the one task that ranks them.
+    """
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
+    bands = counts.groupBy(band).agg(F.min("count"), F.count("*")).collect()
+    for _, least, n_words in sorted(bands, reverse=True):
+        if (rank := rank - n_words) <= 0:
+            return least
+    return 1
+
+
 def _unmodelled_mass(head: Head, n_tokens: int, n_distinct: int) -> float:
     """The smoothed count of the seen and unseen words that the network does not tell apart."""
     n_words = max(n_distinct - head.n_modelled, 0) + 1
@@ -188,11 +203,11 @@ def _improve(
     head: Head,
     settings: Training,
     batch_tokens: int,
-    round_number: int,
+    phase: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Train on a partition, and emit the parameters in blocks, weighted by the tokens seen."""
-    seed = (settings.seed, round_number, TaskContext.get().partitionId())
+    seed = (settings.seed, phase, TaskContext.get().partitionId())
     trainer, seen = Trainer(network, settings.learning_rate, settings.noise_samples, seed), 0
     for batch in batches:
         for _, texts in chunks(batch["text"], _CHUNK_BYTES):
