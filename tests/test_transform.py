@@ -155,6 +155,7 @@ def test_a_one_row_load_rewrites_one_file_and_checks_only_what_it_wrote(warehous
     assert plain_path(replaced) in warehouse.unused_folders()
     if broadcast_limit(warehouse.spark) > 0:
         assert work["shuffled"] < outcome.totals.dw_cnt / 10
+        assert work["read"] < outcome.totals.dw_cnt / 3
 
 
 def test_rows_added_behind_the_gate_are_checked_against_all_others(warehouse):

@@ -51,7 +51,7 @@ TYPED_FIELDS = typed_ddl(COLUMNS)
 # The three layers and their audit log.
 RAW = Table("raw", "sales_raw", f"raw_id bigint, {TEXT_FIELDS}")
 STAGING = Table("etl", "sales_staging", TYPED_FIELDS)
-FACT = Table("dw", "sales_fact", f"{TYPED_FIELDS}, loaded_at timestamp_ntz")
+FACT = Table("dw", "sales_fact", f"{TYPED_FIELDS}, loaded_at timestamp_ntz", "invoice_id")
 LOG = Table(
     "etl",
     "etl_log",
