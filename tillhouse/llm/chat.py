@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import or_empty
+from tillhouse.operators.joins import join_lookup
+from tillhouse.sources.scratch import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -155,26 +157,32 @@ def digest_conversations(rendered: DataFrame) -> DataFrame:
     """Read rendered text back, and sum each conversation up, to audit it against its source.
 
     `turns_sha256` covers role, line feed, text and line feed of every turn, and `loss_sha256` the
-    text under the loss mask. SHA-256 cannot be computed in pieces, so this step alone needs each
-    conversation in one row.
+    text under the loss mask. A conversation of one segment is hashed where it lies. SHA-256 cannot
+    be computed in pieces, so this step alone has to gather each of the others into one row.
     """
-    text, line_feed = F.col("text"), F.lit("\n")
+    text, line_feed, is_whole = F.col("text"), F.lit("\n"), F.isnull("is_split")
     plain = F.transform("turns", lambda turn: F.concat(turn.role, line_feed, turn.text, line_feed))
+    beyond_first = rendered.where(~F.col("segment").eqNullSafe(0))
+    split = materialize(beyond_first.select("conv_id", F.lit(True).alias("is_split")).distinct())
 
-    def in_order(column: str) -> Column:
-        keyed = F.struct(F.isnull("segment"), "segment", column)
-        return F.array_join(F.sort_array(F.collect_list(keyed))[column], "")
+    def digest(column: str) -> Column:
+        part = F.when(is_whole, F.sha2(column, 256)).otherwise(F.col(column)).alias("part")
+        parts = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", part)))
+        joined = F.array_join(parts["part"], "")
+        return F.when(is_whole, joined).otherwise(F.sha2(joined, 256))
 
     return (
-        rendered.withColumn("turns", parse_turns(text))
+        join_lookup(rendered, split, ["conv_id"], "left")
+        .withColumn("turns", parse_turns(text))
         .withColumn("plain", F.array_join(plain, ""))
         .withColumn("loss", loss_text(text, F.col("loss_spans")))
-        .groupBy("conv_id")
+        .groupBy("conv_id", "is_split")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
-            F.sha2(in_order("plain"), 256).alias("turns_sha256"),
+            digest("plain").alias("turns_sha256"),
             F.sum(F.length("loss")).alias("loss_chars"),
-            F.sha2(in_order("loss"), 256).alias("loss_sha256"),
+            digest("loss").alias("loss_sha256"),
             F.sum(F.length(text)).alias("formatted_chars"),
         )
+        .drop("is_split")
     )
