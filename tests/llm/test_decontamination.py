@@ -7,9 +7,12 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
+
 from tests.llm.support import assert_native, corpus, lowered, odd_rows, prose, sample_table
-from tests.support import by_key, dicts, final_plan
+from tests.support import by_key, dicts, final_plan, session_setting
 from tillhouse.llm import decontamination, queries
+from tillhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tillhouse.sources.parquet import local_rows
 
 ITEMS = "item_id bigint, text string"
@@ -36,7 +39,16 @@ def search_by_brute_force(texts, items):
         yield len(words), sorted(hit), sorted(map(str, found - {None}))
 
 
-def test_every_occurrence_of_every_window_is_found(spark, either_join):
+@pytest.fixture(params=["broadcast", "bloom filter", "shuffle"])
+def any_join(spark, request):
+    if request.param != "broadcast":
+        request.getfixturevalue("no_broadcast")
+    limit = {"broadcast": "10000000", "bloom filter": "1000", "shuffle": "-1"}[request.param]
+    with session_setting(spark, BROADCAST_LIMIT_SETTING, limit):
+        yield
+
+
+def test_every_occurrence_of_every_window_is_found(spark, any_join):
     draw = random.Random(0)
 
     def babble(n_words):

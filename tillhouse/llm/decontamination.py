@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import DOCUMENT_KEY, document_key, or_empty, with_verdicts
-from tillhouse.operators.joins import fits_broadcast
+from tillhouse.operators import bloom
+from tillhouse.operators.joins import broadcast_limit, fits_broadcast, measure
 from tillhouse.sources.scratch import materialize
 
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -49,7 +50,7 @@ def find_contamination(
     windows = materialize(_benchmark_windows(benchmark, window_words))
     spans = sorted(row.span for row in windows.select("span").distinct().collect())
     fingerprints = _fingerprints(docs, spans or [window_words], window_words)
-    matches = _extend_hits(fingerprints, windows, window_words)
+    matches = _extend_hits(_hits(fingerprints, windows), windows, window_words)
 
     hit_words = F.flatten(F.transform("occurrences", lambda at: F.sequence(at.first, at.last)))
     n_hit = F.size("hit_words").cast("bigint")
@@ -158,19 +159,38 @@ def _fingerprints(docs: DataFrame, spans: Sequence[int], window_words: int) -> D
     )
 
 
-def _extend_hits(fingerprints: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
-    """Every `occurrence` of a window with its `item_id`, and at least one row per document."""
+def _hits(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each text's first fingerprint and those of windows, with a bit set of their `lengths`.
+
+    A benchmark whose fingerprints are too many to broadcast sends a Bloom filter of them instead,
+    as large as may be, so that few but the hits are shuffled. Adaptive execution splits hot ones.
+    """
     length_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("length"))
     wanted = windows.groupBy("span", "fingerprint").agg(F.bit_or(length_bit).alias("lengths"))
-    hits = fingerprints.join(_hinted(wanted), ["span", "fingerprint"], "left").where(
-        F.isnotnull("lengths") | (F.col("first") == 0)
-    )
-
+    size, limit = measure(wanted), broadcast_limit(windows.sparkSession)
+    is_first = F.col("first") == 0
+    if size.bytes <= limit:
+        wanted = F.broadcast(wanted)
+    elif (n_blocks := min(bloom.blocks_for(size.rows), limit // bloom.BYTES_PER_BLOCK)) > 0:
+        blocks = materialize(bloom.build(wanted, "fingerprint", n_blocks))
+        probed = bloom.probe(fingerprints, "fingerprint", blocks, n_blocks, "may_hit")
+        fingerprints = probed.where(F.col("may_hit") | is_first)
+    joined = fingerprints.join(wanted, ["span", "fingerprint"], "left")
+    return joined.where(F.isnotnull("lengths") | is_first)
+
+
+def _extend_hits(hits: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """Every `occurrence` of a window with its `item_id`, and at least one row per document."""
     shift, length = F.col("shift"), F.col("length")
     lengths = F.filter(
         F.sequence(F.lit(1), F.lit(window_words)), lambda words: F.getbit("lengths", words) == 1
     )
     shifts = F.when(length.isNotNull(), F.sequence(F.lit(0), F.col("stretches") - 1))
+    # Rows without a hit get keys that no window has, as nulls would all be shuffled to one task.
+    window = F.coalesce(
+        F.array_join(F.slice("context", shift + 1, length), " "),
+        F.concat_ws("#", F.lit(""), *DOCUMENT_KEY),
+    )
     candidates = (
         hits.withColumn("length", F.explode_outer(lengths))
         .withColumn("shift", F.explode_outer(shifts))
@@ -178,21 +198,16 @@ def _extend_hits(fingerprints: DataFrame, windows: DataFrame, window_words: int)
             *DOCUMENT_KEY,
             "n_words",
             (F.col("first") + shift).alias("first"),
-            F.array_join(F.slice("context", shift + 1, length), " ").alias("window"),
+            window.alias("window"),
         )
     )
-    confirmed = candidates.join(
-        _hinted(windows.select("window", "length", "item_id")), "window", "left"
-    )
+    items = windows.select("window", "length", "item_id")
+    items = F.broadcast(items) if fits_broadcast(items) else items
+    confirmed = candidates.join(items, "window", "left")
     occurrence = F.struct("first", (F.col("first") + length - 1).alias("last"))
     return confirmed.withColumn("occurrence", F.when(length.isNotNull(), occurrence))
 
 
-def _hinted(rows: DataFrame) -> DataFrame:
-    """Broadcast rows that prove small. Otherwise adaptive execution splits the hot keys."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def _as_ranges(positions: Column) -> Column:
     """Sorted distinct integers as ranges."""
 
