@@ -27,7 +27,7 @@ from tillhouse.llm.texts import Texts, binary_array, bounds_of, byte_set, list_a
 CHUNK_BYTES = 4 << 20
 
 _MAX_REMEMBERED_BYTES = 40 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 1024
 
 # No white space of Unicode begins with one of these bytes.
 _SURELY_VISIBLE = byte_set(lambda value: value > 0x20 and value not in (0xC2, 0xE1, 0xE2, 0xE3))
@@ -104,6 +104,14 @@ def _strings(values: pa.Array) -> list[str]:
     return values.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
 
+def _leads_word(texts: Texts) -> np.ndarray:
+    """For each byte position, the end included, whether a space stands there before a word."""
+    leads = np.zeros(len(texts.data) + 1, np.bool_)
+    is_space = np.frombuffer(texts.data, np.uint8) == ord(" ")
+    leads[:-2] = is_space[:-1] & texts.mask(_SURELY_VISIBLE)[1:]
+    return leads
+
+
 class _TextEncoder:
     """Gives the library whole texts."""
 
@@ -154,13 +162,11 @@ class _WordEncoder:
         They are before the space that leads a word, between a word and a punctuation mark, and on
         both sides of a single line feed.
         """
-        data, visible = np.frombuffer(texts.data, np.uint8), texts.mask(_SURELY_VISIBLE)
-        is_cut = np.zeros(len(data) + 1, np.bool_)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
+        data, is_cut = np.frombuffer(texts.data, np.uint8), _leads_word(texts)
         ends_line = texts.mask(_VISIBLE_ASCII)[:-1] & (data[1:] == ord("\n"))
         ends_word = texts.mask(_ALPHANUMERIC_ASCII)[:-1] & texts.mask(self._marks)[1:]
         is_cut[1:-1] |= ends_line | ends_word
-        is_cut[2:-1] |= ends_line[:-1] & visible[2:]
+        is_cut[2:-1] |= ends_line[:-1] & texts.mask(_SURELY_VISIBLE)[2:]
         is_cut[texts.bounds] = True
         return np.flatnonzero(is_cut)
 
@@ -184,9 +190,13 @@ class _WordEncoder:
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        # The library is faster on words that it can cut apart by itself.
+        texts = Texts.of(words)
+        runs = np.union1d(0, texts.bounds[~_leads_word(texts)[texts.bounds]])
         (encoding,) = self._tokenizer.encode_batch_fast(
-            [_strings(words)], is_pretokenized=True, add_special_tokens=False
+            [_strings(binary_array(texts.data, runs))],
+            is_pretokenized=True,
+            add_special_tokens=False,
         )
         ids = np.array(encoding.ids, np.int32)
-        word_edges = bounds_of(pc.binary_length(words).to_numpy())
-        return list_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_edges))
+        return list_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), texts.bounds))
