@@ -22,6 +22,20 @@ from tillhouse.sources.shipping import ship_package
 CHUNK_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and keep Arrow batches small unless the session has chosen their size.
+
+    A task holds several copies of a batch outside the JVM's heap. The setting has to stay, as the
+    plans that need it run later.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
 
 def byte_set(contains: Callable[[int], bool]) -> bytes:
     """A set of byte values, as a table for `bytes.translate`."""
@@ -136,6 +150,8 @@ def chunks(array: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[sl
         stop = max(first + 1, np.searchsorted(bounds, bounds[first] + chunk_bytes, "right") - 1)
         yield slice(first, stop), Texts.of(array[first:stop])
         first = stop
+    # Arrow's allocator would otherwise hold on to as much again as a worker needs.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(
@@ -149,7 +165,7 @@ def text_function(
     `compute` takes a chunk's `Texts` and the other columns' Arrow arrays, and returns the values
     of each field by name.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     result_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
 

@@ -25,12 +25,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.texts import bounds_of, chunks, list_array
+from tillhouse.llm.texts import bounds_of, chunks, list_array, prepare_workers
 from tillhouse.llm.tokenizer import CHUNK_BYTES, Vocabulary
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.running import SUM, accumulate_before
 from tillhouse.sources.parquet import read_paths
-from tillhouse.sources.shipping import ship_package
 
 _TOKENS = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, token_ids array<int>"
 _SHARDS = (
@@ -83,7 +82,7 @@ class TokenFiles:
         or empty text is the end id alone. Rows that share an id are all stored, ordered by a hash
         of their text; null ids come last. No rows give empty tables. The folder must be new.
         """
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         # The last key only lets a flood of identical rows spread over several files.
         order = [F.asc_nulls_last("doc_id"), F.col("text_hash"), F.col("origin")]
         (
@@ -142,7 +141,7 @@ class TokenFiles:
 
     def checksums(self) -> DataFrame:
         """Like `documents`, with `ids_crc32` of the little-endian 32-bit ids in their place."""
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         checksum = F.arrow_udf(_crc32, "bigint")("token_ids")
         return self.documents().withColumn("ids_crc32", checksum).drop("token_ids")
 

@@ -24,9 +24,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tillhouse.llm.texts import Texts, binary_array, bounds_of, byte_set, list_array
 
 # Large enough to pay for looking a chunk's words up among the remembered ones.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2_200_000
 
-_MAX_REMEMBERED_BYTES = 40 << 20
+_MAX_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 1024
 
 # No white space of Unicode begins with one of these bytes.
@@ -144,7 +144,7 @@ class _WordEncoder:
         self._marks = byte_set(lambda value: chr(value) in set(string.punctuation) - set(added))
 
     def encode(self, texts: Texts, with_offsets: bool) -> Encoded:
-        # Arrow's allocator would otherwise hold on to as much again as a worker needs.
+        # Each chunk leaves an outgrown copy of the remembered words behind.
         pa.default_memory_pool().release_unused()
         cuts = self._cuts(texts)
         words = binary_array(texts.data, cuts).dictionary_encode()
