@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -12,22 +13,29 @@ from tillhouse.sources.files import Files
 from tillhouse.sources.scratch import lasting_folder
 
 _PACKAGE = Path(__file__).resolve().parent.parent
-_supplied_applications: set[str] = set()
 
+# Executors fail every task once they are given two different files of one name.
+_shipping = threading.Lock()
 
-def ship_package(spark: SparkSession) -> None:
+
+def ship_package(spark: SparkSession, package: Path = _PACKAGE) -> None:
     """Send the package's code to present and future executors, once per application.
 
-    A package that was itself imported from an archive has come by `--py-files` already.
+    Jobs in several threads may ask at once. A package that was itself imported from an archive has
+    come by `--py-files` already.
     """
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
-        return
+    context, name = spark.sparkContext, f"{package.name}-code.zip"
+    with _shipping:
+        if not package.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
+            return
+        path = f"{lasting_folder(spark)}/{name}"
+        Files(spark).create(path, _zipped(package))
+        context.addPyFile(path)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{lasting_folder(spark)}/{_PACKAGE.name}-code.zip"
-    Files(spark).create(path, content.getvalue())
-    context.addPyFile(path)
-    _supplied_applications.add(context.applicationId)
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
