@@ -25,6 +25,9 @@ class Accumulation:
 
 SUM = Accumulation(F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
 MAX = Accumulation(F.max, F.greatest)
+SKETCH_UNION = Accumulation(
+    F.hll_union_agg, lambda left, right: F.coalesce(F.hll_union(left, right, True), left, right)
+)
 
 
 def accumulate_before(

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from tillhouse import invoice
 from tillhouse.functions.amounts import MONEY_OPERAND, count_sum, money, money_sum
 from tillhouse.operators.joins import Size, join_lookup, prefilter
+from tillhouse.operators.running import SKETCH_UNION, accumulate_before
 from tillhouse.plans import cleaning
 from tillhouse.sources.scratch import materialize
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# A task unites the sketches of 2 ** 8 loads at a time, which take 4 MB at most.
+_SKETCH_BLOCK_BITS = (8,)
+
 # The most days from sale to arrival in each band.
 LAG_BANDS = {"future": -1, "0-7": 7, "8-30": 30, "31-90": 90}
 
@@ -183,12 +187,21 @@ def estimate_invoices(loads: DataFrame, raw: DataFrame) -> DataFrame:
             "ids"
         ),
     )
-    so_far = Window.orderBy("arrived_at", "load_id")
-    return loads.join(sketches, "load_id", "left").select(
+    ids = F.col("ids")
+    united = accumulate_before(
+        materialize(in_load_order(loads).join(sketches, "load_id", "left")),
+        SKETCH_UNION,
+        ids,
+        by=[],
+        position=F.col("load_order"),
+        name="earlier_ids",
+        block_bits=_SKETCH_BLOCK_BITS,
+    )
+    return united.select(
         "load_id",
         F.zeroifnull("raw_cnt").alias("raw_cnt"),
-        estimate(F.col("ids")).alias("load_invoices"),
-        estimate(F.hll_union_agg("ids").over(so_far)).alias("cumulative_invoices"),
+        estimate(ids).alias("load_invoices"),
+        estimate(SKETCH_UNION.combine(F.col("earlier_ids"), ids)).alias("cumulative_invoices"),
     )
 
 
