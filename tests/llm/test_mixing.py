@@ -57,6 +57,14 @@ def test_documents_repeat_as_decided_and_keep_their_columns(spark):
     assert taken.columns == docs.columns and "Sort" not in final_plan(taken)
 
 
+def test_a_source_whose_ids_are_missing_or_all_the_same_still_meets_its_target(spark):
+    ids = {"missing": None, "same": 7}
+    rows = [(ids[source], f"text {n}", source) for source in ids for n in range(500)]
+    docs = corpus(spark, rows, "source string")
+    taken = dicts(Mix(docs, cyclic_weights([1]), budgets=[0.4]).documents())
+    assert Counter(row["source"] for row in taken) == {"missing": 200, "same": 200}
+
+
 def test_unnamed_sources_are_left_out_and_too_large_a_budget_stops_at_the_limit(spark):
     docs = corpus(spark, [(1, "a b", "kept"), (2, "c d e", "other")], "source string")
     decisions = dicts(Mix(docs, named_weights({"kept": 1.0}), budgets=[9]).decisions())

@@ -54,15 +54,16 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
 class Mix:
     """How often each document is taken, under one budget or several.
 
-    `docs` needs `doc_id`, `source` and whatever `size` reads; by default that is the number of
-    words in `text`. A budget is a multiple of the corpus's size, shared among the sources by
-    weight. No target exceeds `max_passes` times its source, and what that cuts off is shared again
-    among the others. Documents are taken whole, so a source misses its target by half a document
-    at most. The outcome depends on ids and `seed` only, not on order or partitioning.
+    `docs` needs `doc_id`, `source`, the `identity` columns and whatever `size` reads; by default
+    that is the number of words in `text`. A budget is a multiple of the corpus's size, shared among
+    the sources by weight. No target exceeds `max_passes` times its source, and what that cuts off
+    is shared again among the others. Documents are taken whole, so a source misses its target by
+    half a document at most. The draw depends on `identity` and `seed` only, not on order or
+    partitioning. Where ids are unique and sizes stored, `identity=["doc_id"]` spares reading texts.
 
     Null is a source and an id like any other. A null or negative size or weight counts as 0. Rows
-    of a source that share an id are all counted, and are taken or left together. A source of size
-    0 is not taken, and an empty corpus gives an empty mix.
+    of a source that are equal in `identity` are all counted, and are taken or left together. A
+    source of size 0 is not taken, and an empty corpus gives an empty mix.
     """
 
     def __init__(
@@ -73,13 +74,14 @@ class Mix:
         budgets: Sequence[float] = (1.0,),
         max_passes: int = 2,
         size: Column | None = None,
+        identity: Sequence[str] = ("doc_id", "text"),
         seed: int = 0,
     ):
         self._docs = docs
         self._budgets = sorted(set(map(float, budgets)))
         if not self._budgets or self._budgets[0] < 0 or max_passes < 1:
             raise ValueError("a mix needs budgets of 0 or more, and at least one pass")
-        self._hash = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _HASH_BITS)
+        self._hash = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _HASH_BITS)
         size = F.greatest(word_count("text") if size is None else size, F.lit(0)).cast("bigint")
         self._sized = materialize(
             docs.select("doc_id", "source", size.alias("size"), self._hash.alias("hash"))
