@@ -181,6 +181,23 @@ def test_spelling_is_no_anomaly_and_a_price_without_a_known_line_is_judged(spark
     assert bits["dear new line"] > bits["new line"] + 8
 
 
+def test_gender_is_no_anomaly_and_quantity_speaks_for_a_missing_line(spark, fact, sample_dir):
+    sound = next(row for row in stored_rows(sample_dir, STAGING) if None not in row.values())
+    # Made-up variants of one staged invoice. The price is usual, but not for so many units.
+    unlabelled = {"product_line": None, "unit_price": Decimal(45), "cogs": None}
+    variants = {
+        "sound": {},
+        "rare gender": {"gender": "Nonbinary"},
+        "one unit": unlabelled | {"quantity": 1},
+        "many units": unlabelled | {"quantity": 8},
+    }
+    staged = [sound | changes | {"invoice_id": name} for name, changes in variants.items()]
+    scores = by_key(score_invoices(fact, frame(spark, STAGING, staged)))
+    assert scores["rare gender"]["anomaly_score"] == pytest.approx(scores["sound"]["anomaly_score"])
+    assert not scores["one unit"]["is_anomaly"] and scores["many units"]["is_anomaly"]
+    assert scores["many units"]["main_reason"] == "price_for_quantity"
+
+
 def match_hidden_ids(spark, sample_dir) -> float:
     """Hide the ids of a third of the corrections, check the matches, and return the recall."""
     fact, raw = read_table(spark, sample_dir, FACT), stored_rows(sample_dir, RAW)

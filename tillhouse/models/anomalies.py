@@ -3,7 +3,8 @@
 An invoice is described by *traits*: a value, seen within a context, such as its band of price
 within its product line. For each trait the fact table tells what share of invoices have a value
 that is at least as rare. That share is comparable between traits and easy to explain, and the
-small cities of a skewed chain do not count as odd, as together they are common.
+small cities of a skewed chain do not count as odd, as together they are common. The customer's
+gender is no trait: an invoice is no less sound for being that of a minority.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tillhouse.plans.fact_profile import AMOUNT_TOLERANCE, amount_gaps
 from tillhouse.sources.scratch import materialize
 
 _CONTEXT = ("trait", "context")
-_LABELS = ("city", "product_line", "customer_type", "gender")
+_LABELS = ("city", "product_line", "customer_type")
 
 
 def score_invoices(fact: DataFrame, staging: DataFrame, rare_share: float = 0.01) -> DataFrame:
@@ -30,6 +31,8 @@ def score_invoices(fact: DataFrame, staging: DataFrame, rare_share: float = 0.01
     trait and `reason_share` is that trait's share; `is_anomaly` says it lies below `rare_share`.
     Case and padding of labels are ignored, and a missing value is no surprise. Where a context is
     missing, or too thin to show anything as rare, the value is held against all contexts together.
+    A price without a product line is also held against its quantity, as only cheap goods sell in
+    numbers.
     """
     # An update changes price and total but not cogs, so such rows are no model of a delivery.
     as_delivered = fact.where(~holds(F.abs(amount_gaps()["cogs_gap"]) > AMOUNT_TOLERANCE))
@@ -52,7 +55,9 @@ def score_invoices(fact: DataFrame, staging: DataFrame, rare_share: float = 0.01
     values = join_lookup(counts, materialize(rarities), [*_CONTEXT, "count"]).drop("count", "rows")
     contexts = counts.groupBy(*_CONTEXT).agg(F.sum(count).alias("seen"))
 
-    traits = join_lookup(_trait_rows(staging), contexts, _CONTEXT, "left")
+    is_stand_in = F.col("trait") == [*_traits()].index("price_for_quantity")
+    traits = _trait_rows(staging).where(F.isnull("product_line") | ~is_stand_in)
+    traits = join_lookup(traits.drop("product_line"), contexts, _CONTEXT, "left")
     traits = traits.withColumn("context", F.when(F.col("seen") * rare_share >= 1, context))
     traits = join_lookup(traits.drop("seen"), values, [*_CONTEXT, "value"], "left")
     traits = join_lookup(traits, contexts, _CONTEXT, "left")
@@ -67,11 +72,12 @@ def score_invoices(fact: DataFrame, staging: DataFrame, rare_share: float = 0.01
 
 def _traits() -> dict[str, tuple[Column, Column]]:
     """Each trait's context and value."""
-    anywhere, line = F.lit(""), F.col("product_line")
+    anywhere, line, quantity = F.lit(""), F.col("product_line"), log_band("quantity", 0.5)
     gaps = {**amount_gaps(), "income_gap": F.col("gross_income") - F.col("tax_5_percent")}
     return {
         "price_for_line": (line, log_band("unit_price", 0.25)),
-        "quantity_for_line": (line, log_band("quantity", 0.5)),
+        "price_for_quantity": (quantity, log_band("unit_price", 0.5)),
+        "quantity_for_line": (line, quantity),
         "rating_for_line": (line, F.floor("rating")),
         "payment_for_total": (log_band("total", 1), F.col("payment")),
         "branch_for_city": (F.col("city"), F.col("branch")),
@@ -95,6 +101,6 @@ def _trait_rows(invoices: DataFrame) -> DataFrame:
     ]
     folded = {name: empty_to_null(fold_label(F.col(name))) for name in (*_LABELS, "branch")}
     rows = invoices.withColumns(folded).select(
-        "invoice_id", F.posexplode(F.array(traits)).alias("trait", "pair")
+        "invoice_id", "product_line", F.posexplode(F.array(traits)).alias("trait", "pair")
     )
-    return rows.select("invoice_id", "trait", "pair.*").dropna(subset="value")
+    return rows.select("invoice_id", "product_line", "trait", "pair.*").dropna(subset="value")
