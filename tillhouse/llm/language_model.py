@@ -38,7 +38,7 @@ SMOOTHING = 0.1
 
 _CHUNK_BYTES = 4 << 20
 _BANDS_PER_DOUBLING = 8
-_SCORING_TOKENS = 1 << 17
+_SCORING_TOKENS = 1 << 18
 _PARAMETERS_PER_BLOCK = 1024
 _BLOCKS = "block bigint, weight bigint, parameters array<float>"
 

@@ -20,12 +20,16 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from tillhouse.llm.boosting import sigmoid
 
 # Small enough for a block of logits to stay in the processor's cache.
 _BLOCK_EXAMPLES = 1024
 
+# A logit whose exponential is 0. Unlike minus infinity, it is safe in a matrix product.
+_IMPOSSIBLE = -1e30
+
 
 class Examples(NamedTuple):
     """Token ids to predict, and in a row for each the ids before it, nearest first."""
@@ -76,18 +80,31 @@ class LogBilinear:
         return Examples(np.column_stack(before), ids)
 
     def log_probabilities(self, examples: Examples) -> np.ndarray:
-        """The natural logarithm of each target's normalised probability."""
+        """The natural logarithm of each target's normalised probability.
+
+        Normalising is most of the work, and text repeats its contexts. So the sum over classes is
+        taken once per distinct context, and that within a class once per context that leads to it.
+        """
         weights = self._views(self.parameters)
-        order, (contexts, targets) = self._sorted(examples)
-        _, predictions = self._predict(weights, contexts)
-        classes, places = np.divmod(targets, self.frequencies.shape[1])
-        total = _log_softmax_at(predictions, classes, weights.classes, self.frequencies.sum(axis=1))
-        for number, own in self._class_slices(classes):
-            total[own] += _log_softmax_at(
-                predictions[:, own], places[own], weights.members[number], self.frequencies[number]
-            )
-        result = np.empty(len(total))
-        result[order] = total
+        contexts, context_of = _distinct_rows(examples.contexts, self.frequencies.size + 1)
+        predictions = np.ascontiguousarray(self._predict(weights, contexts)[1].T)
+        class_vectors = _with_noise(weights.classes, self.frequencies.sum(axis=1))
+        member_vectors = _with_noise(weights.members, self.frequencies)
+
+        classes = examples.targets.astype(np.int64) // self.frequencies.shape[1]
+        pairs, pair_of = np.unique(classes << 32 | context_of, return_inverse=True)
+        pair_contexts = pairs & 0xFFFFFFFF
+        normalisers = _log_sums(predictions, class_vectors)[pair_contexts]
+        for number, own in self._class_slices(pairs >> 32):
+            leading = predictions.take(pair_contexts[own], axis=0)
+            normalisers[own] += _log_sums(leading, member_vectors[number])
+
+        vectors = (class_vectors[:, None] + member_vectors).reshape(-1, self.dimensions + 1)
+        result = -normalisers[pair_of]
+        for block in _blocks(len(result)):
+            chosen = vectors.take(examples.targets[block], axis=0)
+            predicted = predictions.take(context_of[block], axis=0)
+            result[block] += np.einsum("ij,ij->i", predicted, chosen)
         return result
 
     def gradient(self, examples: Examples, n_noise: int, random: np.random.Generator) -> np.ndarray:
@@ -175,17 +192,32 @@ def _blocks(count: int) -> Iterator[slice]:
     return (slice(first, first + _BLOCK_EXAMPLES) for first in range(0, count, _BLOCK_EXAMPLES))
 
 
-def _log_softmax_at(
-    predictions: np.ndarray, outcomes: np.ndarray, vectors: np.ndarray, noise: np.ndarray
-) -> np.ndarray:
-    vectors = vectors[noise > 0]
-    vectors[:, -1] += np.log(noise[noise > 0])
-    result = np.empty(len(outcomes))
-    for block in _blocks(len(outcomes)):
-        logits = vectors @ predictions[:, block]
-        logits -= logits.max(axis=0)
-        chosen = logits[outcomes[block], np.arange(logits.shape[1])]
-        result[block] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+def _distinct_rows(ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a table of ids, and each row's index among them."""
+    index = np.zeros(len(ids), np.int64)
+    for column in ids.T:
+        encoded = pa.array(index * n_ids + column).dictionary_encode()
+        index = encoded.indices.to_numpy().astype(np.int64)
+    examples = np.empty(index.max(initial=-1) + 1, np.intp)
+    examples[index] = np.arange(len(ids))
+    return ids.take(examples, axis=0), index
+
+
+def _with_noise(vectors: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """Output vectors whose biases include the noise. Places that no id fills are ruled out."""
+    vectors = vectors.copy()
+    vectors[..., -1] += np.log(noise, out=np.full(noise.shape, _IMPOSSIBLE), where=noise > 0)
+    return vectors
+
+
+def _log_sums(predictions: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each row of predictions, the logarithm of its summed exponential scores."""
+    result = np.empty(len(predictions))
+    for block in _blocks(len(predictions)):
+        logits = vectors @ predictions[block].T
+        highest = logits.max(axis=0)
+        logits -= highest
+        result[block] = highest + np.log(np.exp(logits, out=logits).sum(axis=0))
     return result
 
 
