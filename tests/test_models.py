@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_no_cross_join, by_key, dicts, frame, stored_rows
+from tests.support import assert_no_cross_join, by_key, dicts, frame, stored_rows, work_done
 from tillhouse import invoice
 from tillhouse.models.anomalies import score_invoices
 from tillhouse.models.forecast import forecast_revenue
@@ -254,6 +254,21 @@ def test_an_exact_copy_beats_its_near_twins_and_a_tie_lowers_the_belief(spark, s
     assert tied["match_probability"] < 0.7 * min(row["match_probability"] for row in clear)
 
 
+def test_pairs_that_share_only_a_signature_are_never_shuffled(spark, fact):
+    # Made-up sales of one minute at one price, which the two tables describe in different words.
+    shared, crowd = {"time_text": "03:07", "unit_price_text": "777.77"}, range(400)
+    labels = ("city", "product_line", "branch", "customer_type", "gender", "payment")
+    stored = dict.fromkeys(labels, "stored") | {"time": "03:07:00", "unit_price": Decimal("777.77")}
+    arrived = {f"{name}_text": "new" for name in labels} | shared
+    invoices = [stored | {"invoice_id": f"CROWD-{n}", "date": date(2020, 1, 1)} for n in crowd]
+    raw = frame(spark, RAW, [arrived | {"raw_id": n, "date_text": "2020-01-01"} for n in crowd])
+    distinct = [row | {"quantity": 100 + number} for number, row in enumerate(invoices)]
+    with work_done(spark) as work:
+        matches = match_invoices(raw, fact.union(frame(spark, FACT, distinct))).collect()
+    assert matches == []
+    assert work["shuffled"] < len(crowd) ** 2 / 2
+
+
 def test_rows_whose_invoice_is_gone_are_not_matched_to_another(spark, fact, sample_dir):
     raw = read_table(spark, sample_dir, RAW)
     corrected = fact.invoice_id == raw.invoice_id_text
