@@ -21,12 +21,14 @@ from tests.support import (
     work_done,
 )
 from tillhouse.errors import MissingTable, Rejected
+from tillhouse.jobs.layouts import Bucketed, change_layout
 from tillhouse.jobs.retry import RetryPolicy
 from tillhouse.jobs.run import report
 from tillhouse.jobs.transform import rebuild_staging, set_up, transform_load
 from tillhouse.operators.joins import broadcast_limit
 from tillhouse.plans.cleaning import FAILURES
 from tillhouse.plans.run_log import run_outcomes
+from tillhouse.queries.loading import restart_stopped_load
 from tillhouse.sources.data_folder import read_table
 from tillhouse.sources.files import plain_path
 from tillhouse.tables import FACT, LOG, RAW, STAGING
@@ -93,6 +95,27 @@ def test_a_load_equals_the_brute_force_one_and_its_replay_only_restamps(warehous
         assert by_key(warehouse.read(FACT)) == expected
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("buckets", [4, 16])
+def test_a_batch_staged_in_buckets_finds_its_invoices_even_by_a_cut_id(warehouse, buckets):
+    ids = [str(number) * 50 for number in range(10)]
+    put(warehouse, FACT, [{"invoice_id": name, "quantity": 1} for name in [*ids, "untouched"]])
+    change_layout(warehouse, Bucketed(buckets))
+    load(warehouse, [*[sale(f"{name}  ") for name in ids], sale("new")])
+    quantities = {name: row["quantity"] for name, row in by_key(warehouse.read(FACT)).items()}
+    assert quantities == dict.fromkeys([*ids, "new"], 2) | {"untouched": 1}
+    assert by_key(warehouse.read(STAGING)).keys() == {*ids, "new"}
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_recovery_drill_shuffles_the_table_once_and_the_batch_once_a_try(spark, sample_dir):
+    with work_done(spark) as work:
+        attempts = restart_stopped_load(spark, sample_dir).collect()
+    assert [row.changed_cnt > 0 for row in sorted(attempts)] == [False, True, False]
+    fact_cnt, raw_cnt = (len(stored_rows(sample_dir, table)) for table in (FACT, RAW))
+    assert work["shuffled"] <= fact_cnt + 3 * raw_cnt
+
+
 def test_a_passing_run_logs_eight_rows_that_the_log_reports_can_read(warehouse):
     load(warehouse, [sale("a")])
     outcome = load(warehouse, [sale("b")], SECOND)

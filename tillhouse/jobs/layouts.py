@@ -7,14 +7,16 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.moments import month_start
 from tillhouse.jobs.file_merge import upsert_files
-from tillhouse.operators.joins import Size
+from tillhouse.operators.joins import Size, shuffle_partitions
 from tillhouse.plans.merging import REFRESHED_COLUMNS, merge_invoices, month_changes
 from tillhouse.sources.bucketed import read_bucketed, write_bucketed
 from tillhouse.sources.parquet import read_paths
@@ -29,6 +31,9 @@ MONTH_CHANGES = Table(
 # Every month is spread over this many partitions, and rebalancing splits large ones further.
 _SALTS_PER_MONTH = 4
 
+# A task sorts so many invoices in memory with ease.
+_ROWS_PER_BUCKET = 500_000
+
 _LAYOUT_NOTE = f"{FACT}.layout"
 
 
@@ -48,6 +53,10 @@ class Plain:
         """Merge a batch of at most that size into the fact table."""
         upsert_files(draft, FACT, batch, size, "invoice_id", REFRESHED_COLUMNS)
 
+    def batch_buckets(self, spark: SparkSession) -> int | None:
+        """In how many buckets to store a batch that was just shuffled by id, if that pays."""
+        return None
+
 
 @dataclass(frozen=True)
 class Monthly(Plain):
@@ -86,6 +95,12 @@ class Bucketed(Plain):
 
     buckets: int
 
+    @classmethod
+    def for_rows(cls, spark: SparkSession, row_cnt: int) -> Bucketed:
+        """Enough buckets for so many invoices and for all cores, lined up with the shuffles."""
+        least = max(math.ceil(row_cnt / _ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+        return next(layout for layout in map(cls, count(least)) if layout.batch_buckets(spark))
+
     def read(self, release: Release) -> DataFrame:
         (folder,) = release.folders(FACT)
         return read_bucketed(release.spark, folder, FACT.schema, "invoice_id", self.buckets)
@@ -94,9 +109,14 @@ class Bucketed(Plain):
         self._write(draft, fact.repartition(self.buckets, "invoice_id"))
 
     def merge(self, draft: Draft, batch: DataFrame, size: Size) -> None:
-        # The batch is shuffled to the buckets, so each task merges and writes exactly one.
+        # The batch lies in the buckets or is shuffled there, so each task merges and writes one.
         self._write(draft, merge_invoices(self.read(draft), batch))
 
+    def batch_buckets(self, spark: SparkSession) -> int | None:
+        # Unless one number divides the other, each task would write a small file to many buckets.
+        fewer, more = sorted([self.buckets, shuffle_partitions(spark)])
+        return self.buckets if more % fewer == 0 else None
+
     def _write(self, draft: Draft, fact: DataFrame) -> None:
         folder = draft.warehouse.new_folder(FACT)
         write_bucketed(fact, folder, "invoice_id", self.buckets)

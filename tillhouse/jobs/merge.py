@@ -22,6 +22,7 @@ from tillhouse.jobs.gate import inherit_gate
 from tillhouse.jobs.layouts import layout_of, note_layout
 from tillhouse.operators.joins import Size, join_lookup, measure
 from tillhouse.plans.merging import collapse_batches
+from tillhouse.sources.bucketed import read_bucketed
 from tillhouse.sources.parquet import local_rows, read_paths
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Draft, Release, Warehouse
@@ -38,11 +39,15 @@ _STAMP_SCHEMA = "load_id bigint, load_order int, loaded_at timestamp_ntz"
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """Stored staging rows and their batch time. `load_id` picks them out of shared folders."""
+    """Stored staging rows and their batch time. `load_id` picks them out of shared folders.
+
+    With `buckets`, the batch has one folder to itself, which is bucketed by invoice id.
+    """
 
     folders: Sequence[str]
     batch_time: datetime
     load_id: int | None = None
+    buckets: int | None = None
 
 
 def merge_staging(warehouse: Warehouse, batch_time: datetime | None = None) -> None:
@@ -94,7 +99,7 @@ def read_batches(spark: SparkSession, batches: Sequence[StagedBatch]) -> DataFra
     for order, batch in enumerate(batches, 1):
         if batch.load_id is None:
             stamp = {"load_order": F.lit(order), "loaded_at": moment(batch.batch_time)}
-            frames.append(_sound_rows(spark, batch.folders).withColumns(stamp))
+            frames.append(_sound_rows(spark, batch.folders, batch.buckets).withColumns(stamp))
         else:
             shared[tuple(batch.folders)].append((batch.load_id, order, batch.batch_time))
     for folders, entries in shared.items():
@@ -104,8 +109,14 @@ def read_batches(spark: SparkSession, batches: Sequence[StagedBatch]) -> DataFra
     return reduce(DataFrame.unionByName, [frame.select(columns) for frame in frames])
 
 
-def _sound_rows(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    return read_paths(spark, folders, STAGED_LOADS.schema).where(F.col("fault").isNull())
+def _sound_rows(
+    spark: SparkSession, folders: Sequence[str], buckets: int | None = None
+) -> DataFrame:
+    if buckets:
+        rows = read_bucketed(spark, folders[0], STAGED_LOADS.schema, "invoice_id", buckets)
+    else:
+        rows = read_paths(spark, folders, STAGED_LOADS.schema)
+    return rows.where(F.col("fault").isNull())
 
 
 def _apply(draft: Draft, batches: Sequence[StagedBatch], size: Size | None = None) -> None:

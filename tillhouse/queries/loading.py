@@ -89,9 +89,12 @@ def restart_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the fact table after a stopped load, after its retry, and after a repeat.
 
     The first attempt is stopped when it has merged and is about to publish. Neither it nor the
-    repeat may change an invoice.
+    repeat may change an invoice. The table is merged, checked and compared by id again and again,
+    so it is bucketed by id once instead of being shuffled each time.
     """
     warehouse = scratch_warehouse(spark, data_dir, RAW, FACT)
+    row_cnt = warehouse.read(FACT).count() + warehouse.read(RAW).count()
+    layouts.change_layout(warehouse, layouts.Bucketed.for_rows(spark, row_cnt))
     reports: list[DataFrame] = []
 
     def attempt() -> None:
@@ -177,7 +180,8 @@ def _describe_attempt(attempt: int, at: datetime, before: Release, after: Releas
     if after.folders(FACT) == before.folders(FACT):
         invoices = after.read(FACT).withColumn("is_changed", F.lit(False))
     else:
-        invoices = merging.changed_invoices(before.read(FACT), after.read(FACT))
+        old, new = (layouts.layout_of(release).read(release) for release in (before, after))
+        invoices = merging.changed_invoices(old, new)
     return invoices.agg(
         F.lit(attempt).alias("attempt"),
         F.count("*").alias("dw_cnt"),
